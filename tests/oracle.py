@@ -75,7 +75,7 @@ def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, ignore=(), rel:
             max_report: int = 5) -> list[str]:
     """Differences between the Spark result and the SQL result (empty when equal)."""
     got = spark_df.toArrow()
-    want = con.execute(sql).to_arrow_table()
+    want = con.sql(sql).to_arrow_table()
     problems = []
     if list(got.column_names) != list(want.column_names):
         return [f"columns differ: {got.column_names} vs {want.column_names}"]
