@@ -76,9 +76,11 @@ def _fold(days: F.Column, opening: F.Column, reorder_point: F.Column, order_unit
     return F.aggregate(days, init, step)
 
 
-def replay(keys: DataFrame, sales: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFrame:
+def replay(keys: DataFrame, sales: DataFrame, start=SPAN_START, end=SPAN_END,
+           demand: DataFrame | None = None) -> DataFrame:
     """One row per key (and multiplier) with the policy's orders and stockout days."""
-    demand = daily_demand(sales, start, end)
+    if demand is None:
+        demand = daily_demand(sales, start, end)
     extra = [c for c in keys.columns if c not in (*KEY, "opening_units")]
     ev = keys.sparkSession.createDataFrame(
         [], "product_id string, warehouse_id string, date date, receipts long, on_order_change long")
@@ -107,16 +109,18 @@ def priced_orders(replayed: DataFrame) -> DataFrame:
 
 
 def reorder_policy_backtest(opening: DataFrame, sales: DataFrame, products: DataFrame,
-                            suppliers: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFrame:
+                            suppliers: DataFrame, start=SPAN_START, end=SPAN_END,
+                            demand: DataFrame | None = None) -> DataFrame:
     """The orders a reorder-point policy would have placed against recorded demand."""
-    replayed = replay(policy_keys(opening, products, suppliers), sales, start, end)
+    replayed = replay(policy_keys(opening, products, suppliers), sales, start, end, demand)
     return priced_orders(replayed).drop("multiplier")
 
 
 def backtest_snapshots(opening: DataFrame, sales: DataFrame, products: DataFrame,
-                       policy_orders: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFrame:
+                       policy_orders: DataFrame, start=SPAN_START, end=SPAN_END,
+                       demand: DataFrame | None = None) -> DataFrame:
     """Daily snapshots implied by the policy's orders (the ledger with them as receipts)."""
-    return inventory_ledger(opening, sales, policy_orders, products, start, end)
+    return inventory_ledger(opening, sales, policy_orders, products, start, end, demand)
 
 
 def reorder_policy_sweep(opening: DataFrame, sales: DataFrame, products: DataFrame, suppliers: DataFrame,

@@ -114,32 +114,66 @@ SELECT * FROM u WHERE expected_units > 0
 """
 
 
-def warehouse_shares(opening: DataFrame) -> DataFrame:
-    """Each stocked warehouse of a product with its position and the product's count.
+def stocked_warehouses(opening: DataFrame) -> DataFrame:
+    """The distinct stocked (product, warehouse) keys."""
+    return unique_rows(opening, ["product_id", "warehouse_id"]).select("product_id", "warehouse_id")
 
-    The window holds one product's warehouses: a handful of rows.
+
+def allocate_units(units: DataFrame, weights: DataFrame) -> DataFrame:
+    """Split each (date, product) total over the product's warehouses by integer weights.
+
+    ``units`` has date, product_id, expected_units; ``weights`` has
+    product_id, warehouse_id and a non-negative integer ``weight``.  Each
+    warehouse gets floor(units x weight / W) with W the product's total
+    weight; the units left over go one each to the largest remainders, ties
+    by warehouse_id.  Integer arithmetic keeps the split exact, so every
+    product-day keeps its total.  The ranking window holds one product-day's
+    warehouses, a handful of rows.
     """
-    keys = unique_rows(opening, ["product_id", "warehouse_id"]).select("product_id", "warehouse_id")
     by_product = Window.partitionBy("product_id")
-    return keys.select("product_id", "warehouse_id",
-                       F.row_number().over(by_product.orderBy("warehouse_id")).alias("pos"),
-                       F.count(F.lit(1)).over(by_product).alias("n"))
+    w = weights.select("product_id", "warehouse_id", F.col("weight").cast("long").alias("weight"),
+                       F.sum(F.col("weight").cast("long")).over(by_product).alias("total_weight"))
+    share = F.col("expected_units") * F.col("weight")
+    split = (units.join(w.filter(F.col("total_weight") > 0), "product_id")
+             .withColumn("base", F.expr("(expected_units * weight) div total_weight"))
+             .withColumn("rest", share % F.col("total_weight")))
+    cell = Window.partitionBy("product_id", "date")
+    leftover = F.col("expected_units") - F.sum("base").over(cell)
+    rank = F.row_number().over(cell.orderBy(F.desc("rest"), "warehouse_id"))
+    planned = F.col("base") + F.when(rank <= leftover, 1).otherwise(0)
+    return (split.select("date", "product_id", "warehouse_id", planned.cast("long").alias("planned_units"))
+            .filter(F.col("planned_units") > 0))
 
 
 def demand_plan(products: DataFrame, events: DataFrame, opening: DataFrame,
                 start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Expected units split evenly over each product's stocked warehouses.
 
-    Each warehouse gets floor(units / n); the remainder goes one unit each to
-    the first warehouses by id (equal shares have equal remainders), so every
-    product-day keeps its total.
+    Equal weights: each warehouse gets floor(units / n) and the remainder
+    goes one unit each to the first warehouses by id.
     """
-    units = expected_demand(products, events, start, end)
-    split = units.join(warehouse_shares(opening), "product_id")
-    planned = (F.expr("expected_units div n")
-               + F.when(F.col("pos") <= F.col("expected_units") % F.col("n"), 1).otherwise(0))
-    return (split.select("date", "product_id", "warehouse_id", planned.cast("long").alias("planned_units"))
-            .filter(F.col("planned_units") > 0))
+    weights = stocked_warehouses(opening).withColumn("weight", F.lit(1))
+    return allocate_units(expected_demand(products, events, start, end), weights)
+
+
+def sales_mix_weights(opening: DataFrame, sales: DataFrame) -> DataFrame:
+    """Weights per stocked key: units the key sold over the history (resent lines once).
+
+    Products that sold nothing at their stocked warehouses get equal weights.
+    """
+    sold = (unique_rows(sales).groupBy("product_id", "warehouse_id")
+            .agg(F.sum("units_sold").alias("sold")))
+    keyed = stocked_warehouses(opening).join(sold, ["product_id", "warehouse_id"], "left")
+    total = F.sum(F.coalesce("sold", F.lit(0))).over(Window.partitionBy("product_id"))
+    return keyed.select("product_id", "warehouse_id",
+                        F.when(total > 0, F.coalesce("sold", F.lit(0))).otherwise(F.lit(1)).cast("long")
+                        .alias("weight"))
+
+
+def demand_plan_by_sales_mix(products: DataFrame, events: DataFrame, opening: DataFrame, sales: DataFrame,
+                             start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Expected units split over stocked warehouses in proportion to their past sales of the product."""
+    return allocate_units(expected_demand(products, events, start, end), sales_mix_weights(opening, sales))
 
 
 DEMAND_PLAN_SQL = f"""
@@ -154,3 +188,24 @@ SELECT e.date, e.product_id, w.warehouse_id,
 FROM e JOIN w USING (product_id)
 WHERE e.expected_units // w.n + CASE WHEN w.pos <= e.expected_units % w.n THEN 1 ELSE 0 END > 0
 """
+
+
+DEMAND_PLAN_BY_SALES_MIX_SQL = f"""
+WITH e AS ({EXPECTED_DEMAND_SQL}),
+k AS (SELECT DISTINCT product_id, warehouse_id FROM opening_stock),
+sold AS (SELECT product_id, warehouse_id, sum(units_sold) AS sold
+         FROM (SELECT DISTINCT * FROM sales_records) GROUP BY 1, 2),
+w0 AS (SELECT k.product_id, k.warehouse_id, coalesce(sold.sold, 0) AS sold,
+              sum(coalesce(sold.sold, 0)) OVER (PARTITION BY k.product_id) AS t
+       FROM k LEFT JOIN sold USING (product_id, warehouse_id)),
+w AS (SELECT product_id, warehouse_id, CAST(CASE WHEN t > 0 THEN sold ELSE 1 END AS BIGINT) AS weight,
+             sum(CASE WHEN t > 0 THEN sold ELSE 1 END) OVER (PARTITION BY product_id) AS tw FROM w0),
+s AS (SELECT e.date, e.product_id, w.warehouse_id, e.expected_units,
+             (e.expected_units * w.weight) // w.tw AS base, (e.expected_units * w.weight) % w.tw AS rest
+      FROM e JOIN w USING (product_id)),
+r AS (SELECT *, expected_units - sum(base) OVER (PARTITION BY product_id, date) AS leftover,
+             row_number() OVER (PARTITION BY product_id, date ORDER BY rest DESC, warehouse_id) AS rk FROM s)
+SELECT date, product_id, warehouse_id, CAST(base + CASE WHEN rk <= leftover THEN 1 ELSE 0 END AS BIGINT)
+         AS planned_units
+FROM r WHERE base + CASE WHEN rk <= leftover THEN 1 ELSE 0 END > 0
+"""

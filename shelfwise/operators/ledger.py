@@ -152,23 +152,29 @@ def ledger_from_grid(grid: DataFrame) -> DataFrame:
 
 
 def ledger_grid(opening: DataFrame, sales: DataFrame, orders: DataFrame, products: DataFrame,
-                start=SPAN_START, end=SPAN_END) -> DataFrame:
-    """Movement grid with each key's reorder point (joined to keys, not to days)."""
+                start=SPAN_START, end=SPAN_END, demand: DataFrame | None = None) -> DataFrame:
+    """Movement grid with each key's reorder point (joined to keys, not to days).
+
+    ``demand`` may carry precomputed ``daily_demand`` rows to share them
+    between several ledgers over the same sales.
+    """
     keys = (stocked_keys(opening)
             .join(products.select("product_id", F.col("reorder_point_units").alias("reorder_point")),
                   "product_id", "left"))
-    return movement_grid(keys, daily_demand(sales, start, end), order_events(orders, start, end), start, end)
+    if demand is None:
+        demand = daily_demand(sales, start, end)
+    return movement_grid(keys, demand, order_events(orders, start, end), start, end)
 
 
 def inventory_ledger(opening: DataFrame, sales: DataFrame, orders: DataFrame, products: DataFrame,
-                     start=SPAN_START, end=SPAN_END) -> DataFrame:
+                     start=SPAN_START, end=SPAN_END, demand: DataFrame | None = None) -> DataFrame:
     """End-of-day stock rebuilt from opening stock, sales as demand and arrivals.
 
     ``orders`` needs product_id, warehouse_id, order_date, arrival_date and
     units_ordered; recorded purchase orders are de-duplicated by the caller
     (see ``rebuild_snapshots``), policy orders are used as they are.
     """
-    led = ledger_from_grid(ledger_grid(opening, sales, orders, products, start, end))
+    led = ledger_from_grid(ledger_grid(opening, sales, orders, products, start, end, demand))
     return led.select("date", *KEY, "units_on_hand", "units_on_order", "reorder_point", "receipts",
                       "demand", "stockout", "lost")
 

@@ -21,6 +21,7 @@ JOBS = {
     "inventory_ledger": jobs.inventory_ledger,
     "reorder_policy_backtest": jobs.reorder_policy_backtest,
     "demand_plan": jobs.demand_plan,
+    "demand_plan_by_sales_mix": jobs.demand_plan_by_sales_mix,
     "table_counts": jobs.table_counts,
     "ad_hoc_sql": jobs.ad_hoc_sql,
     "catalog_entries": jobs.catalog_entries,
@@ -101,6 +102,7 @@ RESULT_SQL = {
     "inventory_ledger": ledger.INVENTORY_LEDGER_SQL,
     "reorder_policy_backtest": backtest.REORDER_POLICY_BACKTEST_SQL,
     "demand_plan": demand.DEMAND_PLAN_SQL,
+    "demand_plan_by_sales_mix": demand.DEMAND_PLAN_BY_SALES_MIX_SQL,
     "catalog_entries": catalog.CATALOG_ENTRIES_SQL,
     "product_policy": catalog.PRODUCT_POLICY_SQL,
     "sales_financials": revenue.SALES_FINANCIALS_SQL,

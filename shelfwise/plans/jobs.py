@@ -152,9 +152,12 @@ def ledger_lost_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def reorder_policy_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Policy orders against recorded demand; orders and implied snapshots written as tables."""
     t = _t(spark, folder)
-    orders = _written(spark, backtest.reorder_policy_backtest(t.opening, t.sales, t.products, t.suppliers),
-                      "backtest_orders")
-    snaps = backtest.backtest_snapshots(t.opening, t.sales, t.products, orders)
+    # Demand per key-day is shared by the replay and the implied snapshots; it
+    # is written once (its size is keys x days, not sales lines).
+    demand = _written(spark, ledger.daily_demand(t.sales), "backtest_demand")
+    orders = _written(spark, backtest.reorder_policy_backtest(t.opening, t.sales, t.products, t.suppliers,
+                                                              demand=demand), "backtest_orders")
+    snaps = backtest.backtest_snapshots(t.opening, t.sales, t.products, orders, demand=demand)
     snaps.write.mode("overwrite").parquet(run_dir(spark, "backtest_snapshots"))
     return orders
 
@@ -193,6 +196,11 @@ def demand_plan(spark: SparkSession, folder: str) -> DataFrame:
     return demand.demand_plan(t.products, t.events, t.opening)
 
 
+def demand_plan_by_sales_mix(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return demand.demand_plan_by_sales_mix(t.products, t.events, t.opening, t.sales)
+
+
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return forecast.demand_forecast(t.sales, t.products, t.events)

@@ -52,8 +52,21 @@ def find_source(folder: str, name: str) -> tuple[str, str] | None:
     return None
 
 
+# Physical schemas of Parquet sources already read in this process.  Inferring
+# a schema runs a small Spark job per read; jobs that read the same table many
+# times reuse the first answer.
+_FILE_SCHEMAS: dict[str, T.StructType] = {}
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return conform(spark.read.parquet(path), schema)
+    """A Parquet table cast to ``schema`` (its physical schema is inferred once per path)."""
+    physical = _FILE_SCHEMAS.get(path)
+    if physical is None:
+        df = spark.read.parquet(path)
+        _FILE_SCHEMAS[path] = df.schema
+    else:
+        df = spark.read.schema(physical).parquet(path)
+    return conform(df, schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -68,17 +68,24 @@ def test_demand_plan_split_keeps_totals(spark):
                    dict(product_id="P", warehouse_id="W2", opening_units=0),
                    dict(product_id="P", warehouse_id="W3", opening_units=0))
     ev = b.events(spark, dict(date=dt.date(2030, 1, 1), category="ALL"))
-    plan = demand.demand_plan(p, ev, op, dt.date(2023, 1, 1), dt.date(2023, 3, 31))
-    exp = demand.expected_demand(p, ev, dt.date(2023, 1, 1), dt.date(2023, 3, 31))
-    per_day = {r.date: r.t for r in plan.groupBy("date").agg({"planned_units": "sum"})
-               .withColumnRenamed("sum(planned_units)", "t").collect()}
-    for r in exp.collect():
-        assert per_day[r.date] == r.expected_units
-    one_day = sorted((r.warehouse_id, r.planned_units) for r in plan.collect()
-                     if r.date == dt.date(2023, 1, 2))
-    units = [r.expected_units for r in exp.collect() if r.date == dt.date(2023, 1, 2)][0]
-    q, rem = divmod(units, 3)
-    assert [u for _, u in one_day if True] == [q + (1 if i < rem else 0) for i in range(3) if q + (i < rem) > 0]
+    span = (dt.date(2023, 1, 1), dt.date(2023, 3, 31))
+    plan = demand.demand_plan(p, ev, op, *span).collect()
+    expected = {r.date: r.expected_units for r in demand.expected_demand(p, ev, *span).collect()}
+    for d, units in expected.items():
+        got = sorted((r.warehouse_id, r.planned_units) for r in plan if r.date == d)
+        q, rem = divmod(units, 3)
+        want = [(w, q + (i < rem)) for i, w in enumerate(("W1", "W2", "W3")) if q + (i < rem) > 0]
+        assert got == want
+
+
+def test_allocate_units_largest_remainder(spark):
+    units = spark.createDataFrame([(b.day(1), "P", 7), (b.day(2), "P", 1)],
+                                  "date date, product_id string, expected_units long")
+    weights = spark.createDataFrame([("P", "W1", 40), ("P", "W2", 35), ("P", "W3", 25)],
+                                    "product_id string, warehouse_id string, weight long")
+    got = {(r.date, r.warehouse_id): r.planned_units for r in demand.allocate_units(units, weights).collect()}
+    assert (got[(b.day(1), "W1")], got[(b.day(1), "W2")], got[(b.day(1), "W3")]) == (3, 2, 2)
+    assert [k for k in got if k[0] == b.day(2)] == [(b.day(2), "W1")]
 
 
 def _ledger_case(spark):
