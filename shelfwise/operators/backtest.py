@@ -95,17 +95,25 @@ def replay(keys: DataFrame, sales: DataFrame, start=SPAN_START, end=SPAN_END,
         *KEY, *extra, F.col("r.orders").alias("orders"), F.col("r.stockouts").alias("stockout_rows"), "key_days")
 
 
+def is_discounted() -> F.Column:
+    return F.col("order_units") >= F.col("volume_discount_threshold_units")
+
+
+def order_cost() -> F.Column:
+    """One standard order's cost: units x catalog cost, less the volume discount, in cents."""
+    total = (F.col("order_units") * F.col("catalog_cost")
+             * F.when(is_discounted(), F.lit(1) - exact("volume_discount_pct")).otherwise(F.lit(1)))
+    return cents(total)
+
+
 def priced_orders(replayed: DataFrame) -> DataFrame:
     """The policy's orders, priced with the supplier's volume discount."""
     orders = replayed.select(*KEY, "supplier_id", "multiplier", "order_units", "catalog_cost",
                              "volume_discount_threshold_units", "volume_discount_pct",
                              F.inline("orders"))
-    discounted = F.col("order_units") >= F.col("volume_discount_threshold_units")
-    total = (F.col("order_units") * F.col("catalog_cost")
-             * F.when(discounted, F.lit(1) - exact("volume_discount_pct")).otherwise(F.lit(1)))
     return orders.select(*KEY, "supplier_id", "multiplier", "order_date", "arrival_date",
                          F.col("order_units").alias("units_ordered"),
-                         discounted.alias("volume_discount_applied"), cents(total).alias("total_cost"))
+                         is_discounted().alias("volume_discount_applied"), order_cost().alias("total_cost"))
 
 
 def reorder_policy_backtest(opening: DataFrame, sales: DataFrame, products: DataFrame,
@@ -127,18 +135,21 @@ def reorder_policy_sweep(opening: DataFrame, sales: DataFrame, products: DataFra
                          multipliers=(0.3, 0.4, 0.5, 0.6), start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Orders, spend and stockouts of the policy at several reorder-point multipliers.
 
-    All settings replay in one job: each key's day array is built once and
-    paired with every multiplier.
+    All settings replay in one pass: each key's day array is built once and
+    paired with every multiplier.  A key's orders all have the same size and
+    price, so its spend is its order count times one order's cost and the
+    sweep needs no per-order rows.
     """
     replayed = replay(policy_keys(opening, products, suppliers, list(multipliers)), sales, start, end)
-    orders = (priced_orders(replayed).groupBy("multiplier")
-              .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_cost").cast(MONEY_SUM).alias("spend")))
-    stock = (replayed.groupBy("multiplier")
-             .agg(F.sum("stockout_rows").alias("stockout_rows"), F.sum("key_days").alias("key_days")))
-    return (stock.join(orders, "multiplier", "left")
-            .select("multiplier", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
-                    F.coalesce("spend", F.lit(0).cast(MONEY_SUM)).alias("spend"),
-                    F.col("stockout_rows").cast("long").alias("stockout_rows"),
+    n = F.size("orders")
+    per_key = replayed.select("multiplier", n.alias("n"), (n * order_cost()).alias("spend"),
+                              "stockout_rows", "key_days")
+    return (per_key.groupBy("multiplier")
+            .agg(F.sum("n").cast("long").alias("orders"),
+                 F.coalesce(F.sum("spend"), F.lit(0)).cast(MONEY_SUM).alias("spend"),
+                 F.sum("stockout_rows").cast("long").alias("stockout_rows"),
+                 F.sum("key_days").alias("key_days"))
+            .select("multiplier", "orders", "spend", "stockout_rows",
                     F.try_divide(F.col("stockout_rows") * 100.0, F.col("key_days")).alias("stockout_rate_pct")))
 
 

@@ -61,15 +61,16 @@ def period_activity(sales: DataFrame, snapshots: DataFrame, products: DataFrame,
          .select("date", "product_id", F.lit(None).cast("long").alias("units_sold"),
                  F.lit(None).cast("decimal(18,2)").alias("revenue"), "units_on_hand",
                  (F.col("stockout") == 1).cast("int").alias("is_stockout"), F.lit(True).alias("snap")))
-    both = s.unionByName(i)
+    out = (s.unionByName(i).groupBy("date", "product_id")
+           .agg(F.coalesce(F.sum("units_sold"), F.lit(0)).cast("long").alias("units_sold"),
+                F.coalesce(money_sum("revenue"), F.lit(0).cast(MONEY_SUM)).alias("revenue"),
+                F.sum("units_on_hand").alias("stock_on_hand"),
+                F.sum("is_stockout").cast("long").alias("stockout_rows")))
     if category is not None:
-        wanted = products.filter(norm_text("category") == category.strip().lower()).select("product_id")
-        both = both.join(wanted, "product_id", "left_semi")
-    return (both.groupBy("date", "product_id")
-            .agg(F.coalesce(F.sum("units_sold"), F.lit(0)).cast("long").alias("units_sold"),
-                 F.coalesce(money_sum("revenue"), F.lit(0).cast(MONEY_SUM)).alias("revenue"),
-                 F.sum("units_on_hand").alias("stock_on_hand"),
-                 F.sum("is_stockout").cast("long").alias("stockout_rows")))
+        # Filtered after the reduction to product-days, so a hot product never
+        # meets the catalog join as raw lines.
+        out = out.join(category_products(products, category).select("product_id"), "product_id", "left_semi")
+    return out.select("date", "product_id", "units_sold", "revenue", "stock_on_hand", "stockout_rows")
 
 
 PERIOD_ACTIVITY_SQL = """
@@ -232,7 +233,8 @@ def disruption_demand(sales: DataFrame, products: DataFrame, category: str = DIS
                       lookback: int = DISRUPTION_LOOKBACK) -> DataFrame:
     """For one category: mean daily units and revenue before a disruption, totals during it."""
     prods = category_products(products, category).select("product_id")
-    stats = window_stats(sales.join(prods, "product_id", "left_semi"), start, duration, lookback)
+    # Category membership is applied to per-product statistics, not raw lines.
+    stats = window_stats(sales, start, duration, lookback).join(prods, "product_id", "left_semi")
     return stats.select("product_id", "prior_daily_units", "prior_daily_revenue",
                         F.col("event_units").alias("during_units"), F.col("event_revenue").alias("during_revenue"))
 

@@ -146,8 +146,9 @@ class Tables:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    It is ``spark.checkpoint.dir`` as the session knows it.  Only when that is
-    unset (a local session) is a fresh local folder chosen and set.
+    It is ``spark.checkpoint.dir`` as the session knows it.  Only a local
+    session without that setting gets a fresh local folder; on a cluster the
+    setting is required, since executors cannot share a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -156,8 +157,10 @@ def shared_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir")
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return sc.getCheckpointDir()
 
 
