@@ -19,9 +19,8 @@ def test_ingest_prefers_parquet_and_skips_missing(spark, sf0001, scratch):
     shutil.copy(os.path.join(sf0001, "suppliers.parquet"), src)
     # The same suppliers as CSV must lose to the Parquet file; events only exist as CSV.
     raw = Tables(spark, sf0001)
-    io.write_table(raw.suppliers, src, "suppliers_csv", formats=("csv",))
-    io.write_table(raw.events, src, "events", formats=("csv",))
-    os.rename(os.path.join(src, "csv", "events"), os.path.join(src, "external_events.csv"))
+    raw.suppliers.write.csv(os.path.join(src, "suppliers.csv"), header=True)
+    raw.events.write.csv(os.path.join(src, "external_events.csv"), header=True)
     out = os.path.join(scratch, "out")
     first = {r.table_name: r for r in io.ingest_tables(spark, src, out).collect()}
     assert set(first) == {"products", "suppliers", "external_events"}

@@ -193,6 +193,25 @@ def test_event_lift_example(spark):
     assert loss.loss == 0.0 and str(loss.loss) == "0.0"
 
 
+def test_period_activity_category_filter(spark):
+    s = b.sales(spark, dict(date=b.day(1), product_id="L", units_sold=2),
+                dict(date=b.day(1), product_id="L", units_sold=2),
+                dict(date=b.day(1), product_id="M", units_sold=5),
+                dict(date=b.day(2), product_id="X", units_sold=1))
+    snaps = b.snapshots(spark, dict(date=b.day(2), product_id="L", units_on_hand=0, stockout=1),
+                        dict(date=b.day(2), product_id="L", warehouse_id="W2", units_on_hand=None, stockout=1))
+    p = b.products(spark, dict(product_id="L", category=" laptops"), dict(product_id="M", category="Mice"))
+    rows = {(r.date, r.product_id): r for r in
+            scenarios.period_activity(s, snaps, p, b.day(1), b.day(2), category="Laptops").collect()}
+    assert set(rows) == {(b.day(1), "L"), (b.day(2), "L")}
+    assert rows[(b.day(1), "L")].units_sold == 2 and rows[(b.day(1), "L")].stock_on_hand is None
+    assert rows[(b.day(2), "L")].units_sold == 0 and rows[(b.day(2), "L")].stock_on_hand == 0
+    assert rows[(b.day(2), "L")].stockout_rows == 2
+    everything = scenarios.period_activity(s, snaps, p, b.day(1), b.day(2)).collect()
+    assert {(r.date, r.product_id) for r in everything} == {(b.day(1), "L"), (b.day(1), "M"), (b.day(2), "L"),
+                                                            (b.day(2), "X")}
+
+
 def test_near_miss_band(spark):
     po = b.orders(spark, *[dict(order_id=f"O{u}", units_ordered=u, total_cost=b.money(10 * u))
                            for u in (159, 160, 199, 200)])
