@@ -23,6 +23,9 @@ from shelfwise.functions.columns import (
     unique_rows,
 )
 from shelfwise.operators.procurement import (
+    CONSOLIDATION_WASTE_SQL,
+    DISCOUNT_NEAR_MISSES_SQL,
+    SUPPLIER_SWITCH_SAVINGS_SQL,
     consolidation_waste,
     discount_near_misses,
     supplier_switch_candidates,
@@ -328,3 +331,41 @@ def supplier_savings_by_supplier(orders: DataFrame, suppliers: DataFrame, quotes
                           | (F.col("switch_savings") != 0))
             .withColumn("total", F.col("near_miss_savings") + F.col("consolidation_waste")
                         + F.col("switch_savings")))
+
+
+# Every scenario item with its amount, as SQL over the same tables.
+SCENARIO_ITEMS_SQL = f"""
+SELECT 'demand_spike' AS scenario, product_id AS item, loss AS amount, CAST(NULL AS VARCHAR) AS supplier_id
+FROM ({EVENT_STOCKOUT_LOSS_SQL})
+UNION ALL SELECT 'supply_disruption', product_id, loss, NULL FROM ({DISRUPTION_LOSS_SQL})
+UNION ALL SELECT 'discount_near_miss', order_id, savings, supplier_id FROM ({DISCOUNT_NEAR_MISSES_SQL})
+UNION ALL SELECT 'shipment_consolidation', strftime(order_date, '%Y-%m-%d') || '|' || supplier_id,
+                 CAST(waste AS DOUBLE), supplier_id FROM ({CONSOLIDATION_WASTE_SQL})
+UNION ALL SELECT 'supplier_switching', w.order_id, CAST(w.savings AS DOUBLE), o.supplier_id
+          FROM ({SUPPLIER_SWITCH_SAVINGS_SQL}) w
+          JOIN (SELECT DISTINCT order_id, supplier_id FROM purchase_orders) o USING (order_id)
+"""
+
+TOP_OPPORTUNITIES_SQL = f"""
+SELECT scenario, CAST(rank AS INTEGER) AS rank, item, amount
+FROM (SELECT scenario, item, amount,
+             row_number() OVER (PARTITION BY scenario ORDER BY amount DESC, item) AS rank
+      FROM ({SCENARIO_ITEMS_SQL}))
+WHERE rank <= 10
+"""
+
+SUPPLIER_SAVINGS_BY_SUPPLIER_SQL = f"""
+WITH i AS ({SCENARIO_ITEMS_SQL})
+SELECT supplier_id,
+       coalesce(sum(amount) FILTER (WHERE scenario = 'discount_near_miss'), 0.0) AS near_miss_savings,
+       coalesce(sum(amount) FILTER (WHERE scenario = 'shipment_consolidation'), 0.0) AS consolidation_waste,
+       coalesce(sum(amount) FILTER (WHERE scenario = 'supplier_switching'), 0.0) AS switch_savings,
+       coalesce(sum(amount) FILTER (WHERE scenario = 'discount_near_miss'), 0.0)
+       + coalesce(sum(amount) FILTER (WHERE scenario = 'shipment_consolidation'), 0.0)
+       + coalesce(sum(amount) FILTER (WHERE scenario = 'supplier_switching'), 0.0) AS total
+FROM i WHERE scenario IN ('discount_near_miss', 'shipment_consolidation', 'supplier_switching')
+GROUP BY supplier_id
+HAVING sum(amount) FILTER (WHERE scenario = 'discount_near_miss') <> 0
+    OR sum(amount) FILTER (WHERE scenario = 'shipment_consolidation') <> 0
+    OR sum(amount) FILTER (WHERE scenario = 'supplier_switching') <> 0
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from shelfwise.operators import backtest, catalog, demand, ledger, procurement, revenue, scenarios, stock
 from shelfwise.plans import jobs, reports
+from shelfwise.sources import io
 from shelfwise.streaming import feeds
 
 JOBS = {
@@ -97,8 +98,14 @@ JOBS = {
 }
 
 RESULT_SQL = {
+    "ingest_raw_tables": io.INGEST_PARQUET_SQL,
+    "table_counts": io.TABLE_COUNTS_SQL,
+    "ad_hoc_sql": jobs.AD_HOC_EXAMPLE_RESULT_SQL,
     "baseline_metrics_report": reports.BASELINE_METRICS_REPORT_SQL,
     "exploration_key_findings": reports.EXPLORATION_KEY_FINDINGS_SQL,
+    "failure_scenarios_report": reports.FAILURE_SCENARIOS_REPORT_SQL,
+    "top_opportunities": scenarios.TOP_OPPORTUNITIES_SQL,
+    "supplier_savings_by_supplier": scenarios.SUPPLIER_SAVINGS_BY_SUPPLIER_SQL,
     "inventory_ledger": ledger.INVENTORY_LEDGER_SQL,
     "reorder_policy_backtest": backtest.REORDER_POLICY_BACKTEST_SQL,
     "demand_plan": demand.DEMAND_PLAN_SQL,

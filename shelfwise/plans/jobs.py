@@ -55,6 +55,15 @@ GROUP BY warehouse_id
 """
 
 
+# The same question as DuckDB SQL with the dates written in.
+AD_HOC_EXAMPLE_RESULT_SQL = """
+SELECT warehouse_id, count(*) AS lines, sum(units_sold) AS units, sum(revenue) AS revenue
+FROM sales_records
+WHERE date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+GROUP BY warehouse_id
+"""
+
+
 def ad_hoc_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Run a parameterised SQL text over the registered tables."""
     import datetime as dt

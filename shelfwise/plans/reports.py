@@ -101,43 +101,78 @@ SELECT (CAST((SELECT sum(revenue) FROM s WHERE year(date) = 2024) AS DOUBLE)
 """
 
 
-def failure_scenarios(spark: SparkSession, sales: DataFrame, snapshots: DataFrame, orders: DataFrame,
-                      products: DataFrame, suppliers: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Five scenario rows with amount, count and mean, their shares and the total against spend.
+def scenario_summaries(spark: SparkSession, sales: DataFrame, snapshots: DataFrame, orders: DataFrame,
+                       products: DataFrame, suppliers: DataFrame, quotes: DataFrame) -> DataFrame:
+    """One row per failure scenario: type, amount, affected items and mean value.
 
-    The rollup is a window over five rows; spend joins as a sixth marker row
-    rather than through a cross join.
+    The demand-spike mean is the mean lift over every product with a lift;
+    an empty scenario has amount 0, affected 0 and a null mean.
     """
     items = scenarios.scenario_items(sales, snapshots, orders, products, suppliers, quotes)
     per = items.groupBy("scenario").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("affected"),
                                         F.avg("amount").alias("mean_value"))
-    lift = scenarios.event_demand_lift(sales).agg(F.avg("lift").alias("mean_lift"))
+    lift = (scenarios.event_demand_lift(sales)
+            .agg(F.avg("lift").alias("mean_lift")).select(F.lit("demand_spike").alias("scenario"), "mean_lift"))
     kinds = spark.createDataFrame(
         [(s, "lost_revenue" if s in ("demand_spike", "supply_disruption") else "cost_savings")
          for s in scenarios.SCENARIOS], "scenario string, type string")
-    rows = (kinds.join(per, "scenario", "left")
-            .select("scenario", "type", F.coalesce("amount", F.lit(0.0)).alias("amount"),
-                    F.coalesce("affected", F.lit(0)).cast("long").alias("affected"),
-                    F.when(F.col("scenario") != "demand_spike", F.col("mean_value")).alias("mean_value")))
-    spend = procurement.procurement_totals(orders).select(as_double("spend").alias("spend"))
-    marked = (rows.unionByName(lift.select(F.lit("demand_spike").alias("scenario"),
-                                           F.col("mean_lift").alias("spike_lift")), allowMissingColumns=True)
-              .unionByName(spend.select(F.lit("__spend").alias("scenario"), "spend"), allowMissingColumns=True))
+    rows = kinds.join(per, "scenario", "left").join(lift, "scenario", "left")
+    affected = F.coalesce("affected", F.lit(0)).cast("long")
+    mean_value = F.when(affected > 0, F.when(F.col("scenario") == "demand_spike", F.col("mean_lift"))
+                        .otherwise(F.col("mean_value")))
+    return rows.select("scenario", "type", F.coalesce("amount", F.lit(0.0)).alias("amount"),
+                       affected.alias("affected"), mean_value.alias("mean_value"))
+
+
+def opportunity_rollup(summaries: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each scenario's share of the total opportunity, and the total against spend.
+
+    The total is a window over the handful of scenario rows; spend joins as
+    a marker row rather than through a cross join.
+    """
+    spend = procurement.procurement_totals(orders).select(F.lit("__spend").alias("scenario"),
+                                                         as_double("spend").alias("spend"))
+    marked = summaries.unionByName(spend, allowMissingColumns=True)
     everything = Window.partitionBy()
     real = F.col("type").isNotNull()
-    combined = marked.select(
-        "*",
-        F.sum(F.when(real, F.col("amount"))).over(everything).alias("total_opportunity"),
-        F.max("spend").over(everything).alias("total_spend"),
-        F.max("spike_lift").over(everything).alias("mean_lift"))
-    mean_value = F.when(F.col("scenario") == "demand_spike",
-                        F.when(F.col("affected") > 0, F.col("mean_lift"))).otherwise(F.col("mean_value"))
+    combined = marked.select("*",
+                             F.sum(F.when(real, F.col("amount"))).over(everything).alias("total_opportunity"),
+                             F.max("spend").over(everything).alias("total_spend"))
     return (combined.filter(real)
-            .select("scenario", "type", "amount", "affected", mean_value.alias("mean_value"),
+            .select("scenario", "type", "amount", "affected", "mean_value",
                     share_pct("amount", "total_opportunity").alias("share_pct"), "total_opportunity",
                     share_pct("total_opportunity", "total_spend").alias("improvement_potential_pct")))
 
 
+def failure_scenarios(spark: SparkSession, sales: DataFrame, snapshots: DataFrame, orders: DataFrame,
+                      products: DataFrame, suppliers: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Five priced failure scenarios with their shares and the total opportunity against spend."""
+    return opportunity_rollup(scenario_summaries(spark, sales, snapshots, orders, products, suppliers, quotes),
+                              orders)
+
+
+FAILURE_SCENARIOS_REPORT_SQL = f"""
+WITH i AS ({scenarios.SCENARIO_ITEMS_SQL}),
+kinds AS (SELECT * FROM (VALUES ('demand_spike', 'lost_revenue'), ('supply_disruption', 'lost_revenue'),
+                                ('discount_near_miss', 'cost_savings'), ('shipment_consolidation', 'cost_savings'),
+                                ('supplier_switching', 'cost_savings')) v(scenario, type)),
+per AS (SELECT scenario, sum(amount) AS amount, count(*) AS affected, avg(amount) AS mean_value
+        FROM i GROUP BY scenario),
+lift AS (SELECT avg(lift) AS mean_lift FROM ({scenarios.EVENT_DEMAND_LIFT_SQL})),
+s AS (SELECT k.scenario, k.type, coalesce(per.amount, 0.0) AS amount, coalesce(per.affected, 0) AS affected,
+             CASE WHEN coalesce(per.affected, 0) = 0 THEN NULL
+                  WHEN k.scenario = 'demand_spike' THEN (SELECT mean_lift FROM lift)
+                  ELSE per.mean_value END AS mean_value
+      FROM kinds k LEFT JOIN per USING (scenario)),
+t AS (SELECT sum(amount) AS total FROM s),
+p AS (SELECT CAST(sum(total_cost) AS DOUBLE) AS spend FROM (SELECT DISTINCT * FROM purchase_orders))
+SELECT s.scenario, s.type, s.amount, CAST(s.affected AS BIGINT) AS affected, s.mean_value,
+       100.0 * s.amount / NULLIF(t.total, 0) AS share_pct, t.total AS total_opportunity,
+       100.0 * t.total / NULLIF(p.spend, 0) AS improvement_potential_pct
+FROM s, t, p
+"""
+
+
 def dataset_summary(tables: Tables) -> DataFrame:
     """Table sizes as stored, money totals, rates and checks passed, in one row."""
     def count_of(name: str, alias: str) -> DataFrame:

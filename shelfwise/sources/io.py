@@ -66,6 +66,16 @@ def table_counts(tables: Tables, names=tuple(TABLE_SCHEMAS)) -> DataFrame:
     return out
 
 
+# Rows as stored per table (every table present as Parquet).
+TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLE_SCHEMAS)
+
+# What a load of a folder of Parquet files reports.
+INGEST_PARQUET_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, 'parquet' AS source_format FROM {name}"
+    for name in TABLE_SCHEMAS)
+
+
 def register_tables(tables: Tables, names=tuple(TABLE_SCHEMAS)) -> None:
     """Register each table as a temporary view under its own name."""
     for name in names:
