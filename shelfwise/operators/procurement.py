@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.sources.tables import shared_dir
 from shelfwise.functions.columns import (
-    MONEY,
     MONEY_SUM,
     as_double,
     cents,

@@ -9,8 +9,10 @@ and return the result read back, which also cuts the lineage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from shelfwise.operators import (
     approx,
@@ -38,8 +40,7 @@ def _t(spark: SparkSession, folder: str) -> Tables:
 
 def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load the nine tables into stored Parquet (and CSV copies); row counts per table."""
-    result = io.ingest_tables(spark, folder, run_dir(spark, "ingest"))
-    return result
+    return io.ingest_tables(spark, folder, run_dir(spark, "ingest"))
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +67,6 @@ GROUP BY warehouse_id
 
 def ad_hoc_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Run a parameterised SQL text over the registered tables."""
-    import datetime as dt
     return io.run_sql(spark, _t(spark, folder), AD_HOC_EXAMPLE,
                       start=dt.date(2023, 1, 1), end=dt.date(2024, 12, 31))
 
@@ -83,7 +83,7 @@ def baseline_metrics_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     row = reports.baseline_metrics(t.snapshots, t.sales, t.orders, t.products)
     path = io.save_report(row, run_dir(spark, "baseline_metrics"))
-    return io.read_report(spark, path, _schema(spark, BASELINE_SCHEMA))
+    return io.read_report(spark, path, _schema(BASELINE_SCHEMA))
 
 
 def exploration_key_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +100,7 @@ def failure_scenarios_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     rows = reports.failure_scenarios(spark, t.sales, t.snapshots, t.orders, t.products, t.suppliers, t.quotes)
     path = io.save_report(rows, run_dir(spark, "failure_scenarios"))
-    return io.read_report(spark, path, _schema(spark, SCENARIOS_SCHEMA))
+    return io.read_report(spark, path, _schema(SCENARIOS_SCHEMA))
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,9 +112,8 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dataset_summary(_t(spark, folder))
 
 
-def _schema(spark: SparkSession, ddl: str):
-    from pyspark.sql.types import _parse_datatype_string
-    return _parse_datatype_string(ddl)
+def _schema(ddl: str):
+    return DataType.fromDDL(ddl)
 
 
 # Ledger and backtest -----------------------------------------------------------

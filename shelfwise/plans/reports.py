@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import as_double, count_where, share_pct, unique_rows
 from shelfwise.operators import procurement, quality, revenue, scenarios, stock
-from shelfwise.sources.io import table_counts
 from shelfwise.sources.tables import Tables
 
 
