@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import MONEY, as_double, exact, norm_text
+from shelfwise.functions.columns import MONEY, as_double, exact, norm_text, small_side
 
 # List-price factor per product tier.
 TIER_FACTORS = {"Budget": 0.8, "Standard": 1.0, "Premium": 1.3}
@@ -32,7 +32,9 @@ def catalog_entries(products: DataFrame, factors: dict[str, float] = TIER_FACTOR
     base = (keyed.filter(F.col("tier") == "Standard").groupBy("cat_key")
             .agg(F.sum("unit_price").alias("base_sum"), F.count("unit_price").alias("base_n")))
     price = F.try_divide(F.col("base_sum") * tier_factor(F.col("tier"), factors), F.col("base_n"))
-    return (keyed.join(base, "cat_key", "left")
+    # One row per category: broadcast after a size check, so a large category
+    # never becomes one skewed shuffle partition of the catalog.
+    return (keyed.join(small_side(base), "cat_key", "left")
             .select("product_id",
                     F.upper(F.substring("cat", 1, 3)).alias("sku_prefix"),
                     F.concat_ws(" ", F.regexp_replace("cat", "-", " "), F.col("tier")).alias("display_name"),

@@ -49,6 +49,7 @@ def yoy_growth(sales: DataFrame) -> DataFrame:
     yearly = (sales_lines(sales)
               .groupBy(F.year("date").alias("year"))
               .agg(money_sum("revenue").alias("revenue")))
+    # One row per year: the ordered window runs on a handful of rows.
     by_year = Window.orderBy("year")
     prev_year = F.lag("year").over(by_year)
     prev_rev = F.lag("revenue").over(by_year)
@@ -231,7 +232,11 @@ ORDER BY revenue DESC, product_id LIMIT 20
 
 
 def revenue_moving_average(sales: DataFrame, n: int = 7) -> DataFrame:
-    """Trailing mean of the last n daily-revenue rows (rows, not calendar days)."""
+    """Trailing mean of the last n daily-revenue rows (rows, not calendar days).
+
+    The window is ordered over all dates, so it runs after the reduction to
+    one row per date (a few hundred rows a year), never over sales lines.
+    """
     frame = Window.orderBy("date").rowsBetween(-(n - 1), 0)
     avg = F.when(F.count(F.lit(1)).over(frame) == n, F.avg(as_double("revenue")).over(frame))
     return daily_revenue(sales).select("date", "revenue", avg.alias("moving_avg"))

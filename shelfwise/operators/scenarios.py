@@ -210,9 +210,11 @@ FROM s WHERE prior_daily_units IS NOT NULL AND event_units IS NOT NULL
 def event_stockout_loss(sales: DataFrame, snapshots: DataFrame, start=SPIKE_START,
                         duration: int = SPIKE_DURATION, lookback: int = SPIKE_LOOKBACK) -> DataFrame:
     """Spike revenue lost by products that stocked out in the event window."""
+    # Reduced to distinct product ids (combined map-side) before the semi join,
+    # so a product with many empty warehouse-days is one row, not many.
     out = (snapshot_rows(snapshots)
            .filter((F.col("stockout") == 1) & F.col("date").between(_d(start), F.date_add(_d(start), duration)))
-           .select("product_id"))
+           .select("product_id").distinct())
     lifted = event_demand_lift(sales, start, duration, lookback).join(out, "product_id", "left_semi")
     loss = F.bround(F.col("prior_daily_revenue") * duration * F.col("lift") - F.col("event_revenue"), 2)
     return lifted.select("product_id", "lift", "event_revenue", no_negative_zero(loss).alias("loss"))
