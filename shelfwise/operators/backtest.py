@@ -38,7 +38,12 @@ def policy_keys(opening: DataFrame, products: DataFrame, suppliers: DataFrame,
                           "reorder_point_units", F.col("unit_cost").alias("catalog_cost"))
     keys = stocked_keys(opening).join(cat, "product_id", "left").join(terms, "supplier_id", "left")
     size = F.greatest(F.col("base_demand_daily") * F.col("supply_days_target"), F.col("moq_units"))
-    keys = keys.withColumn("order_units", size.cast("long"))
+    # An order placed at the end of a day arrives on a later day: a contract
+    # lead below one day counts as one, which keeps the implied snapshots
+    # (arrivals before sales) consistent with the fold.
+    keys = (keys.withColumn("order_units", size.cast("long"))
+            .withColumn("lead", F.when(F.col("lead_time_days").isNotNull(),
+                                       F.greatest(F.lit(1), F.col("lead_time_days")))))
     if multipliers is None:
         return keys.withColumn("multiplier", F.lit(None).cast("double")) \
                    .withColumn("reorder_point", F.col("reorder_point_units"))
@@ -90,7 +95,7 @@ def replay(keys: DataFrame, sales: DataFrame, start=SPAN_START, end=SPAN_END,
             .agg(F.array_sort(F.collect_list(F.struct("date", "demand"))).alias("days")))
     joined = keys.join(days, KEY)
     result = _fold(F.col("days"), F.col("opening_units"), F.col("reorder_point"), F.col("order_units"),
-                   F.col("lead_time_days"))
+                   F.col("lead"))
     return joined.select(*KEY, *extra, result.alias("r"), F.size("days").alias("key_days")).select(
         *KEY, *extra, F.col("r.orders").alias("orders"), F.col("r.stockouts").alias("stockout_rows"), "key_days")
 
@@ -157,7 +162,7 @@ REORDER_POLICY_BACKTEST_SQL = """
 WITH RECURSIVE
 k AS (SELECT o.product_id, o.warehouse_id, o.opening_units, p.supplier_id, p.reorder_point_units AS rp,
              CAST(greatest(p.base_demand_daily * p.supply_days_target, s.moq_units) AS BIGINT) AS units,
-             s.lead_time_days AS lead, p.unit_cost, s.volume_discount_threshold_units AS thr,
+             greatest(1, s.lead_time_days) AS lead, p.unit_cost, s.volume_discount_threshold_units AS thr,
              CAST(CAST(s.volume_discount_pct AS VARCHAR) AS DECIMAL(18,6)) AS pct,
              (p.reorder_point_units IS NOT NULL AND s.lead_time_days IS NOT NULL
               AND s.moq_units IS NOT NULL AND p.base_demand_daily IS NOT NULL) AS can_order
