@@ -105,6 +105,41 @@ GROUP BY o.supplier_id, s.lead_time_days, s.reliability_score
 """
 
 
+def lead_time_variability(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Delivered lead-time spread per supplier beside the contract terms.
+
+    Per supplier with orders: contract lead and stated standard deviation,
+    mean and sample standard deviation of the recorded actual lead, the
+    longest lead, and the share of orders that took longer than the contract
+    lead.  Planning safety stock on the stated spread is optimistic wherever
+    the delivered spread is wider.
+    """
+    terms = small_side(suppliers.select("supplier_id", F.col("lead_time_days").alias("contract_lead"),
+                                        F.col("lead_time_std_dev").alias("stated_std_dev")))
+    late = F.col("lead_time_actual") > F.col("contract_lead")
+    return (order_rows(orders).join(terms, "supplier_id", "left")
+            .groupBy("supplier_id", "contract_lead", "stated_std_dev")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.avg(as_double("lead_time_actual")).alias("mean_actual_lead"),
+                 F.stddev_samp(as_double("lead_time_actual")).alias("actual_std_dev"),
+                 F.max("lead_time_actual").alias("max_actual_lead"),
+                 count_where(late).alias("n_late"))
+            .select("supplier_id", "contract_lead", "stated_std_dev", "orders", "mean_actual_lead",
+                    "actual_std_dev", "max_actual_lead",
+                    F.when(F.col("contract_lead").isNotNull(), share_pct("n_late", "orders")).alias("late_pct")))
+
+
+LEAD_TIME_VARIABILITY_SQL = """
+SELECT o.supplier_id, any_value(s.lead_time_days) AS contract_lead, any_value(s.lead_time_std_dev) AS stated_std_dev,
+       count(*) AS orders, avg(CAST(o.lead_time_actual AS DOUBLE)) AS mean_actual_lead,
+       stddev_samp(CAST(o.lead_time_actual AS DOUBLE)) AS actual_std_dev, max(o.lead_time_actual) AS max_actual_lead,
+       CASE WHEN any_value(s.supplier_id) IS NULL THEN NULL
+            ELSE 100.0 * count(*) FILTER (WHERE o.lead_time_actual > s.lead_time_days) / count(*) END AS late_pct
+FROM (SELECT DISTINCT * FROM purchase_orders) o LEFT JOIN suppliers s USING (supplier_id)
+GROUP BY o.supplier_id
+"""
+
+
 def reliability_gaps(orders: DataFrame, suppliers: DataFrame, tolerance: float = 5.0) -> DataFrame:
     """Known suppliers whose on-time share departs from stated reliability by > tolerance points."""
     card = supplier_scorecard(orders, suppliers).filter(F.col("reliability").isNotNull())

@@ -94,6 +94,26 @@ FROM (SELECT DISTINCT * FROM inventory_snapshots) GROUP BY warehouse_id
 """
 
 
+def stockouts_by_month(snapshots: DataFrame) -> DataFrame:
+    """Snapshots, stockout snapshots and stockout percent per month and warehouse.
+
+    Shows when stockouts cluster (season, events, supplier trouble) rather
+    than only where.
+    """
+    return (snapshot_rows(snapshots)
+            .groupBy(F.trunc("date", "month").alias("month"), "warehouse_id")
+            .agg(F.count(F.lit(1)).alias("snapshots"), count_where(is_stockout()).alias("stockouts"))
+            .withColumn("stockout_pct", share_pct("stockouts", "snapshots")))
+
+
+STOCKOUTS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, warehouse_id, count(*) AS snapshots,
+       count(*) FILTER (WHERE stockout = 1) AS stockouts,
+       100.0 * count(*) FILTER (WHERE stockout = 1) / count(*) AS stockout_pct
+FROM (SELECT DISTINCT * FROM inventory_snapshots) GROUP BY 1, 2
+"""
+
+
 def stockouts_by_product(snapshots: DataFrame, products: DataFrame, k: int = 20) -> DataFrame:
     """Top k known products by stockout warehouse-days, with lost revenue at list price."""
     per_product = (snapshot_rows(snapshots).groupBy("product_id")

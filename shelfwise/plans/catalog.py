@@ -95,6 +95,8 @@ JOBS = {
     "supplier_savings_by_supplier": jobs.supplier_savings_by_supplier,
     "revenue_rollup": jobs.revenue_rollup,
     "ledger_lost_revenue": jobs.ledger_lost_revenue,
+    "stockouts_by_month": jobs.stockouts_by_month,
+    "lead_time_variability": jobs.lead_time_variability,
 }
 
 RESULT_SQL = {
@@ -165,4 +167,6 @@ RESULT_SQL = {
     "streaming_reorder_alerts": stock.REORDER_ALERTS_SQL,
     "revenue_rollup": revenue.REVENUE_ROLLUP_SQL,
     "ledger_lost_revenue": ledger.LEDGER_LOST_REVENUE_SQL,
+    "stockouts_by_month": stock.STOCKOUTS_BY_MONTH_SQL,
+    "lead_time_variability": procurement.LEAD_TIME_VARIABILITY_SQL,
 }

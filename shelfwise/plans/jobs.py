@@ -300,6 +300,10 @@ def stockouts_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return stock.stockouts_by_warehouse(_t(spark, folder).snapshots)
 
 
+def stockouts_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.stockouts_by_month(_t(spark, folder).snapshots)
+
+
 def stockouts_by_product(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return stock.stockouts_by_product(t.snapshots, t.products)
@@ -325,6 +329,11 @@ def procurement_totals(spark: SparkSession, folder: str) -> DataFrame:
     return procurement.procurement_totals(_t(spark, folder).orders)
 
 
+def lead_time_variability(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return procurement.lead_time_variability(t.orders, t.suppliers)
+
+
 def monthly_purchasing(spark: SparkSession, folder: str) -> DataFrame:
     return procurement.monthly_purchasing(_t(spark, folder).orders)
 

@@ -150,7 +150,14 @@ def shared_dir(spark: SparkSession) -> str:
     session without that setting gets a fresh local folder; on a cluster the
     setting is required, since executors cannot share a machine-local folder.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Connect) session exposes only its configuration.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
