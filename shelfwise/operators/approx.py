@@ -37,7 +37,7 @@ def approx_products_sold(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("product_id", rsd).alias("products_sold")))
 
 
-# Exact distinct counts, the reference for the approximate ones.
+# Exact distinct counts, to check the approximate ones against.
 PRODUCTS_SOLD_EXACT_SQL = """
 SELECT warehouse_id, CAST(date_trunc('month', date) AS DATE) AS month, count(DISTINCT product_id) AS products_sold
 FROM sales_records GROUP BY 1, 2

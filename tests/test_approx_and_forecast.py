@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from oracle import duck
 from shelfwise.operators import approx, forecast
 from shelfwise.sources.tables import Tables
 
@@ -29,11 +30,11 @@ def test_quantiles_within_rank_error(spark, sf001):
 
 def test_distinct_products_within_five_percent(spark, sf001):
     t = Tables(spark, sf001)
-    est = approx.approx_products_sold(t.sales)
-    exact = (t.sales.groupBy("warehouse_id", F.trunc("date", "month").alias("month"))
-             .agg(F.count_distinct("product_id").alias("n")))
-    rows = est.join(exact, ["warehouse_id", "month"], "full").collect()
-    assert rows and all(abs(r.products_sold - r.n) <= 0.05 * r.n for r in rows)
+    est = {(r.warehouse_id, r.month): r.products_sold for r in approx.approx_products_sold(t.sales).collect()}
+    exact = duck(sf001).sql(approx.PRODUCTS_SOLD_EXACT_SQL).fetchall()
+    assert exact and len(est) == len(exact)
+    for warehouse, month, n in exact:
+        assert abs(est[(warehouse, month)] - n) <= 0.05 * n
 
 
 def test_forecast_beats_seasonal_naive(spark, sf001):
