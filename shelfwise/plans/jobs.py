@@ -44,6 +44,7 @@ def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each of the nine source tables as stored, repeats included."""
     return io.table_counts(_t(spark, folder))
 
 
@@ -87,6 +88,7 @@ def baseline_metrics_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exploration_key_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """One row summarising growth, seasonality, the top category, stockout spread and purchasing."""
     t = _t(spark, folder)
     return reports.key_findings(t.sales, t.products, t.snapshots, t.orders)
 
@@ -104,11 +106,13 @@ def failure_scenarios_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight data checks and the overall verdict (at most one failure allowed)."""
     t = _t(spark, folder)
     return quality.data_quality_report(t.sales, t.snapshots, t.orders, t.suppliers, t.products)
 
 
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: table sizes, money totals, rates and how many data checks pass."""
     return reports.dataset_summary(_t(spark, folder))
 
 
@@ -139,20 +143,24 @@ def _ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stock_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening stock, receipts and demand per stocked key and day of the span, zero-filled."""
     t = _t(spark, folder)
     return ledger.stock_movements(t.opening, t.sales, t.orders)
 
 
 def units_on_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Units ordered and not yet arrived per stocked key and day of the span."""
     t = _t(spark, folder)
     return ledger.units_on_order(t.opening, t.orders)
 
 
 def lost_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stocked key: demand served, demand lost to empty shelves and days with unmet demand."""
     return ledger.lost_sales(_ledger(spark, folder))
 
 
 def ledger_lost_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue lost per product and month from demand the rebuilt ledger could not serve."""
     t = _t(spark, folder)
     return ledger.ledger_lost_revenue(_ledger(spark, folder), t.products)
 
@@ -171,6 +179,7 @@ def reorder_policy_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reorder_policy_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, spend and stockouts of the reorder policy at reorder-point multipliers 0.3 to 0.6."""
     t = _t(spark, folder)
     return backtest.reorder_policy_sweep(t.opening, t.sales, t.products, t.suppliers)
 
@@ -178,38 +187,46 @@ def reorder_policy_sweep(spark: SparkSession, folder: str) -> DataFrame:
 # Catalog and demand ------------------------------------------------------------
 
 def catalog_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """SKU prefix, display name and tier-adjusted list price per product."""
     return catalog.catalog_entries(_t(spark, folder).products)
 
 
 def product_policy(spark: SparkSession, folder: str) -> DataFrame:
+    """Margin, safety-stock days and reorder point recomputed per product."""
     return catalog.product_policy(_t(spark, folder).products)
 
 
 def catalog_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Product counts, price range and mean margin by category, tier, supplier and overall."""
     return catalog.catalog_profile(_t(spark, folder).products)
 
 
 def category_day_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Month, weekday, trend and event demand factors per category and day of the span."""
     t = _t(spark, folder)
     return demand.category_day_factors(t.products, t.events)
 
 
 def expected_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected units per product and day of the span from base demand and the factors."""
     t = _t(spark, folder)
     return demand.expected_demand(t.products, t.events)
 
 
 def demand_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected units per product and day split evenly over its stocked warehouses."""
     t = _t(spark, folder)
     return demand.demand_plan(t.products, t.events, t.opening)
 
 
 def demand_plan_by_sales_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected units split over stocked warehouses by their past sales of each product."""
     t = _t(spark, folder)
     return demand.demand_plan_by_sales_mix(t.products, t.events, t.opening, t.sales)
 
 
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily units forecast per product for the last quarter, learned from the history before it."""
     t = _t(spark, folder)
     return forecast.demand_forecast(t.sales, t.products, t.events)
 
@@ -217,184 +234,224 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 # Sales -------------------------------------------------------------------------
 
 def sales_financials(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored sales line with recomputed revenue, cost and profit and a match flag."""
     return revenue.sales_financials(_t(spark, folder).sales)
 
 
 def sales_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, revenue, profit, means per line and per selling day, and the date range."""
     return revenue.sales_totals(_t(spark, folder).sales)
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units and lines per sales date."""
     return revenue.daily_revenue(_t(spark, folder).sales)
 
 
 def yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per calendar year and growth over the previous year."""
     return revenue.yoy_growth(_t(spark, folder).sales)
 
 
 def monthly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily revenue per year and month."""
     return revenue.monthly_profile(_t(spark, folder).sales)
 
 
 def seasonality_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Peak and low month of year by mean daily revenue and their ratio."""
     return revenue.seasonality_extremes(_t(spark, folder).sales)
 
 
 def monthly_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per calendar month with first, last, peak and low months flagged."""
     return revenue.monthly_revenue_summary(_t(spark, folder).sales)
 
 
 def sales_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and revenue per warehouse."""
     return revenue.sales_by_warehouse(_t(spark, folder).sales)
 
 
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and units per product category."""
     t = _t(spark, folder)
     return revenue.category_revenue(t.sales, t.products)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five products with the highest revenue."""
     t = _t(spark, folder)
     return revenue.top_products(t.sales, t.products)
 
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty products with the highest revenue, with tier, units, profit, days and price."""
     t = _t(spark, folder)
     return revenue.product_performance(t.sales, t.products)
 
 
 def revenue_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-row trailing mean of daily revenue."""
     return revenue.revenue_moving_average(_t(spark, folder).sales)
 
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and units by month, category and warehouse with subtotals and a grand total."""
     t = _t(spark, folder)
     return revenue.revenue_rollup(t.sales, t.products)
 
 
 def approx_demand_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of each product's daily units."""
     return approx.approx_demand_quantiles(_t(spark, folder).sales)
 
 
 def approx_products_sold(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct products sold per warehouse and month."""
     return approx.approx_products_sold(_t(spark, folder).sales)
 
 
 # Stock -------------------------------------------------------------------------
 
 def stockout_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and percent of end-of-day snapshots with zero stock."""
     return stock.stockout_rate(_t(spark, folder).snapshots)
 
 
 def lost_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue lost to stockouts at base demand and list price."""
     t = _t(spark, folder)
     return stock.lost_revenue(t.snapshots, t.products)
 
 
 def lost_revenue_observed(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue lost to stockouts at each product's observed mean units per line."""
     t = _t(spark, folder)
     return stock.lost_revenue_observed(t.snapshots, t.sales, t.products)
 
 
 def stockouts_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots, stockouts and stockout percent per warehouse."""
     return stock.stockouts_by_warehouse(_t(spark, folder).snapshots)
 
 
 def stockouts_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots, stockouts and stockout percent per month and warehouse."""
     return stock.stockouts_by_month(_t(spark, folder).snapshots)
 
 
 def stockouts_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty products with most stockout warehouse-days and their lost revenue."""
     t = _t(spark, folder)
     return stock.stockouts_by_product(t.snapshots, t.products)
 
 
 def top_stockout_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with most stockout snapshots."""
     t = _t(spark, folder)
     return stock.top_stockout_products(t.snapshots, t.products)
 
 
 def reorder_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys whose latest stock is below the product's reorder point, with the shortage."""
     t = _t(spark, folder)
     return stock.reorder_alerts(t.snapshots, t.products)
 
 
 def reorder_triggers(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot key-days at or below the reorder point with nothing on order."""
     return stock.reorder_triggers(_t(spark, folder).snapshots)
 
 
 # Procurement -------------------------------------------------------------------
 
 def procurement_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, spend, mean value and size, on-time and discount shares."""
     return procurement.procurement_totals(_t(spark, folder).orders)
 
 
 def lead_time_variability(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered lead-time spread per supplier beside the contract terms."""
     t = _t(spark, folder)
     return procurement.lead_time_variability(t.orders, t.suppliers)
 
 
 def monthly_purchasing(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units, spend, mean value and discount share per order month."""
     return procurement.monthly_purchasing(_t(spark, folder).orders)
 
 
 def supplier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Contract terms beside delivered performance per supplier."""
     t = _t(spark, folder)
     return procurement.supplier_scorecard(t.orders, t.suppliers)
 
 
 def reliability_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Suppliers whose on-time share departs from stated reliability by over five points."""
     t = _t(spark, folder)
     return procurement.reliability_gaps(t.orders, t.suppliers)
 
 
 def cost_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Goods, shipping and landed cost, discounted share and a rough savings estimate."""
     return procurement.cost_breakdown(_t(spark, folder).orders)
 
 
 def consolidation_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier-days with two or more orders that could ship together."""
     return procurement.consolidation_candidates(_t(spark, folder).orders)
 
 
 def consolidation_waste(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipping paid beyond the largest charge on multi-order supplier-days."""
     return procurement.consolidation_waste(_t(spark, folder).orders)
 
 
 def number_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequential order numbers PO-00001, ... by date, product, warehouse and order id."""
     return procurement.number_orders(_t(spark, folder).orders)
 
 
 def reprice_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders repriced from catalog cost, weight and supplier terms, beside the recorded amounts."""
     t = _t(spark, folder)
     return procurement.reprice_orders(t.orders, t.products, t.suppliers)
 
 
 def arrival_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual lead, arrival date and lateness per order."""
     t = _t(spark, folder)
     return procurement.arrival_schedule(t.orders, t.suppliers)
 
 
 def order_sizing(spark: SparkSession, folder: str) -> DataFrame:
+    """Standard order quantity per stocked key and whether it earns the volume discount."""
     t = _t(spark, folder)
     return procurement.order_sizing(t.opening, t.products, t.suppliers)
 
 
 def discount_near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders within 80 % of a volume-discount threshold, with the savings forgone."""
     t = _t(spark, folder)
     return procurement.discount_near_misses(t.orders, t.suppliers)
 
 
 def near_miss_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-miss orders per one-percent band of the threshold ratio."""
     t = _t(spark, folder)
     return procurement.near_miss_histogram(spark, t.orders, t.suppliers)
 
 
 def supplier_alternatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order beside every other supplier's quote for its product."""
     t = _t(spark, folder)
     return procurement.supplier_alternatives(t.orders, t.quotes, t.suppliers)
 
 
 def supplier_switch_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, the best cheaper supplier saving over 5 % within a week's lead."""
     t = _t(spark, folder)
     return procurement.supplier_switch_savings(t.orders, t.quotes, t.suppliers)
 
@@ -408,41 +465,49 @@ def period_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_event(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue beside every external event active that day."""
     t = _t(spark, folder)
     return scenarios.revenue_by_event(t.sales, t.events)
 
 
 def event_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event, percent change of mean daily revenue against the fourteen days before."""
     t = _t(spark, folder)
     return scenarios.event_impact(t.sales, t.events)
 
 
 def event_demand_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, demand lift in the November spike against its mean daily units before."""
     return scenarios.event_demand_lift(_t(spark, folder).sales)
 
 
 def event_stockout_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Spike revenue lost by products that stocked out during it."""
     t = _t(spark, folder)
     return scenarios.event_stockout_loss(t.sales, t.snapshots)
 
 
 def disruption_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """For laptops, mean daily sales before the March disruption beside sales during it."""
     t = _t(spark, folder)
     return scenarios.disruption_demand(t.sales, t.products)
 
 
 def disruption_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue lost by laptops that stocked out during the March disruption."""
     t = _t(spark, folder)
     return scenarios.disruption_loss(t.snapshots, t.products)
 
 
 def top_opportunities(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest items of each failure scenario."""
     t = _t(spark, folder)
     items = scenarios.scenario_items(t.sales, t.snapshots, t.orders, t.products, t.suppliers, t.quotes)
     return scenarios.top_opportunities(items)
 
 
 def supplier_savings_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-miss, consolidation and switching savings per current supplier."""
     t = _t(spark, folder)
     return scenarios.supplier_savings_by_supplier(t.orders, t.suppliers, t.quotes)
 
@@ -450,34 +515,42 @@ def supplier_savings_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
 # Data checks -------------------------------------------------------------------
 
 def check_non_negative_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Data check: no snapshot has negative or missing stock."""
     return quality.check_non_negative_stock(_t(spark, folder).snapshots)
 
 
 def check_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Data check: every sales date lies in the reporting span."""
     return quality.check_date_range(_t(spark, folder).sales)
 
 
 def check_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Warn-only data check: December revenue exceeds the average month by 30 %."""
     return quality.check_seasonality(_t(spark, folder).sales)
 
 
 def check_stockout_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Data check: the stockout rate lies strictly between 2 % and 20 %."""
     return quality.check_stockout_band(_t(spark, folder).snapshots)
 
 
 def check_supplier_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Data check: each supplier's on-time share is within 0.15 of its reliability."""
     t = _t(spark, folder)
     return quality.check_supplier_reliability(t.orders, t.suppliers)
 
 
 def check_growth_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Data check: monthly revenue trends upward."""
     return quality.check_growth_trend(_t(spark, folder).sales)
 
 
 def check_unique_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Data check: no order id occurs twice."""
     return quality.check_unique_orders(_t(spark, folder).orders)
 
 
 def check_sales_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Data check: at least 95 % of catalog products have sales."""
     t = _t(spark, folder)
     return quality.check_sales_coverage(t.sales, t.products)
