@@ -38,9 +38,19 @@ def _t(spark: SparkSession, folder: str) -> Tables:
 
 # Sources and sinks -----------------------------------------------------------
 
+# Catalog database of the stored tables written by ``ingest_raw_tables``.
+STORED_DATABASE = "supply"
+
+
 def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the nine tables into stored Parquet (and CSV copies); row counts per table."""
-    return io.ingest_tables(spark, folder, run_dir(spark, "ingest"))
+    """Load the nine tables into stored Parquet catalog tables (and CSV copies); row counts per table.
+
+    Fact tables are bucketed on their de-duplication columns (one bucket per
+    shuffle partition of the session), so reports over
+    ``StoredTables(spark, "supply")`` skip the de-duplication shuffle.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return io.ingest_tables(spark, folder, run_dir(spark, "ingest"), database=STORED_DATABASE, buckets=buckets)
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.sources.schemas import TABLE_SCHEMAS
+from shelfwise.sources.schemas import DEDUP_COLUMNS, TABLE_SCHEMAS
 from shelfwise.sources.tables import Tables, find_source, read_csv, read_parquet
 
 
@@ -30,15 +30,21 @@ def write_table(df: DataFrame, folder: str, name: str, formats=("parquet", "csv"
     return paths
 
 
-def ingest_tables(spark: SparkSession, source: str, target: str,
-                  names=tuple(TABLE_SCHEMAS)) -> DataFrame:
+def ingest_tables(spark: SparkSession, source: str, target: str, names=tuple(TABLE_SCHEMAS),
+                  database: str | None = None, buckets: int | None = None) -> DataFrame:
     """Load each table (Parquet wins over CSV, missing ones skipped) into stored tables.
 
     Each table is cast to its declared schema, written as Parquet (the
-    stored table, registered as a view of the same name) and as headered CSV,
-    both overwriting earlier runs.  Returns one row per loaded table with the
-    rows stored and the source format.
+    stored table) and as headered CSV, both overwriting earlier runs, and
+    every row is kept.  Without ``database`` a stored table is registered as
+    a temporary view of its own name.  With ``database`` it becomes a catalog
+    table ``database.name`` (see ``StoredTables``); with ``buckets`` as well,
+    each fact table is bucketed on the columns that identify its copies, so
+    every later report de-duplicates it without a shuffle.  Returns one row
+    per loaded table with the rows stored and the source format.
     """
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{target.rstrip('/')}/catalog'")
     rows = []
     for name in names:
         found = find_source(source, name)
@@ -47,9 +53,17 @@ def ingest_tables(spark: SparkSession, source: str, target: str,
         path, fmt = found
         schema = TABLE_SCHEMAS[name]
         df = read_parquet(spark, path, schema) if fmt == "parquet" else read_csv(spark, path, schema)
-        stored_path = write_table(df, target, name, formats=("parquet",))["parquet"]
-        stored = spark.read.schema(schema).parquet(stored_path)
-        stored.createOrReplaceTempView(name)
+        stored_path = f"{target.rstrip('/')}/parquet/{name}"
+        if database:
+            writer = df.write.mode("overwrite").format("parquet").option("path", stored_path)
+            if buckets and name in DEDUP_COLUMNS:
+                writer = writer.bucketBy(buckets, *DEDUP_COLUMNS[name])
+            writer.saveAsTable(f"{database}.{name}")
+            stored = spark.table(f"{database}.{name}")
+        else:
+            write_table(df, target, name, formats=("parquet",))
+            stored = spark.read.schema(schema).parquet(stored_path)
+            stored.createOrReplaceTempView(name)
         write_table(stored, target, name, formats=("csv",))
         rows.append((name, stored.count(), fmt))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, source_format string")

@@ -162,3 +162,11 @@ COPY_KEYS: dict[str, list[str]] = {
     "supplier_quotes": ["product_id", "supplier_id"],
     "opening_stock": ["product_id", "warehouse_id"],
 }
+
+# Columns whose equal values make rows count once: the copy key where the
+# table has one, every column for the keyless sales feed.  Stored tables are
+# bucketed on these so de-duplication needs no shuffle.
+DEDUP_COLUMNS: dict[str, list[str]] = {
+    "sales_records": [f.name for f in SALES_RECORDS.fields],
+    **COPY_KEYS,
+}

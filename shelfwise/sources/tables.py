@@ -143,6 +143,24 @@ class Tables:
         return self.raw("opening_stock")
 
 
+class StoredTables(Tables):
+    """The source tables as catalog tables ``database.name`` written by ``ingest_tables``.
+
+    They already carry the declared schemas.  When they were stored bucketed
+    on their de-duplication columns, Spark reads each bucket as one partition
+    and the de-duplication of every report runs without a shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, database: str):
+        super().__init__(spark, database)
+        self.database = database
+
+    def raw(self, name: str) -> DataFrame:
+        if name not in self._raw:
+            self._raw[name] = self.spark.table(f"{self.database}.{name}")
+        return self._raw[name]
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 

@@ -20,6 +20,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.checkpoint.dir", checkpoints)
+               .config("spark.sql.warehouse.dir", os.path.join(checkpoints, "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -61,3 +61,25 @@ def test_table_counts_count_every_row(spark, data_root):
     counts = {r.table_name: r.row_count for r in jobs.table_counts(spark, odd).collect()}
     assert len(counts) == 9
     assert counts["purchase_orders"] == spark.read.parquet(os.path.join(odd, "purchase_orders.parquet")).count()
+
+
+def test_bucketed_store_removes_the_dedup_shuffle(spark, sf0001, scratch):
+    from shelfwise.operators import revenue, stock
+    from shelfwise.sources.tables import StoredTables
+
+    db = "supply_test_" + os.path.basename(scratch).replace("-", "_")
+    rows = {r.table_name: r.row_count for r in io.ingest_tables(spark, sf0001, scratch, database=db,
+                                                                 buckets=4).collect()}
+    raw = Tables(spark, sf0001)
+    stored = StoredTables(spark, db)
+    assert rows["sales_records"] == raw.sales.count()
+
+    def exchanges(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    fast, slow = revenue.daily_revenue(stored.sales), revenue.daily_revenue(raw.sales)
+    assert exchanges(fast) == exchanges(slow) - 1
+    assert sorted(fast.collect()) == sorted(slow.collect())
+    snaps_fast, snaps_slow = stock.stockouts_by_warehouse(stored.snapshots), stock.stockouts_by_warehouse(raw.snapshots)
+    assert exchanges(snaps_fast) == exchanges(snaps_slow) - 1
+    assert sorted(snaps_fast.collect()) == sorted(snaps_slow.collect())
