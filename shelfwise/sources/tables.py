@@ -19,8 +19,13 @@ from shelfwise.functions.columns import unique_rows
 from shelfwise.sources.schemas import COPY_KEYS, TABLE_SCHEMAS
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast ``df`` to ``schema`` by column name; strings become dates by ISO text."""
+def conform(df: DataFrame, schema: T.StructType, nanos: frozenset[str] = frozenset()) -> DataFrame:
+    """Cast ``df`` to ``schema`` by column name.
+
+    Strings become dates by ISO text; columns named in ``nanos`` hold
+    nanoseconds since the epoch (Parquet ``TIMESTAMP(NANOS)`` read as longs)
+    and become microsecond timestamps.
+    """
     cols = []
     present = {f.name: f.dataType for f in df.schema.fields}
     for field in schema.fields:
@@ -30,6 +35,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         src = F.col(field.name)
         if isinstance(field.dataType, T.DateType) and isinstance(present[field.name], T.StringType):
             src = F.to_date(F.trim(src))
+        elif field.name in nanos and isinstance(field.dataType, T.TimestampType):
+            src = F.timestamp_micros(F.expr(f"`{field.name}` div 1000"))
         cols.append(src.cast(field.dataType).alias(field.name))
     return df.select(cols)
 
@@ -52,21 +59,49 @@ def find_source(folder: str, name: str) -> tuple[str, str] | None:
     return None
 
 
-# Physical schemas of Parquet sources already read in this process.  Inferring
-# a schema runs a small Spark job per read; jobs that read the same table many
-# times reuse the first answer.
-_FILE_SCHEMAS: dict[str, T.StructType] = {}
+# Physical schemas of Parquet sources already read in this process, with the
+# columns that hold nanosecond timestamps.  Inferring a schema runs a small
+# Spark job per read; jobs that read the same table many times reuse it.
+_FILE_SCHEMAS: dict[str, tuple[T.StructType, frozenset[str]]] = {}
+
+_NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+
+
+def physical_schema(spark: SparkSession, path: str) -> tuple[T.StructType, frozenset[str]]:
+    """The file schema of a Parquet table, and its nanosecond-timestamp columns.
+
+    Files written by pandas may store ``TIMESTAMP(NANOS)``, which Spark does
+    not read as timestamps.  Such a schema is inferred with those columns as
+    longs (the setting is restored at once); reading under that explicit
+    schema needs no setting.
+    """
+    if path in _FILE_SCHEMAS:
+        return _FILE_SCHEMAS[path]
+    try:
+        found = (spark.read.parquet(path).schema, frozenset())
+    except Exception as exc:
+        if "TIMESTAMP(NANOS" not in str(exc):
+            raise
+        before = spark.conf.get(_NANOS_AS_LONG, None)
+        spark.conf.set(_NANOS_AS_LONG, "true")
+        try:
+            as_longs = spark.read.parquet(path).schema
+        finally:
+            if before is None:
+                spark.conf.unset(_NANOS_AS_LONG)
+            else:
+                spark.conf.set(_NANOS_AS_LONG, before)
+        longs = frozenset(f.name for f in as_longs.fields if isinstance(f.dataType, T.LongType))
+        found = (as_longs, longs)
+    _FILE_SCHEMAS[path] = found
+    return found
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A Parquet table cast to ``schema`` (its physical schema is inferred once per path)."""
-    physical = _FILE_SCHEMAS.get(path)
-    if physical is None:
-        df = spark.read.parquet(path)
-        _FILE_SCHEMAS[path] = df.schema
-    else:
-        df = spark.read.schema(physical).parquet(path)
-    return conform(df, schema)
+    physical, nanos = physical_schema(spark, path)
+    timestamps = frozenset(f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType))
+    return conform(spark.read.schema(physical).parquet(path), schema, nanos & timestamps)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

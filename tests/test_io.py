@@ -83,3 +83,20 @@ def test_bucketed_store_removes_the_dedup_shuffle(spark, sf0001, scratch):
     snaps_fast, snaps_slow = stock.stockouts_by_warehouse(stored.snapshots), stock.stockouts_by_warehouse(raw.snapshots)
     assert exchanges(snaps_fast) == exchanges(snaps_slow) - 1
     assert sorted(snaps_fast.collect()) == sorted(snaps_slow.collect())
+
+
+def test_nanosecond_timestamps_from_pandas(spark, sf0001, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from shelfwise.sources.tables import read_table
+
+    # The sales feed rewritten as pandas does by default: recorded_at in nanoseconds.
+    table = pq.read_table(os.path.join(sf0001, "sales_records.parquet"))
+    i = table.schema.get_field_index("recorded_at")
+    table = table.set_column(i, "recorded_at", table.column(i).cast(pa.timestamp("ns", tz="UTC")))
+    pq.write_table(table, os.path.join(scratch, "sales_records.parquet"), version="2.6")
+    got = read_table(spark, scratch, "sales_records")
+    want = Tables(spark, sf0001).sales
+    assert got.schema == want.schema
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
