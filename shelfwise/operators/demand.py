@@ -127,21 +127,33 @@ def allocate_units(units: DataFrame, weights: DataFrame) -> DataFrame:
     warehouse gets floor(units x weight / W) with W the product's total
     weight; the units left over go one each to the largest remainders, ties
     by warehouse_id.  Integer arithmetic keeps the split exact, so every
-    product-day keeps its total.  The ranking window holds one product-day's
-    warehouses, a handful of rows.
+    product-day keeps its total.
+
+    A product's weights are gathered into one small array (a product is
+    stocked in at most as many warehouses as exist), joined to its days by a
+    size-checked broadcast, and the split is computed row by row with array
+    functions: no shuffle of the daily rows and no window.
     """
-    by_product = Window.partitionBy("product_id")
-    w = weights.select("product_id", "warehouse_id", F.col("weight").cast("long").alias("weight"),
-                       F.sum(F.col("weight").cast("long")).over(by_product).alias("total_weight"))
-    share = F.col("expected_units") * F.col("weight")
-    split = (units.join(w.filter(F.col("total_weight") > 0), "product_id")
-             .withColumn("base", F.expr("(expected_units * weight) div total_weight"))
-             .withColumn("rest", share % F.col("total_weight")))
-    cell = Window.partitionBy("product_id", "date")
-    leftover = F.col("expected_units") - F.sum("base").over(cell)
-    rank = F.row_number().over(cell.orderBy(F.desc("rest"), "warehouse_id"))
-    planned = F.col("base") + F.when(rank <= leftover, 1).otherwise(0)
-    return (split.select("date", "product_id", "warehouse_id", planned.cast("long").alias("planned_units"))
+    per_product = (weights.groupBy("product_id")
+                   .agg(F.collect_list(F.struct(F.col("warehouse_id").alias("w"),
+                                                F.col("weight").cast("long").alias("weight"))).alias("ws"),
+                        F.sum(F.col("weight").cast("long")).alias("total"))
+                   .filter(F.col("total") > 0))
+    # Remainders are negated so the natural struct order puts the largest
+    # remainder first and breaks ties by warehouse id.
+    shares = F.expr("""
+        array_sort(transform(ws, x -> named_struct(
+            'neg_rest', -((expected_units * x.weight) % total),
+            'w', x.w,
+            'base', (expected_units * x.weight) div total)))""")
+    leftover = F.expr("expected_units - aggregate(shares, 0L, (acc, y) -> acc + y.base)")
+    planned = F.expr("""
+        transform(shares, (x, i) -> named_struct(
+            'warehouse_id', x.w, 'planned_units', x.base + IF(i < leftover, 1L, 0L)))""")
+    return (units.join(small_side(per_product), "product_id")
+            .select("date", "product_id", "expected_units", shares.alias("shares"))
+            .select("date", "product_id", "shares", leftover.alias("leftover"))
+            .select("date", "product_id", F.inline(planned))
             .filter(F.col("planned_units") > 0))
 
 
