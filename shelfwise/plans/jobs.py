@@ -133,9 +133,8 @@ def _schema(ddl: str):
 # Ledger and backtest -----------------------------------------------------------
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = run_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Store ``df`` as the catalog table ``supply.<name>`` in a new shared folder; return it."""
+    return io.store_table(spark, df, STORED_DATABASE, name, run_dir(spark, name))
 
 
 def inventory_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,7 +183,7 @@ def reorder_policy_backtest(spark: SparkSession, folder: str) -> DataFrame:
     orders = _written(spark, backtest.reorder_policy_backtest(t.opening, t.sales, t.products, t.suppliers,
                                                               demand=demand), "backtest_orders")
     snaps = backtest.backtest_snapshots(t.opening, t.sales, t.products, orders, demand=demand)
-    snaps.write.mode("overwrite").parquet(run_dir(spark, "backtest_snapshots"))
+    _written(spark, snaps, "backtest_snapshots")
     return orders
 
 

@@ -30,6 +30,17 @@ def write_table(df: DataFrame, folder: str, name: str, formats=("parquet", "csv"
     return paths
 
 
+def store_table(spark: SparkSession, df: DataFrame, database: str, name: str, folder: str) -> DataFrame:
+    """Write ``df`` as the catalog table ``database.name`` stored under ``folder`` (overwriting).
+
+    Returns the stored table read back, which also cuts the lineage of ``df``.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder.rstrip('/')}/catalog'")
+    (df.write.mode("overwrite").format("parquet").option("path", f"{folder.rstrip('/')}/{name}")
+     .saveAsTable(f"{database}.{name}"))
+    return spark.table(f"{database}.{name}")
+
+
 def ingest_tables(spark: SparkSession, source: str, target: str, names=tuple(TABLE_SCHEMAS),
                   database: str | None = None, buckets: int | None = None) -> DataFrame:
     """Load each table (Parquet wins over CSV, missing ones skipped) into stored tables.
