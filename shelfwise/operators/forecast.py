@@ -1,13 +1,15 @@
 """Daily demand forecast per product from sales history and the demand calendar.
 
-The model is multiplicative: units(p, d) = level(p) x F(category(p), d),
-where F is the product of month, weekday, trend and event factors.  The
-level is fitted per product by the ratio estimator
-sum(actual) / sum(F) over a training window ending at the cutoff, which is
-the least-squares fit of a multiplicative model under Poisson-like noise.
-The sum of F over the window is computed once per category from the factor
-table, so training needs only the sparse daily sums, never a dense grid.
-Everything is aggregation and joins; no rows leave the executors.
+The model is multiplicative: units(p, d) = level(p) x F(category(p), d) x
+W(category(p), weekday(d)), where F is the product of the calendar's month,
+weekday, trend and event factors.  The level is fitted per product by the
+ratio estimator sum(actual) / sum(F) over a training window ending at the
+cutoff (the fit of a multiplicative model under Poisson-like noise), and W
+corrects the calendar's weekday profile from the same window: per category
+and weekday, actual units over fitted units.  The sums of F over the window
+come from the small factor table, so training needs only the sparse daily
+sums, never a dense grid.  Everything is aggregation and joins; no rows leave
+the executors.
 """
 
 from __future__ import annotations
@@ -46,14 +48,43 @@ def fit_levels(sales: DataFrame, products: DataFrame, factors: DataFrame, cutoff
                     .alias("level")))
 
 
+def weekday_corrections(sales: DataFrame, levels: DataFrame, factors: DataFrame, cutoff=CUTOFF,
+                        train_days: int = TRAIN_DAYS) -> DataFrame:
+    """Per category and weekday: actual units over fitted units in the training window.
+
+    Fitted units per category-day are level sums times the calendar factor,
+    so the correction is computed from category-day totals (small), not from
+    product-days.
+    """
+    first = cutoff - dt.timedelta(days=train_days - 1)
+    window = F.col("date").between(F.lit(first), F.lit(cutoff))
+    cats = levels.select("product_id", "category")
+    # Reduced to product-days before meeting the catalog, so a hot product
+    # reaches the join as one row per day.
+    actual = (unique_rows(sales).filter(window).groupBy("product_id", "date")
+              .agg(F.sum("units_sold").alias("units"))
+              .join(cats, "product_id")
+              .groupBy("category", "date").agg(F.sum("units").alias("actual")))
+    level_sums = levels.groupBy("category").agg(F.sum("level").alias("level_sum"))
+    fitted = (factors.filter(window).join(level_sums, "category")
+              .select("category", "date", (F.col("level_sum") * _factor(factors)).alias("fitted")))
+    return (fitted.join(actual, ["category", "date"], "left")
+            .groupBy("category", F.weekday("date").alias("weekday"))
+            .agg(F.try_divide(F.sum(F.coalesce("actual", F.lit(0))).cast("double"), F.sum("fitted"))
+                 .alias("correction")))
+
+
 def demand_forecast(sales: DataFrame, products: DataFrame, events: DataFrame, cutoff=CUTOFF,
                     horizon_end=HORIZON_END, train_days: int = TRAIN_DAYS) -> DataFrame:
     """Forecast units per product and day from the day after the cutoff to the horizon end."""
     span_start = cutoff - dt.timedelta(days=train_days + 1)
     factors = category_day_factors(products, events, span_start, horizon_end)
     levels = fit_levels(sales, products, factors, cutoff, train_days)
-    ahead = factors.filter(F.col("date") > F.lit(cutoff)).select("category", "date",
-                                                                _factor(factors).alias("f"))
+    corrections = weekday_corrections(sales, levels, factors, cutoff, train_days)
+    ahead = (factors.filter(F.col("date") > F.lit(cutoff))
+             .select("category", "date", F.weekday("date").alias("weekday"), _factor(factors).alias("f"))
+             .join(corrections, ["category", "weekday"], "left")
+             .select("category", "date", (F.col("f") * F.coalesce("correction", F.lit(1.0))).alias("f")))
     return (levels.join(small_side(ahead, 2_000_000), "category")
             .select("product_id", "date", F.greatest(F.lit(0.0), F.col("level") * F.col("f"))
                     .alias("forecast_units")))
