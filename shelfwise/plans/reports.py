@@ -123,11 +123,13 @@ def scenario_summaries(spark: SparkSession, sales: DataFrame, snapshots: DataFra
                        affected.alias("affected"), mean_value.alias("mean_value"))
 
 
-def opportunity_rollup(summaries: DataFrame, orders: DataFrame) -> DataFrame:
+def opportunity_rollup(summaries: DataFrame, orders: DataFrame, goal_share: float | None = None) -> DataFrame:
     """Each scenario's share of the total opportunity, and the total against spend.
 
     The total is a window over the handful of scenario rows; spend joins as
-    a marker row rather than through a cross join.
+    a marker row rather than through a cross join.  With ``goal_share`` (for
+    example 0.30) a ``goal`` column gives that share of the total as a
+    savings target.
     """
     spend = procurement.procurement_totals(orders).select(F.lit("__spend").alias("scenario"),
                                                          as_double("spend").alias("spend"))
@@ -137,10 +139,13 @@ def opportunity_rollup(summaries: DataFrame, orders: DataFrame) -> DataFrame:
     combined = marked.select("*",
                              F.sum(F.when(real, F.col("amount"))).over(everything).alias("total_opportunity"),
                              F.max("spend").over(everything).alias("total_spend"))
-    return (combined.filter(real)
-            .select("scenario", "type", "amount", "affected", "mean_value",
-                    share_pct("amount", "total_opportunity").alias("share_pct"), "total_opportunity",
-                    share_pct("total_opportunity", "total_spend").alias("improvement_potential_pct")))
+    out = (combined.filter(real)
+           .select("scenario", "type", "amount", "affected", "mean_value",
+                   share_pct("amount", "total_opportunity").alias("share_pct"), "total_opportunity",
+                   share_pct("total_opportunity", "total_spend").alias("improvement_potential_pct")))
+    if goal_share is not None:
+        out = out.withColumn("goal", F.col("total_opportunity") * F.lit(goal_share))
+    return out
 
 
 def failure_scenarios(spark: SparkSession, sales: DataFrame, snapshots: DataFrame, orders: DataFrame,

@@ -310,3 +310,17 @@ def test_quality_verdict_allows_one_failure(spark):
     assert len(report) == 9
     assert report["overall"].counts_as_pass == (len(failed) <= 1)
     assert report["overall"].observed == f"{8 - len(failed)}/8"
+
+
+def test_opportunity_rollup_shares_and_goal(spark):
+    from shelfwise.plans import reports
+
+    summaries = spark.createDataFrame(
+        [("a", "cost_savings", 30.0, 3, 10.0), ("b", "lost_revenue", 70.0, 1, 70.0), ("c", "cost_savings", 0.0, 0, None)],
+        "scenario string, type string, amount double, affected bigint, mean_value double")
+    po = b.orders(spark, dict(order_id="O1", total_cost=b.money(400)), dict(order_id="O2", total_cost=b.money(600)))
+    rows = {r.scenario: r for r in reports.opportunity_rollup(summaries, po, goal_share=0.3).collect()}
+    assert rows["a"].share_pct == 30.0 and rows["b"].share_pct == 70.0 and rows["c"].share_pct == 0.0
+    assert all(r.total_opportunity == 100.0 and r.improvement_potential_pct == 10.0 for r in rows.values())
+    assert rows["a"].goal == 30.0
+    assert sum(r.share_pct for r in rows.values()) == 100.0
