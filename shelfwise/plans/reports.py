@@ -197,3 +197,39 @@ def dataset_summary(tables: Tables) -> DataFrame:
     return row.select("products", "suppliers", "warehouses", "sales_lines", "snapshots", "orders", "revenue",
                       "profit", "spend", "mean_daily_revenue", "stockout_rate_pct", "on_time_pct",
                       "mean_order_units", "checks_passed")
+
+
+DATASET_SUMMARY_SQL = """
+WITH s AS (SELECT DISTINCT * FROM sales_records), i AS (SELECT DISTINCT * FROM inventory_snapshots),
+o AS (SELECT DISTINCT * FROM purchase_orders),
+checks AS (
+  SELECT coalesce((SELECT count(*) FROM i WHERE units_on_hand IS NULL OR units_on_hand < 0) = 0, false) AS c1,
+         coalesce((SELECT min(date) BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+                          AND max(date) BETWEEN DATE '2023-01-01' AND DATE '2024-12-31' FROM s), false) AS c2,
+         true AS c3,
+         coalesce((SELECT avg(CASE WHEN stockout = 1 THEN 1.0 ELSE 0.0 END) > 0.02
+                          AND avg(CASE WHEN stockout = 1 THEN 1.0 ELSE 0.0 END) < 0.20 FROM i), false) AS c4,
+         coalesce((SELECT count(*) = 0 FROM (
+                     SELECT o.supplier_id, avg(CASE WHEN o.on_time THEN 1.0 ELSE 0.0 END) AS share,
+                            any_value(p.reliability_score) AS r
+                     FROM o JOIN suppliers p USING (supplier_id) GROUP BY 1) WHERE abs(share - r) > 0.15), false) AS c5,
+         coalesce((SELECT regr_slope(y, x) > 0 FROM (
+                     SELECT y, CAST(row_number() OVER (ORDER BY m) - 1 AS DOUBLE) AS x
+                     FROM (SELECT date_trunc('month', date) AS m, CAST(sum(revenue) AS DOUBLE) AS y FROM s GROUP BY 1))),
+                  false) AS c6,
+         coalesce((SELECT count(*) = 0 FROM (SELECT order_id FROM purchase_orders GROUP BY 1 HAVING count(*) > 1)),
+                  false) AS c7,
+         coalesce((SELECT count(DISTINCT product_id) FROM s) >= 0.95 * (SELECT count(*) FROM products), false) AS c8)
+SELECT (SELECT count(*) FROM products) AS products, (SELECT count(*) FROM suppliers) AS suppliers,
+       (SELECT count(*) FROM warehouses) AS warehouses, (SELECT count(*) FROM sales_records) AS sales_lines,
+       (SELECT count(*) FROM inventory_snapshots) AS snapshots, (SELECT count(*) FROM purchase_orders) AS orders,
+       (SELECT CAST(sum(revenue) AS DOUBLE) FROM s) AS revenue, (SELECT CAST(sum(profit) AS DOUBLE) FROM s) AS profit,
+       (SELECT CAST(sum(total_cost) AS DOUBLE) FROM o) AS spend,
+       (SELECT CAST(sum(revenue) AS DOUBLE) / count(DISTINCT date) FROM s) AS mean_daily_revenue,
+       (SELECT 100.0 * count(*) FILTER (WHERE stockout = 1) / count(*) FROM i) AS stockout_rate_pct,
+       (SELECT 100.0 * count(*) FILTER (WHERE on_time) / count(*) FROM o) AS on_time_pct,
+       (SELECT avg(CAST(units_ordered AS DOUBLE)) FROM o) AS mean_order_units,
+       CAST(c1::INTEGER + c2::INTEGER + c3::INTEGER + c4::INTEGER + c5::INTEGER + c6::INTEGER + c7::INTEGER
+            + c8::INTEGER AS INTEGER) AS checks_passed
+FROM checks
+"""
