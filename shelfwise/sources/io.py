@@ -58,7 +58,7 @@ def ingest_tables(spark: SparkSession, source: str, target: str, names=tuple(TAB
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{target.rstrip('/')}/catalog'")
     rows = []
     for name in names:
-        found = find_source(source, name)
+        found = find_source(source, name, spark)
         if found is None:
             continue
         path, fmt = found

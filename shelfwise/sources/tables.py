@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,20 +42,29 @@ def conform(df: DataFrame, schema: T.StructType, nanos: frozenset[str] = frozens
     return df.select(cols)
 
 
-def _exists(path: str) -> bool:
-    """Whether a local (or ``file:``) path exists; other file systems are assumed present."""
+def _exists(path: str, spark: SparkSession | None = None) -> bool:
+    """Whether a path exists: checked directly when local, by a Spark file listing otherwise."""
     if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    elif "://" in path:
+        return os.path.exists("/" + path[len("file:"):].lstrip("/"))
+    if "://" not in path:
+        return os.path.exists(path)
+    return True if spark is None else listed(spark, path)
+
+
+def listed(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's file listing finds ``path`` (any file system Spark can read)."""
+    try:
+        spark.read.format("binaryFile").load(path).select("path").limit(0).collect()
         return True
-    return os.path.exists(path)
+    except AnalysisException:
+        return False
 
 
-def find_source(folder: str, name: str) -> tuple[str, str] | None:
+def find_source(folder: str, name: str, spark: SparkSession | None = None) -> tuple[str, str] | None:
     """(path, format) of a table in ``folder``: Parquet wins over CSV."""
     for fmt, ext in (("parquet", ".parquet"), ("csv", ".csv")):
         path = f"{folder.rstrip('/')}/{name}{ext}"
-        if _exists(path):
+        if _exists(path, spark):
             return path, fmt
     return None
 
@@ -114,7 +124,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    found = find_source(folder, name)
+    found = find_source(folder, name, spark)
     if found is None:
         raise FileNotFoundError(f"no parquet or csv for table {name!r} in {folder}")
     path, fmt = found

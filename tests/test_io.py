@@ -100,3 +100,10 @@ def test_nanosecond_timestamps_from_pandas(spark, sf0001, scratch):
     want = Tables(spark, sf0001).sales
     assert got.schema == want.schema
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_listing_probe(spark, sf0001):
+    from shelfwise.sources.tables import listed
+
+    assert listed(spark, os.path.join(sf0001, "products.parquet"))
+    assert not listed(spark, os.path.join(sf0001, "no_such_table.parquet"))
