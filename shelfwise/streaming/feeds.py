@@ -83,10 +83,16 @@ def ingest_sales_stream(spark: SparkSession, feed: str, sales_table: str, quaran
              .dropDuplicatesWithinWatermark())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        marked = batch.withColumn("_valid", valid_line())
-        marked.filter("_valid").drop("_valid").write.mode("overwrite").parquet(_batch_path(sales_table, batch_id))
-        marked.filter("NOT _valid").drop("_valid").write.mode("overwrite").parquet(
-            _batch_path(quarantine_table, batch_id))
+        # Two outputs from one micro-batch: keep it for the duration of this
+        # call so the batch (and its de-duplication) is computed once.
+        marked = batch.withColumn("_valid", valid_line()).persist()
+        try:
+            marked.filter("_valid").drop("_valid").write.mode("overwrite").parquet(
+                _batch_path(sales_table, batch_id))
+            marked.filter("NOT _valid").drop("_valid").write.mode("overwrite").parquet(
+                _batch_path(quarantine_table, batch_id))
+        finally:
+            marked.unpersist()
 
     return (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
