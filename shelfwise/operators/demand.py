@@ -44,16 +44,42 @@ def event_days(events: DataFrame, decay: float = EVENT_DECAY) -> DataFrame:
                            (F.col("multiplier") * (F.lit(1.0) - F.lit(decay) * fade)).alias("contrib"))
 
 
+def with_event_factor(df: DataFrame, events: DataFrame, date_col: str = "date",
+                      category_col: str = "category", decay: float = EVENT_DECAY) -> DataFrame:
+    """``df`` with an ``event_factor`` column for its date and category.
+
+    Overlapping events multiply; a row no event covers gets 1.  The factor is
+    computed once per distinct (category, day) pair, a set bounded by
+    categories x days, and joined back by a size-checked broadcast, so the
+    rows of ``df`` are never shuffled for it.
+    """
+    pairs = df.select(norm_text(category_col).alias("_cat"), F.col(date_col).alias("_day")).distinct()
+    factors = pair_event_factors(pairs, events, decay)
+    keyed = df.withColumn("_cat", norm_text(category_col)).withColumn("_day", F.col(date_col))
+    return keyed.join(small_side(factors, 2_000_000), ["_cat", "_day"], "left").drop("_cat", "_day")
+
+
+def pair_event_factors(pairs: DataFrame, events: DataFrame, decay: float = EVENT_DECAY) -> DataFrame:
+    """Event factor per (``_cat``, ``_day``) pair: the product of the covering events' contributions.
+
+    An event covers a pair when the day lies in its span and its category
+    list holds ALL or the (normalised) category.  Events are expanded to their
+    days and broadcast after a size check, so this is an equi-join on the day.
+    """
+    ev = small_side(event_days(events, decay))
+    applies = F.array_contains("cats", F.lit("all")) | F.array_contains("cats", F.col("_cat"))
+    return (pairs.join(ev, (pairs["_day"] == ev["day"]) & applies, "left")
+            .groupBy("_cat", "_day")
+            .agg(F.coalesce(F.product("contrib"), F.lit(1.0)).alias("event_factor")))
+
+
 def category_day_factors(products: DataFrame, events: DataFrame, start=SPAN_START, end=SPAN_END,
                          origin: dt.date = TREND_ORIGIN, growth: float = GROWTH) -> DataFrame:
     """Month, weekday, trend and event factors per normalised category and day."""
-    cats = products.select(norm_text("category").alias("category")).distinct()
-    grid = cats.select("category", F.explode(day_range(start, end)).alias("date"))
-    ev = small_side(event_days(events))
-    applies = F.array_contains("cats", F.lit("all")) | F.array_contains("cats", F.col("category"))
-    with_events = (grid.join(ev, (grid["date"] == ev["day"]) & applies, "left")
-                   .groupBy("category", "date")
-                   .agg(F.coalesce(F.product("contrib"), F.lit(1.0)).alias("event_factor")))
+    cats = products.select(norm_text("category").alias("_cat")).distinct()
+    grid = cats.select("_cat", F.explode(day_range(start, end)).alias("_day"))
+    with_events = (pair_event_factors(grid, events)
+                   .select(F.col("_cat").alias("category"), F.col("_day").alias("date"), "event_factor"))
     d, c = F.col("date"), F.col("category")
     return with_events.select("category", "date",
                               month_factor(d, c).alias("month_factor"),

@@ -324,3 +324,16 @@ def test_opportunity_rollup_shares_and_goal(spark):
     assert all(r.total_opportunity == 100.0 and r.improvement_potential_pct == 10.0 for r in rows.values())
     assert rows["a"].goal == 30.0
     assert sum(r.share_pct for r in rows.values()) == 100.0
+
+
+def test_with_event_factor_on_any_rows(spark):
+    ev = b.events(spark, dict(date=dt.date(2023, 11, 24), category="ALL", multiplier=2.5, duration_days=4),
+                  dict(date=dt.date(2023, 11, 27), category="Laptops", multiplier=2.0, duration_days=1))
+    rows = spark.createDataFrame(
+        [(dt.date(2023, 11, d), c, i) for i, (d, c) in enumerate([(23, "Laptops"), (24, "laptops "), (27, "Laptops"),
+                                                                    (28, "Laptops"), (29, "Laptops"), (27, "Mice"),
+                                                                    (27, "Mice")])],
+        "date date, category string, row_id int")
+    got = {r.row_id: r.event_factor for r in demand.with_event_factor(rows, ev).collect()}
+    want = [1.0, 2.5, 3.875, 2.45, 1.0, 1.9375, 1.9375]
+    assert len(got) == 7 and all(abs(got[i] - w) < 1e-12 for i, w in enumerate(want))
