@@ -54,3 +54,45 @@ def test_empty_inputs(spark):
     assert revenue.seasonality_extremes(empty_sales).count() == 1
     assert ledger.lost_sales(ledger.rebuild_snapshots(b.opening(spark), empty_sales, b.orders(spark), p)).count() == 0
     assert scenarios.event_stockout_loss(empty_sales, empty_snaps).count() == 0
+
+
+def _nodes(plan):
+    """Every node of a physical plan, depth first (adaptive plans are walked through their input)."""
+    stack, out = [plan], []
+    while stack:
+        node = stack.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            stack.append(node.inputPlan())
+            continue
+        out.append(node)
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+    return out
+
+
+def _reduced(node) -> bool:
+    """Whether rows reaching ``node`` were first aggregated or limited."""
+    names = {n.nodeName() for n in _nodes(node)}
+    return bool(names & {"HashAggregate", "ObjectHashAggregate", "SortAggregate", "TakeOrderedAndProject",
+                         "GlobalLimit", "CollectLimit", "LocalTableScan"})
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_window_over_a_whole_fact(spark, sf0001, name):
+    plan = JOBS[name](spark, sf0001)._jdf.queryExecution().executedPlan()
+    for node in _nodes(plan):
+        if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+            assert _reduced(node.child()), f"{name}: unpartitioned window over unreduced rows"
+
+
+def test_window_check_flags_a_raw_window(spark, sf0001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    raw = Tables(spark, sf0001).sales.select("date", F.row_number().over(Window.orderBy("date")).alias("n"))
+    windows = [n for n in _nodes(raw._jdf.queryExecution().executedPlan()) if n.nodeName() == "Window"]
+    assert windows and not _reduced(windows[0].child())
+    daily = revenue.daily_revenue(Tables(spark, sf0001).sales)
+    ok = daily.select("date", F.row_number().over(Window.orderBy("date")).alias("n"))
+    windows = [n for n in _nodes(ok._jdf.queryExecution().executedPlan()) if n.nodeName() == "Window"]
+    assert windows and _reduced(windows[0].child())
