@@ -208,6 +208,25 @@ def sales_mix_weights(opening: DataFrame, sales: DataFrame) -> DataFrame:
                         .alias("weight"))
 
 
+def capacity_weights(opening: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Weights per stocked key: the warehouse's max_units (0 for warehouses not in the table).
+
+    Products none of whose warehouses is known get equal weights.
+    """
+    caps = small_side(warehouses.select("warehouse_id", F.col("max_units").alias("cap")))
+    keyed = stocked_warehouses(opening).join(caps, "warehouse_id", "left")
+    total = F.sum(F.coalesce("cap", F.lit(0))).over(Window.partitionBy("product_id"))
+    return keyed.select("product_id", "warehouse_id",
+                        F.when(total > 0, F.coalesce("cap", F.lit(0))).otherwise(F.lit(1)).cast("long")
+                        .alias("weight"))
+
+
+def demand_plan_by_capacity(products: DataFrame, events: DataFrame, opening: DataFrame, warehouses: DataFrame,
+                            start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Expected units split over stocked warehouses in proportion to their capacity (max_units)."""
+    return allocate_units(expected_demand(products, events, start, end), capacity_weights(opening, warehouses))
+
+
 def demand_plan_by_sales_mix(products: DataFrame, events: DataFrame, opening: DataFrame, sales: DataFrame,
                              start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Expected units split over stocked warehouses in proportion to their past sales of the product."""
@@ -228,16 +247,17 @@ WHERE e.expected_units // w.n + CASE WHEN w.pos <= e.expected_units % w.n THEN 1
 """
 
 
-DEMAND_PLAN_BY_SALES_MIX_SQL = f"""
+def _weighted_plan_sql(raw_weights: str) -> str:
+    """SQL of the expected-demand split by weights; ``raw_weights`` yields (product_id, warehouse_id, raw)
+    for every stocked key, and products whose raw weights sum to 0 fall back to equal weights."""
+    return f"""
 WITH e AS ({EXPECTED_DEMAND_SQL}),
 k AS (SELECT DISTINCT product_id, warehouse_id FROM opening_stock),
-sold AS (SELECT product_id, warehouse_id, sum(units_sold) AS sold
-         FROM (SELECT DISTINCT * FROM sales_records) GROUP BY 1, 2),
-w0 AS (SELECT k.product_id, k.warehouse_id, coalesce(sold.sold, 0) AS sold,
-              sum(coalesce(sold.sold, 0)) OVER (PARTITION BY k.product_id) AS t
-       FROM k LEFT JOIN sold USING (product_id, warehouse_id)),
-w AS (SELECT product_id, warehouse_id, CAST(CASE WHEN t > 0 THEN sold ELSE 1 END AS BIGINT) AS weight,
-             sum(CASE WHEN t > 0 THEN sold ELSE 1 END) OVER (PARTITION BY product_id) AS tw FROM w0),
+rw AS ({raw_weights}),
+w0 AS (SELECT product_id, warehouse_id, coalesce(raw, 0) AS raw,
+              sum(coalesce(raw, 0)) OVER (PARTITION BY product_id) AS t FROM rw),
+w AS (SELECT product_id, warehouse_id, CAST(CASE WHEN t > 0 THEN raw ELSE 1 END AS BIGINT) AS weight,
+             sum(CASE WHEN t > 0 THEN raw ELSE 1 END) OVER (PARTITION BY product_id) AS tw FROM w0),
 s AS (SELECT e.date, e.product_id, w.warehouse_id, e.expected_units,
              (e.expected_units * w.weight) // w.tw AS base, (e.expected_units * w.weight) % w.tw AS rest
       FROM e JOIN w USING (product_id)),
@@ -247,3 +267,14 @@ SELECT date, product_id, warehouse_id, CAST(base + CASE WHEN rk <= leftover THEN
          AS planned_units
 FROM r WHERE base + CASE WHEN rk <= leftover THEN 1 ELSE 0 END > 0
 """
+
+
+DEMAND_PLAN_BY_SALES_MIX_SQL = _weighted_plan_sql("""
+    SELECT k.product_id, k.warehouse_id, sold.sold AS raw
+    FROM k LEFT JOIN (SELECT product_id, warehouse_id, sum(units_sold) AS sold
+                      FROM (SELECT DISTINCT * FROM sales_records) GROUP BY 1, 2) sold
+         USING (product_id, warehouse_id)""")
+
+DEMAND_PLAN_BY_CAPACITY_SQL = _weighted_plan_sql("""
+    SELECT k.product_id, k.warehouse_id, w.max_units AS raw
+    FROM k LEFT JOIN warehouses w USING (warehouse_id)""")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import MONEY_SUM, as_double, count_where, share_pct, unique_rows
+from shelfwise.functions.columns import MONEY_SUM, as_double, count_where, share_pct, small_side, unique_rows
 
 SNAPSHOT_KEY = ["date", "product_id", "warehouse_id"]
 
@@ -114,6 +114,48 @@ FROM (SELECT DISTINCT * FROM inventory_snapshots) GROUP BY 1, 2
 """
 
 
+def warehouse_utilization(snapshots: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Stock held against capacity per warehouse and month, with the cost of holding it.
+
+    Daily units per warehouse (sum of non-null units on hand over its
+    snapshots) are reduced per month to the mean and peak, compared with the
+    warehouse's max_units (utilisation percent), counted as days above the
+    utilisation target, and priced at cost_per_unit_per_month spread over the
+    month's days.  Snapshots are first reduced to one row per warehouse-day,
+    so the warehouse join sees a few rows per day.
+    """
+    daily = (snapshot_rows(snapshots).groupBy("warehouse_id", "date")
+             .agg(F.coalesce(F.sum("units_on_hand"), F.lit(0)).alias("units")))
+    caps = small_side(warehouses.select("warehouse_id", "max_units", "utilization_target_pct",
+                                        "cost_per_unit_per_month"))
+    month = F.trunc("date", "month")
+    day_cost = F.col("units") * as_double("cost_per_unit_per_month") / F.dayofmonth(F.last_day("date"))
+    over = F.col("units") * 100 > F.col("max_units") * F.col("utilization_target_pct")
+    return (daily.join(caps, "warehouse_id")
+            .groupBy("warehouse_id", month.alias("month"), "max_units")
+            .agg(F.count(F.lit(1)).alias("days"), F.avg(as_double("units")).alias("mean_units"),
+                 F.max("units").alias("peak_units"), count_where(over).alias("days_over_target"),
+                 F.sum(day_cost).alias("holding_cost"))
+            .select("warehouse_id", "month", "days", "mean_units", "peak_units",
+                    share_pct("mean_units", "max_units").alias("mean_utilization_pct"),
+                    share_pct("peak_units", "max_units").alias("peak_utilization_pct"),
+                    "days_over_target", "holding_cost"))
+
+
+WAREHOUSE_UTILIZATION_SQL = """
+WITH d AS (SELECT warehouse_id, date, coalesce(sum(units_on_hand), 0) AS units
+           FROM (SELECT DISTINCT * FROM inventory_snapshots) GROUP BY 1, 2)
+SELECT d.warehouse_id, CAST(date_trunc('month', d.date) AS DATE) AS month, count(*) AS days,
+       avg(CAST(d.units AS DOUBLE)) AS mean_units, CAST(max(d.units) AS BIGINT) AS peak_units,
+       100.0 * avg(CAST(d.units AS DOUBLE)) / NULLIF(any_value(w.max_units), 0) AS mean_utilization_pct,
+       100.0 * CAST(max(d.units) AS DOUBLE) / NULLIF(any_value(w.max_units), 0) AS peak_utilization_pct,
+       count(*) FILTER (WHERE d.units * 100 > w.max_units * w.utilization_target_pct) AS days_over_target,
+       sum(d.units * CAST(w.cost_per_unit_per_month AS DOUBLE) / day(last_day(d.date))) AS holding_cost
+FROM d JOIN warehouses w USING (warehouse_id)
+GROUP BY 1, 2
+"""
+
+
 def stockouts_by_product(snapshots: DataFrame, products: DataFrame, k: int = 20) -> DataFrame:
     """Top k known products by stockout warehouse-days, with lost revenue at list price."""
     per_product = (snapshot_rows(snapshots).groupBy("product_id")

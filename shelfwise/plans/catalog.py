@@ -97,6 +97,8 @@ JOBS = {
     "ledger_lost_revenue": jobs.ledger_lost_revenue,
     "stockouts_by_month": jobs.stockouts_by_month,
     "lead_time_variability": jobs.lead_time_variability,
+    "demand_plan_by_capacity": jobs.demand_plan_by_capacity,
+    "warehouse_utilization": jobs.warehouse_utilization,
 }
 
 RESULT_SQL = {
@@ -170,4 +172,6 @@ RESULT_SQL = {
     "ledger_lost_revenue": ledger.LEDGER_LOST_REVENUE_SQL,
     "stockouts_by_month": stock.STOCKOUTS_BY_MONTH_SQL,
     "lead_time_variability": procurement.LEAD_TIME_VARIABILITY_SQL,
+    "demand_plan_by_capacity": demand.DEMAND_PLAN_BY_CAPACITY_SQL,
+    "warehouse_utilization": stock.WAREHOUSE_UTILIZATION_SQL,
 }

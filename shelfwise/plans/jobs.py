@@ -234,6 +234,18 @@ def demand_plan_by_sales_mix(spark: SparkSession, folder: str) -> DataFrame:
     return demand.demand_plan_by_sales_mix(t.products, t.events, t.opening, t.sales)
 
 
+def demand_plan_by_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected units split over stocked warehouses in proportion to their capacity."""
+    t = _t(spark, folder)
+    return demand.demand_plan_by_capacity(t.products, t.events, t.opening, t.warehouses)
+
+
+def warehouse_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock against capacity per warehouse and month: mean, peak, days over target, holding cost."""
+    t = _t(spark, folder)
+    return stock.warehouse_utilization(t.snapshots, t.warehouses)
+
+
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Daily units forecast per product for the last quarter, learned from the history before it."""
     t = _t(spark, folder)
