@@ -17,6 +17,7 @@ from shelfwise.plans.catalog import JOBS
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="shelfwise")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the job names")

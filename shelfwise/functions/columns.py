@@ -23,6 +23,7 @@ def norm_text(col: str | Column) -> Column:
 
 
 def as_double(col: str | Column) -> Column:
+    """The column as a double."""
     return (F.col(col) if isinstance(col, str) else col).cast("double")
 
 

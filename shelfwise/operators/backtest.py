@@ -101,6 +101,7 @@ def replay(keys: DataFrame, sales: DataFrame, start=SPAN_START, end=SPAN_END,
 
 
 def is_discounted() -> F.Column:
+    """Whether a standard order reaches the supplier's volume-discount threshold."""
     return F.col("order_units") >= F.col("volume_discount_threshold_units")
 
 

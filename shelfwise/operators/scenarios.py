@@ -104,6 +104,7 @@ def event_periods(events: DataFrame, lookback: int = SPIKE_LOOKBACK) -> DataFram
 
 
 def daily_revenue_by_date(sales: DataFrame) -> DataFrame:
+    """Revenue per date with lines, resent lines once."""
     return unique_rows(sales).groupBy("date").agg(money_sum("revenue").alias("daily_revenue"))
 
 
@@ -230,6 +231,7 @@ FROM l WHERE product_id IN (SELECT product_id FROM inventory_snapshots
 
 
 def category_products(products: DataFrame, category: str) -> DataFrame:
+    """Products of one category, compared trimmed and case-insensitively."""
     return products.filter(norm_text("category") == category.strip().lower())
 
 

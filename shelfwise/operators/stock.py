@@ -22,6 +22,7 @@ def snapshot_rows(snapshots: DataFrame) -> DataFrame:
 
 
 def is_stockout() -> F.Column:
+    """A snapshot recorded as a stockout."""
     return F.col("stockout") == 1
 
 

@@ -124,6 +124,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of ``folder`` (Parquet, else CSV) under its declared schema."""
     found = find_source(folder, name, spark)
     if found is None:
         raise FileNotFoundError(f"no parquet or csv for table {name!r} in {folder}")

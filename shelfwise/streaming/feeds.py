@@ -99,6 +99,7 @@ def ingest_sales_stream(spark: SparkSession, feed: str, sales_table: str, quaran
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
+    """The sales table written by the ingest stream."""
     return read_batches(spark, table, SALES_RECORDS).drop("batch")
 
 
@@ -137,6 +138,7 @@ def newest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def read_daily_revenue(spark: SparkSession, table: str) -> DataFrame:
+    """The daily revenue table: each day's newest version."""
     return newest_per_key(read_batches(spark, table, DAILY_SCHEMA), ["date"])
 
 
@@ -173,6 +175,7 @@ ALERT_STATE_SCHEMA = T.StructType([
 
 
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """The current reorder alerts: each key's newest state, kept where it is an alert."""
     current = newest_per_key(read_batches(spark, table, ALERT_STATE_SCHEMA), ["product_id", "warehouse_id"])
     return (current.filter("alert")
             .select("product_id", "warehouse_id", "name", "supplier_id", "units_on_hand", "reorder_point_units",
