@@ -278,3 +278,43 @@ DEMAND_PLAN_BY_SALES_MIX_SQL = _weighted_plan_sql("""
 DEMAND_PLAN_BY_CAPACITY_SQL = _weighted_plan_sql("""
     SELECT k.product_id, k.warehouse_id, w.max_units AS raw
     FROM k LEFT JOIN warehouses w USING (warehouse_id)""")
+
+
+def plan_vs_actual(products: DataFrame, events: DataFrame, sales: DataFrame, start=SPAN_START,
+                   end=SPAN_END) -> DataFrame:
+    """Expected units against units sold per product and month, with the plan's bias.
+
+    Both sides are reduced to product-months before they meet (expected
+    demand per product-day and sales lines each aggregate first), so the
+    full outer join sees one row per product and month.  Only catalog
+    products and dates in the span count.
+    """
+    planned = (expected_demand(products, events, start, end)
+               .groupBy("product_id", F.trunc("date", "month").alias("month"))
+               .agg(F.sum("expected_units").alias("planned_units")))
+    sold = (unique_rows(sales).filter(F.col("date").between(F.lit(start), F.lit(end)))
+            .groupBy("product_id", F.trunc("date", "month").alias("month"))
+            .agg(F.sum("units_sold").alias("units_sold"))
+            .join(products.select("product_id"), "product_id", "left_semi"))
+    both = planned.join(sold, ["product_id", "month"], "full")
+    planned_units = F.coalesce("planned_units", F.lit(0)).cast("long")
+    units_sold = F.coalesce("units_sold", F.lit(0)).cast("long")
+    return both.select("product_id", "month", planned_units.alias("planned_units"), units_sold.alias("units_sold"),
+                       (units_sold - planned_units).alias("difference"),
+                       F.try_divide(units_sold.cast("double"), planned_units.cast("double")).alias("sold_to_plan"))
+
+
+PLAN_VS_ACTUAL_SQL = f"""
+WITH p AS (SELECT product_id, CAST(date_trunc('month', date) AS DATE) AS month, sum(expected_units) AS planned
+           FROM ({EXPECTED_DEMAND_SQL}) GROUP BY 1, 2),
+s AS (SELECT product_id, CAST(date_trunc('month', date) AS DATE) AS month, sum(units_sold) AS sold
+      FROM (SELECT DISTINCT * FROM sales_records)
+      WHERE date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+        AND product_id IN (SELECT product_id FROM products)
+      GROUP BY 1, 2)
+SELECT product_id, month, CAST(coalesce(planned, 0) AS BIGINT) AS planned_units,
+       CAST(coalesce(sold, 0) AS BIGINT) AS units_sold,
+       CAST(coalesce(sold, 0) - coalesce(planned, 0) AS BIGINT) AS difference,
+       CAST(coalesce(sold, 0) AS DOUBLE) / NULLIF(CAST(coalesce(planned, 0) AS DOUBLE), 0) AS sold_to_plan
+FROM p FULL OUTER JOIN s USING (product_id, month)
+"""

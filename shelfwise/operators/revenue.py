@@ -340,3 +340,26 @@ FROM s GROUP BY month
 UNION ALL
 SELECT 0, NULL, NULL, NULL, CAST(sum(revenue) AS DECIMAL(38,2)), CAST(sum(units_sold) AS BIGINT) FROM s
 """
+
+
+def revenue_by_customer_type(sales: DataFrame) -> DataFrame:
+    """Lines, units, revenue and revenue share per customer type.
+
+    Types are compared trimmed and lower-cased (the feed has upper-cased and
+    padded spellings); lines without a type form their own null group.
+    """
+    per_type = (sales_lines(sales).groupBy(norm_text("customer_type").alias("customer_type"))
+                .agg(F.count(F.lit(1)).alias("lines"), F.sum("units_sold").alias("units"),
+                     money_sum("revenue").alias("revenue")))
+    # One row per customer type: the total is a window over a handful of rows.
+    total = F.sum("revenue").over(Window.partitionBy())
+    return per_type.select("customer_type", "lines", "units", "revenue",
+                           F.try_divide(as_double("revenue") * 100.0, as_double(total)).alias("revenue_share_pct"))
+
+
+REVENUE_BY_CUSTOMER_TYPE_SQL = """
+SELECT lower(trim(customer_type)) AS customer_type, count(*) AS lines, CAST(sum(units_sold) AS BIGINT) AS units,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+       100.0 * CAST(sum(revenue) AS DOUBLE) / CAST(sum(sum(revenue)) OVER () AS DOUBLE) AS revenue_share_pct
+FROM (SELECT DISTINCT * FROM sales_records) GROUP BY 1
+"""

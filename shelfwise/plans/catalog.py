@@ -99,6 +99,8 @@ JOBS = {
     "lead_time_variability": jobs.lead_time_variability,
     "demand_plan_by_capacity": jobs.demand_plan_by_capacity,
     "warehouse_utilization": jobs.warehouse_utilization,
+    "plan_vs_actual": jobs.plan_vs_actual,
+    "revenue_by_customer_type": jobs.revenue_by_customer_type,
 }
 
 RESULT_SQL = {
@@ -174,4 +176,6 @@ RESULT_SQL = {
     "lead_time_variability": procurement.LEAD_TIME_VARIABILITY_SQL,
     "demand_plan_by_capacity": demand.DEMAND_PLAN_BY_CAPACITY_SQL,
     "warehouse_utilization": stock.WAREHOUSE_UTILIZATION_SQL,
+    "plan_vs_actual": demand.PLAN_VS_ACTUAL_SQL,
+    "revenue_by_customer_type": revenue.REVENUE_BY_CUSTOMER_TYPE_SQL,
 }

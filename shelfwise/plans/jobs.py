@@ -246,6 +246,17 @@ def warehouse_utilization(spark: SparkSession, folder: str) -> DataFrame:
     return stock.warehouse_utilization(t.snapshots, t.warehouses)
 
 
+def plan_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected units against units sold per product and month over the span, with the plan's bias."""
+    t = _t(spark, folder)
+    return demand.plan_vs_actual(t.products, t.events, t.sales)
+
+
+def revenue_by_customer_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units, revenue and revenue share per normalised customer type."""
+    return revenue.revenue_by_customer_type(_t(spark, folder).sales)
+
+
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Daily units forecast per product for the last quarter, learned from the history before it."""
     t = _t(spark, folder)
