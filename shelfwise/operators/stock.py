@@ -264,3 +264,56 @@ SELECT DISTINCT date, product_id, warehouse_id, units_on_hand, reorder_point
 FROM inventory_snapshots
 WHERE units_on_hand IS NOT NULL AND units_on_hand <= reorder_point AND units_on_order = 0
 """
+
+
+def days_of_cover(snapshots: DataFrame, sales: DataFrame, products: DataFrame, suppliers: DataFrame,
+                  window_days: int = 28) -> DataFrame:
+    """Days the latest stock of each key lasts at its recent demand, against the supplier's lead time.
+
+    Per (product, warehouse): the latest snapshot's units on hand divided by
+    the key's mean daily units sold over the ``window_days`` calendar days
+    ending on that snapshot's date (days without sales count as zero).
+    ``short`` marks keys whose cover is below the contract lead time of the
+    product's supplier: stock runs out before a new order could arrive.
+    Sales are reduced to key-days and snapshots to one row per key before
+    they meet; the range condition sits on top of an equi-join on the key.
+    """
+    latest = latest_snapshots(snapshots).select("product_id", "warehouse_id",
+                                                F.col("date").alias("as_of"), "units_on_hand")
+    daily = (unique_rows(sales).groupBy("product_id", "warehouse_id", "date")
+             .agg(F.sum("units_sold").alias("units"))
+             .select(F.col("product_id").alias("d_product"), F.col("warehouse_id").alias("d_warehouse"),
+                     F.col("date").alias("d_date"), "units"))
+    # The window is part of the join condition, so a key without sales in it is kept (with zero demand).
+    on = ((F.col("product_id") == F.col("d_product")) & (F.col("warehouse_id") == F.col("d_warehouse"))
+          & (F.col("d_date") <= F.col("as_of")) & (F.col("d_date") > F.date_sub("as_of", window_days)))
+    recent = (latest.join(daily, on, "left")
+              .groupBy("product_id", "warehouse_id", "as_of", "units_on_hand")
+              .agg((F.coalesce(F.sum("units"), F.lit(0)) / F.lit(float(window_days))).alias("mean_daily_demand")))
+    leads = (products.select("product_id", "supplier_id")
+             .join(small_side(suppliers.select("supplier_id", "lead_time_days")), "supplier_id")
+             .select("product_id", "lead_time_days"))
+    cover = F.try_divide(as_double("units_on_hand"), F.col("mean_daily_demand"))
+    return (recent.join(leads, "product_id", "left")
+            .select("product_id", "warehouse_id", "as_of", "units_on_hand", "mean_daily_demand",
+                    cover.alias("days_of_cover"), "lead_time_days",
+                    (cover < F.col("lead_time_days")).alias("short")))
+
+
+DAYS_OF_COVER_SQL = """
+WITH l AS (SELECT product_id, warehouse_id, date AS as_of, units_on_hand
+           FROM (SELECT DISTINCT * FROM inventory_snapshots)
+           QUALIFY row_number() OVER (PARTITION BY product_id, warehouse_id ORDER BY date DESC) = 1),
+d AS (SELECT product_id, warehouse_id, date, sum(units_sold) AS units
+      FROM (SELECT DISTINCT * FROM sales_records) GROUP BY 1, 2, 3),
+r AS (SELECT l.product_id, l.warehouse_id, l.as_of, l.units_on_hand,
+             coalesce(sum(d.units), 0) / 28.0 AS mean_daily_demand
+      FROM l LEFT JOIN d ON d.product_id = l.product_id AND d.warehouse_id = l.warehouse_id
+                        AND d.date <= l.as_of AND d.date > l.as_of - 28
+      GROUP BY 1, 2, 3, 4),
+lead AS (SELECT p.product_id, s.lead_time_days FROM products p JOIN suppliers s USING (supplier_id))
+SELECT r.product_id, r.warehouse_id, r.as_of, r.units_on_hand, r.mean_daily_demand,
+       CAST(r.units_on_hand AS DOUBLE) / NULLIF(r.mean_daily_demand, 0) AS days_of_cover, lead.lead_time_days,
+       CAST(r.units_on_hand AS DOUBLE) / NULLIF(r.mean_daily_demand, 0) < lead.lead_time_days AS short
+FROM r LEFT JOIN lead USING (product_id)
+"""

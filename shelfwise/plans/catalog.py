@@ -101,6 +101,7 @@ JOBS = {
     "warehouse_utilization": jobs.warehouse_utilization,
     "plan_vs_actual": jobs.plan_vs_actual,
     "revenue_by_customer_type": jobs.revenue_by_customer_type,
+    "days_of_cover": jobs.days_of_cover,
 }
 
 RESULT_SQL = {
@@ -178,4 +179,5 @@ RESULT_SQL = {
     "warehouse_utilization": stock.WAREHOUSE_UTILIZATION_SQL,
     "plan_vs_actual": demand.PLAN_VS_ACTUAL_SQL,
     "revenue_by_customer_type": revenue.REVENUE_BY_CUSTOMER_TYPE_SQL,
+    "days_of_cover": stock.DAYS_OF_COVER_SQL,
 }

@@ -391,6 +391,12 @@ def reorder_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return stock.reorder_alerts(t.snapshots, t.products)
 
 
+def days_of_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Days each key's latest stock lasts at its last 28 days of demand, against the supplier lead time."""
+    t = _t(spark, folder)
+    return stock.days_of_cover(t.snapshots, t.sales, t.products, t.suppliers)
+
+
 def reorder_triggers(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot key-days at or below the reorder point with nothing on order."""
     return stock.reorder_triggers(_t(spark, folder).snapshots)

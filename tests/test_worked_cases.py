@@ -337,3 +337,17 @@ def test_with_event_factor_on_any_rows(spark):
     got = {r.row_id: r.event_factor for r in demand.with_event_factor(rows, ev).collect()}
     want = [1.0, 2.5, 3.875, 2.45, 1.0, 1.9375, 1.9375]
     assert len(got) == 7 and all(abs(got[i] - w) < 1e-12 for i, w in enumerate(want))
+
+
+def test_days_of_cover_keeps_quiet_keys(spark):
+    snaps = b.snapshots(spark, dict(date=b.day(60), product_id="P", units_on_hand=56),
+                        dict(date=b.day(60), product_id="Q", units_on_hand=10),
+                        dict(date=b.day(59), product_id="Q", units_on_hand=99))
+    # P sells 2 a day in the 28 days to day 60; Q sold only long before its window.
+    rows = [dict(date=b.day(d), product_id="P", units_sold=2) for d in range(33, 61)]
+    rows += [dict(date=b.day(5), product_id="Q", units_sold=9)]
+    p = b.products(spark, dict(product_id="P", supplier_id="SUP-A"), dict(product_id="Q", supplier_id="SUP-A"))
+    sup = b.suppliers(spark, dict(supplier_id="SUP-A", lead_time_days=30))
+    got = {r.product_id: r for r in stock.days_of_cover(snaps, b.sales(spark, *rows), p, sup).collect()}
+    assert got["P"].mean_daily_demand == 2.0 and got["P"].days_of_cover == 28.0 and got["P"].short is True
+    assert got["Q"].mean_daily_demand == 0.0 and got["Q"].days_of_cover is None and got["Q"].units_on_hand == 10
