@@ -107,3 +107,20 @@ def test_listing_probe(spark, sf0001):
 
     assert listed(spark, os.path.join(sf0001, "products.parquet"))
     assert not listed(spark, os.path.join(sf0001, "no_such_table.parquet"))
+
+
+def test_reports_over_stored_tables_equal_raw(spark, data_root, scratch):
+    from shelfwise.operators import ledger, procurement, stock
+    from shelfwise.plans import reports
+    from shelfwise.sources.tables import StoredTables
+
+    odd = os.path.join(data_root, "odd")
+    db = "supply_odd_" + os.path.basename(scratch).replace("-", "_")
+    io.ingest_tables(spark, odd, scratch, database=db, buckets=3)
+    raw, stored = Tables(spark, odd), StoredTables(spark, db)
+    for build in (lambda t: reports.baseline_metrics(t.snapshots, t.sales, t.orders, t.products),
+                  lambda t: procurement.consolidation_waste(t.orders),
+                  lambda t: stock.reorder_alerts(t.snapshots, t.products),
+                  lambda t: ledger.lost_sales(ledger.rebuild_snapshots(t.opening, t.sales, t.orders, t.products))):
+        a, c = build(raw), build(stored)
+        assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0

@@ -157,3 +157,22 @@ def test_allocation_matches_largest_remainder(spark):
         assert got.get(pid, {}) == want, pid
     assert demand.allocate_units(units_df, weights).agg(F.sum("planned_units")).collect()[0][0] == \
         sum(u for _, _, u in units_rows)
+
+
+def test_number_orders_matches_a_plain_sort(spark):
+    from shelfwise.operators import procurement
+
+    rng = random.Random(3)
+    rows = []
+    for i in range(700):
+        rows.append(dict(order_id=f"PO-{rng.randint(0, 10**6):07d}-{i}", order_date=START + dt.timedelta(days=rng.randint(0, 9)),
+                         product_id=rng.choice(["A", "B", "C"]), warehouse_id=rng.choice(["W1", "W2"])))
+    rows += rows[:25]  # resent copies count once
+    orders = b.orders(spark, *rows)
+    unique = {r["order_id"]: r for r in rows}
+    expected = sorted(unique.values(), key=lambda r: (r["order_date"], r["product_id"], r["warehouse_id"], r["order_id"]))
+    want = {r["order_id"]: i + 1 for i, r in enumerate(expected)}
+    for parts in (1, 5, 13):
+        got = {r.order_id: (r.seq, r.new_order_id) for r in procurement.number_orders(orders, parts).collect()}
+        assert {k: v[0] for k, v in got.items()} == want
+        assert all(v[1] == f"PO-{v[0]:05d}" for v in got.values())
