@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+from collections import Counter
 
 from shelfwise.plans import jobs, reports
 from shelfwise.sources import io
@@ -122,5 +123,5 @@ def test_reports_over_stored_tables_equal_raw(spark, data_root, scratch):
                   lambda t: procurement.consolidation_waste(t.orders),
                   lambda t: stock.reorder_alerts(t.snapshots, t.products),
                   lambda t: ledger.lost_sales(ledger.rebuild_snapshots(t.opening, t.sales, t.orders, t.products))):
-        a, c = build(raw), build(stored)
-        assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
+        # Compared as multisets of collected rows (small results).
+        assert Counter(map(tuple, build(raw).collect())) == Counter(map(tuple, build(stored).collect()))
