@@ -96,3 +96,11 @@ def test_window_check_flags_a_raw_window(spark, sf0001):
     ok = daily.select("date", F.row_number().over(Window.orderBy("date")).alias("n"))
     windows = [n for n in _nodes(ok._jdf.queryExecution().executedPlan()) if n.nodeName() == "Window"]
     assert windows and _reduced(windows[0].child())
+
+
+@pytest.mark.parametrize("name", ["disruption_demand", "disruption_loss", "period_activity", "event_stockout_loss",
+                                  "event_demand_lift"])
+def test_date_windows_reach_the_scan(spark, sf0001, name):
+    plan = _plan(JOBS[name](spark, sf0001))
+    scans = [line for line in plan.split("\n") if "PushedFilters" in line and "date" in line.split("ReadSchema")[-1]]
+    assert any("LessThanOrEqual(date," in s for s in scans), f"{name}: no date range pushed to a scan"
