@@ -59,12 +59,13 @@ def _fold(days: F.Column, opening: F.Column, reorder_point: F.Column, order_unit
     init = F.struct(opening.cast("long").alias("stock"), F.lit(0).cast("long").alias("open_units"),
                     F.lit(None).cast("date").alias("arrival"),
                     F.array().cast(f"array<{ORDER}>").alias("orders"),
-                    F.lit(0).cast("long").alias("stockouts"))
+                    F.lit(0).cast("long").alias("stockouts"),
+                    F.lit(0).cast("long").alias("lost"))
 
     def step(acc, day):
         arrives = acc["arrival"].isNotNull() & (acc["arrival"] <= day["date"])
-        stock = F.greatest(acc["stock"] + F.when(arrives, acc["open_units"]).otherwise(0) - day["demand"],
-                           F.lit(0).cast("long"))
+        available = acc["stock"] + F.when(arrives, acc["open_units"]).otherwise(0)
+        stock = F.greatest(available - day["demand"], F.lit(0).cast("long"))
         still_open = acc["arrival"].isNotNull() & ~arrives
         place = can_order & (stock <= reorder_point) & ~still_open
         arrival = F.date_add(day["date"], lead)
@@ -76,7 +77,8 @@ def _fold(days: F.Column, opening: F.Column, reorder_point: F.Column, order_unit
             F.when(place, F.concat(acc["orders"], F.array(F.struct(day["date"].alias("order_date"),
                                                                    arrival.alias("arrival_date")))))
             .otherwise(acc["orders"]).alias("orders"),
-            (acc["stockouts"] + F.when(stock == 0, 1).otherwise(0)).cast("long").alias("stockouts"))
+            (acc["stockouts"] + F.when(stock == 0, 1).otherwise(0)).cast("long").alias("stockouts"),
+            (acc["lost"] + F.greatest(day["demand"] - available, F.lit(0).cast("long"))).cast("long").alias("lost"))
 
     return F.aggregate(days, init, step)
 
@@ -96,8 +98,11 @@ def replay(keys: DataFrame, sales: DataFrame, start=SPAN_START, end=SPAN_END,
     joined = keys.join(days, KEY)
     result = _fold(F.col("days"), F.col("opening_units"), F.col("reorder_point"), F.col("order_units"),
                    F.col("lead"))
-    return joined.select(*KEY, *extra, result.alias("r"), F.size("days").alias("key_days")).select(
-        *KEY, *extra, F.col("r.orders").alias("orders"), F.col("r.stockouts").alias("stockout_rows"), "key_days")
+    demanded = F.aggregate(F.col("days"), F.lit(0).cast("long"), lambda acc, d: acc + d["demand"])
+    return joined.select(*KEY, *extra, result.alias("r"), F.size("days").alias("key_days"),
+                         demanded.alias("units_demanded")).select(
+        *KEY, *extra, F.col("r.orders").alias("orders"), F.col("r.stockouts").alias("stockout_rows"), "key_days",
+        "units_demanded", F.col("r.lost").alias("units_lost"))
 
 
 def is_discounted() -> F.Column:
@@ -159,6 +164,24 @@ def reorder_policy_sweep(opening: DataFrame, sales: DataFrame, products: DataFra
                     F.try_divide(F.col("stockout_rows") * 100.0, F.col("key_days")).alias("stockout_rate_pct")))
 
 
+def policy_fill_rate(opening: DataFrame, sales: DataFrame, products: DataFrame, suppliers: DataFrame,
+                     multipliers=(0.3, 0.4, 0.5, 0.6), start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Share of recorded demand the reorder policy would have served, per reorder-point multiplier.
+
+    The same single-pass replay as the sweep, also counting the units each
+    day's stock could not serve; fill rate = served / demanded.
+    """
+    replayed = replay(policy_keys(opening, products, suppliers, list(multipliers)), sales, start, end)
+    return (replayed.groupBy("multiplier")
+            .agg(F.sum("units_demanded").cast("long").alias("units_demanded"),
+                 F.sum("units_lost").cast("long").alias("units_lost"),
+                 F.sum("stockout_rows").cast("long").alias("stockout_rows"))
+            .select("multiplier", "units_demanded", (F.col("units_demanded") - F.col("units_lost")).alias("units_served"),
+                    "units_lost",
+                    F.try_divide((F.col("units_demanded") - F.col("units_lost")) * 100.0, F.col("units_demanded"))
+                    .alias("fill_rate_pct"), "stockout_rows"))
+
+
 REORDER_POLICY_BACKTEST_SQL = """
 WITH RECURSIVE
 k AS (SELECT o.product_id, o.warehouse_id, o.opening_units, p.supplier_id, p.reorder_point_units AS rp,

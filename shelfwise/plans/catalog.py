@@ -102,6 +102,7 @@ JOBS = {
     "plan_vs_actual": jobs.plan_vs_actual,
     "revenue_by_customer_type": jobs.revenue_by_customer_type,
     "days_of_cover": jobs.days_of_cover,
+    "policy_fill_rate": jobs.policy_fill_rate,
 }
 
 RESULT_SQL = {

@@ -187,6 +187,12 @@ def reorder_policy_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return orders
 
 
+def policy_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of recorded demand the reorder policy would serve at multipliers 0.3 to 0.6."""
+    t = _t(spark, folder)
+    return backtest.policy_fill_rate(t.opening, t.sales, t.products, t.suppliers)
+
+
 def reorder_policy_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, spend and stockouts of the reorder policy at reorder-point multipliers 0.3 to 0.6."""
     t = _t(spark, folder)

@@ -25,3 +25,18 @@ def test_sweep_equals_backtests(spark, sf0001):
         assert sweep[m].spend == got.spend
         assert sweep[m].stockout_rows == stockouts
         assert abs(sweep[m].stockout_rate_pct - 100.0 * stockouts / snaps.count()) < 1e-9
+
+
+def test_fill_rate_equals_ledger_losses(spark, sf0001):
+    t = Tables(spark, sf0001)
+    rates = {r.multiplier: r for r in
+             backtest.policy_fill_rate(t.opening, t.sales, t.products, t.suppliers, (0.4,)).collect()}
+    products = t.products.withColumn(
+        "reorder_point_units",
+        F.bround(F.col("base_demand_daily") * 15 * F.lit(0.4).cast("decimal(18,6)"), 0).cast("long"))
+    orders = backtest.reorder_policy_backtest(t.opening, t.sales, products, t.suppliers)
+    snaps = backtest.backtest_snapshots(t.opening, t.sales, products, orders)
+    led = snaps.agg(F.sum("demand").alias("d"), F.sum("lost").alias("l")).collect()[0]
+    r = rates[0.4]
+    assert (r.units_demanded, r.units_lost, r.units_served) == (led.d, led.l, led.d - led.l)
+    assert abs(r.fill_rate_pct - 100.0 * (led.d - led.l) / led.d) < 1e-9

@@ -98,6 +98,20 @@ def _python_policy(opening, demand_by_day, rp, units, lead):
     return orders, stockouts
 
 
+def _python_lost(opening, demand_by_day, rp, units, lead):
+    stock, open_units, arrival, demanded, lost = opening, 0, None, 0, 0
+    for d in range(DAYS):
+        if arrival is not None and arrival <= d:
+            stock += open_units
+            open_units, arrival = 0, None
+        demanded += demand_by_day[d]
+        lost += max(0, demand_by_day[d] - stock)
+        stock = max(0, stock - demand_by_day[d])
+        if rp is not None and stock <= rp and arrival is None:
+            open_units, arrival = units, d + lead
+    return demanded, lost
+
+
 def test_backtest_matches_day_by_day(spark):
     rng = random.Random(11)
     keys = _random_keys(11, 200)
@@ -121,13 +135,15 @@ def test_backtest_matches_day_by_day(spark):
     for r in policy.collect():
         got.setdefault(r.product_id, []).append(((r.order_date - START).days, (r.arrival_date - START).days,
                                                  r.units_ordered))
-    sweep_keys = backtest.replay(backtest.policy_keys(opening, prod_df, sup_df), sales, START, END)
-    stockouts = {r.product_id: r.stockout_rows for r in sweep_keys.collect()}
+    sweep_keys = backtest.replay(backtest.policy_keys(opening, prod_df, sup_df), sales, START, END).collect()
+    stockouts = {r.product_id: r.stockout_rows for r in sweep_keys}
+    lost = {r.product_id: (r.units_demanded, r.units_lost) for r in sweep_keys}
     for k in keys:
         rp, size, lead = terms[k["pid"]]
         want_days, want_stockouts = _python_policy(k["opening"], k["demand"], rp, size, lead)
         assert sorted(got.get(k["pid"], [])) == [(d, d + lead, size) for d in want_days], k["pid"]
         assert stockouts[k["pid"]] == want_stockouts, k["pid"]
+        assert lost[k["pid"]] == _python_lost(k["opening"], k["demand"], rp, size, lead), k["pid"]
 
 
 def test_allocation_matches_largest_remainder(spark):
