@@ -8,9 +8,10 @@ each document under all 40 such keys therefore finds every pair within that
 distance.  At the threshold of 0.75 a pair shares no key about once in 600,000.
 
 Links are confirmed on the full shingle sets.  Documents under one key are not
-all paired: first each is compared with one leader of the key, and only where a
-key still joins separate components are more leaders compared, eight times as
-many in each round, until every pair is either compared or already connected.
+all paired.  In a few merging rounds each is compared with one leader of the
+key, which joins large groups of copies at a cost in proportion to their size.
+A closing pass then compares what still lies in different components under a
+common key, so every candidate pair is either compared or already connected.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import merge_components
@@ -30,18 +31,19 @@ from shelfwise.llm.shingles import constants, mixed, overlap, shingle_set
 CHUNKS, CHUNK_SYMBOLS = 10, 4
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 SIMILARITY_PCT = 75
-# One-bit digest of further minima: similar texts differ in an eighth of the bits at most.
-BITS = 128
-# Similar texts differ in 16 bits on average; 38 lies six standard deviations above.
-MOST_BITS = 38
-LEADER_GROWTH = 8
-
-_FLIPS = constants(SYMBOLS + BITS, 37)
-_FACTORS = constants(SYMBOLS + BITS, 41)
+# A digest keeps four bits of 96 minima, the signature's among them.  Texts at the threshold
+# differ in 22.5 of them on average; 44 lies five standard deviations above.
+FUNCTIONS = 96
+DIGEST = [f"d{i}" for i in range(FUNCTIONS // 16)]
+MOST_DIFFERENT = 44
+
+_FLIPS = constants(FUNCTIONS, 37)
+_FACTORS = constants(FUNCTIONS, 41)
 _BLOCK = 2048
+_NIBBLES = np.arange(0, 64, 4, dtype=np.uint64)
 
 SKETCH = ("node long, doc_id {id}, text_hash long, n_shingles long, set_hash binary, "
-          "low long, high long, keys array<long>")
+          + "".join(f"{c} long, " for c in DIGEST) + "keys array<long>")
 
 
 def text_hash() -> Column:
@@ -70,25 +72,25 @@ def index_keys(symbols: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size, set digest, one-bit digest and index keys of each text."""
+    """Set size, set hash, digest and index keys of each text."""
     for batch in batches:
-        sizes, digests, bits, keys, ends = [], [], [], [], [0]
+        sizes, names, digests, keys, ends = [], [], [], [], [0]
         for raw in batch.column("body"):
             found = shingle_set(raw.as_py())
             sizes.append(len(found))
-            digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
+            names.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
             low = minima(found) if len(found) else np.zeros(len(_FLIPS), dtype=np.uint64)
-            bits.append(np.packbits((low[SYMBOLS:] & np.uint64(1)).astype(bool)).view(np.int64))
+            digests.append(((low & np.uint64(15)).reshape(-1, 16) << _NIBBLES).sum(axis=1, dtype=np.uint64))
             if len(found):
                 keys.append(index_keys(low[:SYMBOLS]))
             ends.append(ends[-1] + SYMBOLS * bool(len(found)))
-        pair = np.array(bits, dtype=np.int64).reshape(-1, BITS // 64)
+        columns = np.array(digests, dtype=np.uint64).reshape(-1, len(DIGEST)).T.astype(np.int64).copy()
         flat = np.concatenate(keys) if keys else np.empty(0, dtype=np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column("node"), batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
-             pa.array(digests, pa.binary()), pa.array(pair[:, 0]), pa.array(pair[:, 1]),
+             pa.array(names, pa.binary()), *map(pa.array, columns),
              pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-            names=["node", "doc_id", "text_hash", "n_shingles", "set_hash", "low", "high", "keys"])
+            names=["node", "doc_id", "text_hash", "n_shingles", "set_hash", *DIGEST, "keys"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,11 +122,15 @@ def sketches(docs: DataFrame) -> DataFrame:
     return stored(rows.mapInArrow(_sketch, SKETCH.format(id=docs.schema["doc_id"].dataType.simpleString())), "sketches")
 
 
-def _similar_digests(left: str, right: str) -> str:
-    """SQL: whether set sizes and one-bit digests allow two documents to be linked."""
-    a, b = left, right
+def _similar_digests(a: str, b: str) -> str:
+    """SQL: whether set sizes and digests allow two documents to be linked."""
+    terms = []
+    for c in DIGEST:
+        # Fold each group of four bits onto its lowest, which is then set where the digests differ.
+        twos = f"(({a}.{c} ^ {b}.{c}) | shiftrightunsigned({a}.{c} ^ {b}.{c}, 2))"
+        terms.append(f"bit_count(({twos} | shiftrightunsigned({twos}, 1)) & {0x1111111111111111})")
     return (f"least({a}.n, {b}.n) * 100 >= greatest({a}.n, {b}.n) * {SIMILARITY_PCT} and "
-            f"bit_count({a}.low ^ {b}.low) + bit_count({a}.high ^ {b}.high) <= {MOST_BITS}")
+            f"{' + '.join(terms)} <= {MOST_DIFFERENT}")
 
 
 def _linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -132,7 +138,7 @@ def _linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     postings = sets.select(F.explode("keys").alias("key"), "node")
     shared = stored(postings.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
                     .where("least < most").select("key"), "shared-keys")
-    digests = sets.select("node", F.col("n_shingles").alias("n"), "low", "high")
+    digests = sets.select("node", F.col("n_shingles").alias("n"), *DIGEST)
     members = stored(postings.join(shared, "key").join(digests, "node"), "members")
     labels = stored(members.select("node", F.col("node").alias("root")).distinct(), "labels")
     sources = sets.join(labels, "node", "left_semi").select("node", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
@@ -140,30 +146,93 @@ def _linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     texts = stored(sources.join(texts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
                    .select("node", "body"), "candidate-texts")
 
-    leaders_per_key = 1
-    while True:
-        now = members.join(labels, "node")
-        slot = F.pmod(F.xxhash64("node"), F.lit(leaders_per_key))
-        whole = Window.partitionBy("key")  # at most leaders_per_key rows
-        leaders = stored(now.groupBy("key", slot.alias("slot"))
-                         .agg(F.min(F.struct("node", "root", "n", "low", "high")).alias("leader"),
-                              F.min("root").alias("least"), F.max("root").alias("most"))
-                         .withColumns({"least": F.min("least").over(whole), "most": F.max("most").over(whole)})
-                         .where("least < most").select("key", "leader.*"), "leaders")
-        if leaders.isEmpty():
-            return labels
-        pairs = (now.alias("m").join(leaders.alias("l"), F.expr(f"m.key = l.key and m.root <> l.root and {_similar_digests('m', 'l')}"))
-                 .select(F.expr("least(m.node, l.node)").alias("a"), F.expr("greatest(m.node, l.node)").alias("b")).distinct())
-        both = (stored(pairs, "pairs")
-                .join(texts.select(F.col("node").alias("a"), F.col("body").alias("body_a")), "a")
-                .join(texts.select(F.col("node").alias("b"), F.col("body").alias("body_b")), "b"))
-        links = stored(both.select("a", "b", "body_a", "body_b").mapInArrow(_confirm, "a long, b long"), "links")
-        labels = merge_components(labels, links)
-        # A leader has been compared with all documents under its key; keys that join one component only are done.
-        used = leaders.select("key", "node")
-        members = stored(members.join(leaders.select("key").distinct(), "key", "left_semi")
-                         .join(used, ["key", "node"], "left_anti"), "members")
-        leaders_per_key *= LEADER_GROWTH
+    labels = _merge_with_leaders(members, labels, texts, F.col("node"))
+    members = _open_members(members, labels)
+    common = _common_shingles(members, texts)
+    # Now the document with the most common shingles leads: the one that edited copies are closest to.
+    members = members.drop("root").join(common, "node", "left").withColumn("common", F.coalesce("common", "n"))
+    labels = _merge_with_leaders(members, labels, texts, -F.col("common"))
+    members = _open_members(members, labels)
+    digests = stored(labels.join(digests, "node").join(common, "node", "left").withColumn("common", F.coalesce("common", "n")), "last-digests")
+    return merge_components(labels, _links(_unsettled_pairs(members.select("key", "node"), digests), texts))
+
+
+def _merge_with_leaders(members: DataFrame, labels: DataFrame, texts: DataFrame, rank: Column) -> DataFrame:
+    """Labels after comparing each member with its key's leader: the first by ``rank`` in the key's smallest component."""
+    now = _open_members(members, labels)
+    leader = F.min(F.struct("root", rank.alias("rank"), "node", "n", *DIGEST))
+    leaders = stored(now.groupBy("key").agg(leader.alias("leader")).select("key", "leader.*"), "leaders")
+    pairs = now.alias("m").join(leaders.alias("l"), F.expr(f"m.key = l.key and m.root <> l.root and {_similar_digests('m', 'l')}"))
+    return merge_components(labels, _links(pairs.select(F.col("m.node").alias("a"), F.col("l.node").alias("b")), texts))
+
+
+def _shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row (node, root, shingle) for each distinct shingle, a few texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 64):
+            part = batch.slice(start, 64)
+            sets = [shingle_set(raw.as_py()) for raw in part.column("body")]
+            sizes = [len(s) for s in sets]
+            node, root = (np.repeat(part.column(c).to_numpy(), sizes) for c in ("node", "root"))
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(root), pa.array(np.concatenate(sets).astype(np.int64))],
+                                             names=["node", "root", "shingle"])
+
+
+def _common_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, common): how many shingles of an open document occur in another component.
+
+    The others are in no intersection that is still to be computed, so this
+    number bounds it.  That settles edited copies of one text that share most
+    of their words, but too few to be linked, without comparing them.
+    """
+    roots = members.select("node", "root").distinct()
+    held = texts.join(roots, "node").mapInArrow(_shingles_of, "node long, root long, shingle long")
+    held = stored(held, "open-shingles")
+    shared = stored(held.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+                    .where("least < most").select("shingle"), "shared-shingles")
+    counts = held.join(shared, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("common"))
+    return stored(roots.join(counts, "node", "left").select("node", F.coalesce("common", F.lit(0)).alias("common")), "common-shingles")
+
+
+def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members with their roots, under keys that still hold more than one component."""
+    now = members.join(labels, "node")
+    still = stored(now.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+                   .where("least < most").select("key"), "open-keys")
+    return stored(now.join(still, "key"), "open-members")
+
+
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes whose texts are similar, confirmed on full shingle sets."""
+    both = (stored(pairs.distinct(), "pairs")
+            .join(texts.select(F.col("node").alias("a"), F.col("body").alias("body_a")), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("body").alias("body_b")), "b"))
+    return stored(both.select("a", "b", "body_a", "body_b").mapInArrow(_confirm, "a long, b long"), "links")
+
+
+def _unsettled_pairs(members: DataFrame, digests: DataFrame) -> DataFrame:
+    """All pairs that may be linked between components that meet under a key.
+
+    Each document of the smaller component is paired with the whole larger
+    one.  A key names each component once, however many documents it has there.
+    """
+    def possible(a: str, b: str) -> str:
+        most = f"least({a}.common, {b}.common)"
+        return f"100 * {most} >= {SIMILARITY_PCT} * ({a}.n + {b}.n - {most}) and {_similar_digests(a, b)}"
+
+    linkable = digests.where(f"100 * common >= {SIMILARITY_PCT} * n")
+    sizes = digests.groupBy("root").agg(F.count("*").alias("size"))
+    nodes = stored(linkable.join(stored(sizes, "component-sizes"), "root"), "sized-digests")
+    now = stored(members.join(nodes, "node"), "sized-members")
+    present = stored(now.groupBy("key", "root", "size").agg(F.min(F.struct("node", "n", "common", *DIGEST)).alias("one"))
+                     .select("key", "root", "size", "one.*"), "present-components")
+    meets = (now.alias("m").join(present.alias("p"), F.expr(
+        "m.key = p.key and (m.size < p.size or m.size = p.size and m.root < p.root) "
+        f"and (p.size > 1 or {possible('m', 'p')})"))
+        .select("m.node", F.col("p.root").alias("other")).distinct())
+    meets = stored(meets.join(nodes, "node"), "component-meetings")
+    return (meets.alias("m").join(nodes.alias("w"), F.expr(f"m.other = w.root and {possible('m', 'w')}"))
+            .select(F.col("m.node").alias("a"), F.col("w.node").alias("b")))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
