@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.llm import exact_dedup, near_dedup
+from shelfwise.llm import (embedding_dedup, exact_dedup, html_text, mixing, near_dedup, packing, quality, sharding,
+                           toxicity, training_order)
 from shelfwise.llm.shared import table
+from shelfwise.llm.tokens import vocabulary_path
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,3 +18,43 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with similar shingle sets, and which row of each stays."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The order of training that gives sources their target weights."""
+    return mixing.mix_sources(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learnt from the labelled ones."""
+    return quality.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, learnt from the labelled ones."""
+    return toxicity.toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of 4,096 tokens."""
+    return packing.pack_documents(table(spark, folder, "documents"), vocabulary_path())
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal size."""
+    return sharding.shard_documents(table(spark, folder, "documents"), shards=24)
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All token sequences in their order of training."""
+    return training_order.training_order(table(spark, folder, "documents"), vocabulary_path())
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html_text.page_texts(table(spark, folder, "pages"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of nearly parallel embeddings with the same label, and which of each stays."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, folder, "embeddings"))
