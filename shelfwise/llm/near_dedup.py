@@ -36,6 +36,8 @@ SIMILARITY_PCT = 75
 FUNCTIONS = 96
 DIGEST = [f"d{i}" for i in range(FUNCTIONS // 16)]
 MOST_DIFFERENT = 44
+# Texts compared with one another in one call.
+BLOCK = 64
 
 _FLIPS = constants(FUNCTIONS, 37)
 _FACTORS = constants(FUNCTIONS, 41)
@@ -154,7 +156,7 @@ def _linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     labels = _merge_with_leaders(members, labels, texts, -F.col("common"))
     members = _open_members(members, labels)
     digests = stored(labels.join(digests, "node").join(common, "node", "left").withColumn("common", F.coalesce("common", "n")), "last-digests")
-    return merge_components(labels, _links(_unsettled_pairs(members.select("key", "node"), digests), texts))
+    return merge_components(labels, _links_between_components(members.select("key", "node"), digests, texts))
 
 
 def _merge_with_leaders(members: DataFrame, labels: DataFrame, texts: DataFrame, rank: Column) -> DataFrame:
@@ -210,29 +212,62 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(both.select("a", "b", "body_a", "body_b").mapInArrow(_confirm, "a long, b long"), "links")
 
 
-def _unsettled_pairs(members: DataFrame, digests: DataFrame) -> DataFrame:
-    """All pairs that may be linked between components that meet under a key.
-
-    Each document of the smaller component is paired with the whole larger
-    one.  A key names each component once, however many documents it has there.
+def _compare_blocks(group: pa.Table) -> pa.Table:
+    """For each asking document, the first document of the component it asks about that it is similar to."""
+    sets = [shingle_set(raw.as_py()) for raw in group.column("body")]
+    node, root, asks = (group.column(c).to_pylist() for c in ("node", "root", "asks"))
+    heard: dict[int, list[int]] = {}
+    for i, asking in enumerate(asks):
+        if not asking:
+            heard.setdefault(root[i], []).append(i)
+    links = []
+    for i, asking in enumerate(asks):
+        for j in heard.get(root[i], ()) if asking else ():
+            least, most = sorted((len(sets[i]), len(sets[j])))
+            if 100 * least >= SIMILARITY_PCT * most:
+                shared = overlap(sets[i], sets[j])
+                if 100 * shared >= SIMILARITY_PCT * (least + most - shared):
+                    links.append((node[i], node[j]))
+                    break
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_between_components(members: DataFrame, digests: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between components that meet under a key, enough to join all that are connected.
+
+    Each document of the smaller component is compared with the whole larger
+    one, a block of texts against a block, so no pair becomes a row.
     """
-    def possible(a: str, b: str) -> str:
-        most = f"least({a}.common, {b}.common)"
-        return f"100 * {most} >= {SIMILARITY_PCT} * ({a}.n + {b}.n - {most}) and {_similar_digests(a, b)}"
-
+    most = "least(m.common, p.common)"
+    possible = f"100 * {most} >= {SIMILARITY_PCT} * (m.n + p.n - {most}) and {_similar_digests('m', 'p')}"
     linkable = digests.where(f"100 * common >= {SIMILARITY_PCT} * n")
     sizes = digests.groupBy("root").agg(F.count("*").alias("size"))
     nodes = stored(linkable.join(stored(sizes, "component-sizes"), "root"), "sized-digests")
     now = stored(members.join(nodes, "node"), "sized-members")
+    # A key names each component once, however many documents it has there.
     present = stored(now.groupBy("key", "root", "size").agg(F.min(F.struct("node", "n", "common", *DIGEST)).alias("one"))
                      .select("key", "root", "size", "one.*"), "present-components")
-    meets = (now.alias("m").join(present.alias("p"), F.expr(
-        "m.key = p.key and (m.size < p.size or m.size = p.size and m.root < p.root) "
-        f"and (p.size > 1 or {possible('m', 'p')})"))
-        .select("m.node", F.col("p.root").alias("other")).distinct())
-    meets = stored(meets.join(nodes, "node"), "component-meetings")
-    return (meets.alias("m").join(nodes.alias("w"), F.expr(f"m.other = w.root and {possible('m', 'w')}"))
-            .select(F.col("m.node").alias("a"), F.col("w.node").alias("b")))
+    meets = stored(now.alias("m").join(present.alias("p"), F.expr(
+        f"m.key = p.key and (m.size < p.size or m.size = p.size and m.root < p.root) and (p.size > 1 or {possible})"))
+        .select("m.node", F.col("p.root").alias("root"), F.col("p.size").alias("size")).distinct(), "component-meetings")
+
+    batches = meets.count() // BLOCK + 1
+    parts = stored(meets.groupBy("root", "size").count()
+                   .select("root", F.ceil(F.col("count") / BLOCK).alias("rows"), F.ceil(F.col("size") / BLOCK).alias("columns")), "block-counts")
+
+    def each(column: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(column) - 1))
+
+    def own(column: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(column))
+
+    asking = meets.select("node", "root").join(parts, "root").select("node", "root", own("rows").alias("row"), each("columns").alias("column"), "rows", "columns", F.lit(True).alias("asks"))
+    heard = nodes.select("node", "root").join(parts, "root").select("node", "root", each("rows").alias("row"), own("columns").alias("column"), "rows", "columns", F.lit(False).alias("asks"))
+    # Components of one block share a call with others.
+    block = F.when((F.col("rows") > 1) | (F.col("columns") > 1), F.xxhash64("root", "row", "column")).otherwise(F.pmod(F.xxhash64("root"), F.lit(batches)))
+    both = asking.unionByName(heard).select("node", "root", "asks", block.alias("block"))
+    return stored(both.join(texts, "node").groupBy("block").applyInArrow(_compare_blocks, "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
