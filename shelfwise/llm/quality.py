@@ -60,10 +60,15 @@ class NeighbourVote:
         self.labels = np.asarray(labels, dtype=np.float64)
         if not len(self.labels):
             return
-        terms = np.array([term_counts(t) for t in texts])
+        terms = np.empty((len(self.labels), _TERMS + _REPEATS), dtype=np.float32)
+        for row, text in zip(terms, texts):
+            row[:] = term_counts(text)
+        self.used = np.flatnonzero(terms.any(axis=0))
+        terms = terms[:, self.used]
         self.mean = terms.mean(axis=0)
-        _, _, axes = np.linalg.svd(terms - self.mean, full_matrices=False)
-        self.axes = axes[:DIMENSIONS].T
+        # The right singular vectors of the centred counts, by way of their small square matrix.
+        _, axes = np.linalg.eigh((terms - self.mean).T @ (terms - self.mean))
+        self.axes = axes[:, -DIMENSIONS:]
         self.vectors = self.latent(terms)
 
     def latent(self, terms: np.ndarray) -> np.ndarray:
@@ -75,7 +80,7 @@ class NeighbourVote:
         """The share of label 1 among each text's nearest neighbours, weighted by similarity."""
         if not len(self.labels):
             return np.full(len(texts), 0.5)
-        cosines = self.latent(np.array([term_counts(t) for t in texts])) @ self.vectors.T
+        cosines = self.latent(np.array([term_counts(t)[self.used] for t in texts])) @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
         nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
         weights = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 1e-6)

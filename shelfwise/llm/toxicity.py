@@ -18,10 +18,10 @@ from shelfwise.llm.labelled import fold, labelled_texts
 from shelfwise.llm.shared import body
 from shelfwise.llm.shingles import constants
 
-SAMPLE_PER_CLASS = 6000
+SAMPLE_PER_CLASS = 5000
 LENGTHS = (5, 7)
-TABLE_BITS = 22
-FEATURES = 30_000
+TABLE_BITS = 21
+FEATURES = 6_000
 LEAST_TEXTS = 4
 
 _STEPS = (constants(max(LENGTHS), 53) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -65,7 +65,7 @@ class GramClassifier:
     def _present(raw: bytes) -> np.ndarray:
         return np.unique(np.concatenate([*grams(raw), np.empty(0, np.uint32)]))
 
-    def _fit(self, texts: list[bytes], toxic: np.ndarray, ratio: np.ndarray, steps: int = 300, penalty: float = 1e-3) -> None:
+    def _fit(self, texts: list[bytes], toxic: np.ndarray, ratio: np.ndarray, steps: int = 200, penalty: float = 1e-3) -> None:
         """Logistic regression on ratio-scaled features by gradient steps with momentum, both classes weighing the same."""
         table = self.table(np.arange(1, len(self.places) + 1))
         rows = [table[self._present(raw)] for raw in texts]
@@ -80,7 +80,9 @@ class GramClassifier:
             slope = np.bincount(feature, weights=error[owner], minlength=len(ratio)) * ratio + penalty * w / len(rows)
             speed, bias_speed = 0.9 * speed - 40 / norm * slope, 0.9 * bias_speed - error.sum()
             w, bias = w + speed, bias + bias_speed
-        self.weights, self.bias = w * ratio, bias
+        # A score of one half lies midway between the highest clean and the lowest toxic texts of the sample.
+        z = np.bincount(owner, weights=(w * ratio)[feature], minlength=len(rows))
+        self.weights, self.bias = w * ratio, -(np.quantile(z[~toxic], 0.999) + np.quantile(z[toxic], 0.01)) / 2
 
     def table(self, values: np.ndarray) -> np.ndarray:
         """``values`` of the kept n-grams at their table places, 0 elsewhere."""
@@ -101,7 +103,7 @@ class GramClassifier:
 def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: int = 0, folds: int = 5) -> DataFrame:
     """Every document's probability of being toxic.
 
-    Trained on at most 6,000 labelled texts of either kind whose fold is not
+    Trained on at most 5,000 labelled texts of either kind whose fold is not
     ``held_out``.  Returns one row per input row: doc_id, held_out, score,
     predicted (1 from a score of 0.5).  Null texts count as empty and get the
     score of a text without known n-grams; without labels every score is 0.5.
