@@ -2,9 +2,9 @@
 
 Pieces are dealt into groups and packed in each by best fit, longest first.  A
 lower bound from dual feasible functions certifies how many sequences any
-packing needs.  Groups that leave gaps give up the pieces of their incomplete
+packing needs.  Groups that leave wide gaps give up the pieces of those
 sequences, which are dealt anew into fewer groups and packed again, until the
-total meets the bound or packing everything that is left together stops helping.
+total meets the bound or what is left fits in one group or stops shrinking.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from shelfwise.llm.tokens import END_OF_DOCUMENT, encoder
 
 SEQUENCE_TOKENS = 4096
 GROUP_PIECES = 1000
+# A sequence is settled when at most one in WIDE of its places is free.
+WIDE = 128
 PLACED = "doc_id {id}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, filled long"
 
 
@@ -115,15 +117,15 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
         dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(turn)), F.lit(groups)))
         packed = stored(dealt.groupBy("group").applyInArrow(pack, PLACED.format(id=kind)), "packed")
-        incomplete = packed.where(F.col("filled") < size)
-        open_bins, still = incomplete.agg(F.count_distinct("sequence_id"), F.count("*")).first()
-        total = used + packed.where((F.col("filled") == size) & (F.col("offset") == 0)).count() + open_bins
-        last = total <= needed or groups == 1
-        kept = packed if last else packed.where(F.col("filled") == size)
+        settled = F.col("filled") >= size - size // WIDE
+        full, total, still = packed.agg(F.count_if(settled & (F.col("offset") == 0)), F.count_if(F.col("offset") == 0), F.count_if(~settled)).first()
+        last = used + total <= needed or groups == 1 or still > loose / 2
+        kept = packed if last else packed.where(settled)
         done = kept if done is None else done.unionByName(kept)
         if last:
             break
-        used, loose, pieces, turn = total - open_bins, still, incomplete.drop("sequence_id", "offset", "filled"), turn + 1
+        pieces = packed.where(~settled).drop("sequence_id", "offset", "filled")
+        used, loose, turn = used + full, still, turn + 1
     return pieces.selectExpr("*", "0L as sequence_id", "0L as offset") if done is None else done.drop("filled")
 
 
