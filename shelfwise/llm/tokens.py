@@ -9,9 +9,11 @@ once per worker and its ids reused; the ids always equal those of
 from __future__ import annotations
 
 import os
+import unicodedata
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -25,18 +27,34 @@ def vocabulary_path(folder: str | None = None, name: str = WORD_VOCABULARY) -> s
 
 
 class WordIds(dict):
-    """Ids by word, as little-endian unsigned 32-bit bytes; a missing word is encoded on first use."""
+    """Ids by word, as little-endian unsigned 32-bit bytes; a missing word is encoded on first use.
+
+    Words of letters alone need no splitting and, in lower case, no
+    normalisation, so they go straight to the vocabulary's merges.
+    """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.letters = Tokenizer.from_file(path)
+        self.letters.normalizer = None
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def whole(self, text: str) -> bytes:
         """The ids of a text encoded in one piece."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.whole(word)
+        if word[-1:] in (".", ",") and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and word.isalpha():
+            ids = np.array([token.id for token in self.model.tokenize(word.lower())], dtype="<u4").tobytes()
+        elif word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
+            ids = np.array(self.letters.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        else:
+            ids = self.whole(word)
+        self[word] = ids
         return ids
 
 
