@@ -127,8 +127,9 @@ FROM d LEFT JOIN e ON d.date BETWEEN CAST(e.date AS DATE) AND CAST(e.date AS DAT
 
 def event_impact(sales: DataFrame, events: DataFrame, lookback: int = SPIKE_LOOKBACK) -> DataFrame:
     """Percent change of mean daily revenue during each event against the prior days."""
+    # Events that differ in duration alone share their common days, which count once.
     periods = small_side(event_periods(events, lookback).select("event_date", "event_type", "category",
-                                                                "period", "date"))
+                                                                "period", "date").distinct())
     joined = daily_revenue_by_date(sales).join(periods, "date")
     means = (joined.groupBy("event_date", "event_type", "category")
              .agg(F.avg(F.when(F.col("period") == "event", as_double("daily_revenue"))).alias("event_mean"),

@@ -43,12 +43,12 @@ def conform(df: DataFrame, schema: T.StructType, nanos: frozenset[str] = frozens
 
 
 def _exists(path: str, spark: SparkSession | None = None) -> bool:
-    """Whether a path exists: checked directly when local, by a Spark file listing otherwise."""
+    """Whether a path exists here or, by a Spark file listing, on the cluster's default or named file system."""
     if path.startswith("file:"):
         return os.path.exists("/" + path[len("file:"):].lstrip("/"))
-    if "://" not in path:
-        return os.path.exists(path)
-    return True if spark is None else listed(spark, path)
+    if "://" not in path and os.path.exists(path):
+        return True
+    return "://" in path if spark is None else listed(spark, path)
 
 
 def listed(spark: SparkSession, path: str) -> bool:
@@ -115,12 +115,10 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Headered CSV; under ``schema`` when given, else with inferred types."""
+    """Headered CSV; under ``schema`` when given, matched by column name, else with inferred types."""
     if schema is None:
         return spark.read.csv(path, header=True, inferSchema=True)
-    raw = spark.read.csv(path, header=True, schema=T.StructType(
-        [T.StructField(f.name, T.StringType()) for f in schema.fields]))
-    return conform(raw, schema)
+    return conform(spark.read.csv(path, header=True), schema)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

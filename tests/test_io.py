@@ -125,3 +125,15 @@ def test_reports_over_stored_tables_equal_raw(spark, data_root, scratch):
                   lambda t: ledger.lost_sales(ledger.rebuild_snapshots(t.opening, t.sales, t.orders, t.products))):
         # Compared as multisets of collected rows (small results).
         assert Counter(map(tuple, build(raw).collect())) == Counter(map(tuple, build(stored).collect()))
+
+
+def test_csv_columns_are_matched_by_name(spark, scratch):
+    """Reordered and extra columns keep their values apart; a missing one is null."""
+    from shelfwise.sources.schemas import TABLE_SCHEMAS
+    from shelfwise.sources.tables import read_csv
+
+    path = os.path.join(scratch, "opening_stock.csv")
+    with open(path, "w") as out:
+        out.write("warehouse_id,note,product_id\nWH-EAST,x,USB-00000001\n")
+    row = read_csv(spark, path, TABLE_SCHEMAS["opening_stock"]).first()
+    assert (row.product_id, row.warehouse_id, row.opening_units) == ("USB-00000001", "WH-EAST", None)
