@@ -1,18 +1,16 @@
 """Structured Streaming jobs over the sales feed and end-of-day snapshots.
 
 Sinks are folders written per micro-batch with ``foreachBatch``: batch ``n``
-always overwrites ``<table>/batch=n``.  A batch replayed after a failure has
-the same input (its offsets are logged before it runs) and the same state, so
-rewriting its folder is idempotent; together with the checkpoint this gives
-exactly-once tables without a transactional table format.  Readers take the
-union of batch folders (ingest) or the newest version of each key (upserted
-aggregates).
-
-State stays bounded: resent-line detection keeps keys only within a
-watermark on the feed's arrival time (a resent line is an identical row, so
-it carries the same ``recorded_at``), the daily aggregate keeps days until
-they are older than the allowed lateness, and the alert state holds one row
-per (product, warehouse).
+always overwrites ``<table>/batch=n`` and looks only at the folders before its
+own.  A batch replayed after a failure has the same input (its offsets are
+logged before it runs), so rewriting its folder is idempotent; together with
+the checkpoint this gives exactly-once tables without a transactional table
+format.
+
+No line is ever too late.  A resent line is an identical row, so it carries
+the same ``recorded_at``: lines are laid out by their day of arrival, and each
+batch is compared with the earlier lines of its own arrival days only.  The
+written tables are the streams' whole memory; no watermark drops anything.
 """
 
 from __future__ import annotations
@@ -23,17 +21,24 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from shelfwise.functions.columns import MONEY_SUM, money_sum
+from shelfwise.operators.stock import alerts_from_latest
 from shelfwise.sources.schemas import INVENTORY_SNAPSHOTS, SALES_RECORDS
-from shelfwise.sources.tables import Tables, run_dir
+from shelfwise.sources.tables import Tables, conform, physical_schema, run_dir
 
 
 def read_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
               ) -> DataFrame:
-    """A stream of the Parquet files under ``path`` (a folder or a glob) under ``schema``."""
-    reader = spark.readStream.schema(schema)
+    """A stream of the Parquet files under ``path`` (a folder or a glob), cast to ``schema`` as batch reads are."""
+    try:
+        physical, nanos = physical_schema(spark, path)
+    except AnalysisException:
+        # No file has arrived yet, so there is no file schema to read.
+        physical, nanos = schema, frozenset()
+    reader = spark.readStream.schema(physical)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    timestamps = frozenset(f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType))
+    return conform(reader.parquet(path), schema, nanos & timestamps)
 
 
 def valid_line() -> F.Column:
@@ -69,60 +74,66 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], full)
 
 
+LINE_STORE = T.StructType(SALES_RECORDS.fields + [T.StructField("arrival_day", T.LongType())])
+
+
+def write_new_lines(lines: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Store the distinct ``lines`` that no earlier batch of ``table`` holds, and return them read back.
+
+    Files are laid out by arrival day, and only the days that occur in ``lines``
+    are asked for, so Parquet statistics skip the rest of the table.  Days are
+    counted in UTC, so they do not move with the session's time zone.
+    """
+    spark = lines.sparkSession
+    dated = lines.withColumn("arrival_day", F.floor(F.unix_seconds("recorded_at") / 86400))
+    days = [row.arrival_day for row in dated.select("arrival_day").distinct().collect()]  # bounded by the calendar
+    same_days = F.col("arrival_day").isin([d for d in days if d is not None]) | F.col("arrival_day").isNull()
+    earlier = read_batches(spark, table, LINE_STORE).filter((F.col("batch") < batch_id) & same_days).drop("batch")
+    (dated.subtract(earlier).repartitionByRange("arrival_day", "recorded_at").sortWithinPartitions("arrival_day")
+     .write.mode("overwrite").parquet(_batch_path(table, batch_id)))
+    return read_batches(spark, table, LINE_STORE).filter(F.col("batch") == batch_id).select(lines.columns)
+
+
 def ingest_sales_stream(spark: SparkSession, feed: str, sales_table: str, quarantine_table: str,
-                        checkpoint: str, dedupe_horizon: str = "7 days",
-                        files_per_batch: int | None = None):
+                        checkpoint: str, files_per_batch: int | None = None):
     """Start the ingest stream; it runs until all available feed files are processed.
 
-    Resent lines (identical rows) are dropped with bounded state; valid lines
-    go to ``sales_table`` and invalid ones to ``quarantine_table``.
+    Each distinct line is stored once, however late it or its copies arrive:
+    valid lines in ``sales_table`` and invalid ones in ``quarantine_table``.
     Restarting with the same checkpoint resumes after the last committed batch.
     """
-    lines = (read_feed(spark, feed, SALES_RECORDS, files_per_batch)
-             .withWatermark("recorded_at", dedupe_horizon)
-             .dropDuplicatesWithinWatermark())
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Two outputs from one micro-batch: keep it for the duration of this
-        # call so the batch (and its de-duplication) is computed once.
-        marked = batch.withColumn("_valid", valid_line()).persist()
+        batch.persist()  # two outputs from one read of the feed
         try:
-            marked.filter("_valid").drop("_valid").write.mode("overwrite").parquet(
-                _batch_path(sales_table, batch_id))
-            marked.filter("NOT _valid").drop("_valid").write.mode("overwrite").parquet(
-                _batch_path(quarantine_table, batch_id))
+            write_new_lines(batch.filter(valid_line()), sales_table, batch_id)
+            write_new_lines(batch.filter(~valid_line()), quarantine_table, batch_id)
         finally:
-            marked.unpersist()
+            batch.unpersist()
 
-    return (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return (read_feed(spark, feed, SALES_RECORDS, files_per_batch).writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The sales table written by the ingest stream."""
-    return read_batches(spark, table, SALES_RECORDS).drop("batch")
+    return read_batches(spark, table, LINE_STORE).select(SALES_RECORDS.fieldNames())
 
 
 def daily_revenue_stream(spark: SparkSession, feed: str, table: str, checkpoint: str,
-                         late_days: int = 60, files_per_batch: int | None = None):
+                         files_per_batch: int | None = None):
     """Start the stream that keeps revenue, units and lines per sales date current.
 
-    Lines up to ``late_days`` after their date update their day; each batch
-    writes the days it changed, and readers take each day's newest version.
+    Each batch stores the lines not seen before under ``<table>/lines`` and
+    their sums per sales date under ``<table>/days``; readers add the sums up.
     """
-    lines = (read_feed(spark, feed, SALES_RECORDS, files_per_batch)
-             .withColumn("day_ts", F.col("date").cast("timestamp"))
-             .withWatermark("day_ts", f"{late_days} days")
-             .dropDuplicatesWithinWatermark())
-    daily = (lines.groupBy("day_ts")
-             .agg(money_sum("revenue").alias("revenue"), F.sum("units_sold").alias("units"),
-                  F.count(F.lit(1)).alias("lines")))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.col("day_ts").cast("date").alias("date"), "revenue", "units", "lines")
-         .write.mode("overwrite").parquet(_batch_path(table, batch_id)))
+        new = write_new_lines(batch, f"{table}/lines", batch_id)
+        (new.groupBy("date")
+         .agg(money_sum("revenue").alias("revenue"), F.sum("units_sold").alias("units"),
+              F.count(F.lit(1)).alias("lines"))
+         .write.mode("overwrite").parquet(_batch_path(f"{table}/days", batch_id)))
 
-    return (daily.writeStream.outputMode("update").foreachBatch(write)
+    return (read_feed(spark, feed, SALES_RECORDS, files_per_batch).writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -130,63 +141,55 @@ DAILY_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField(
                              T.StructField("units", T.LongType()), T.StructField("lines", T.LongType())])
 
 
-def newest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the newest batch per key (an aggregate, combined map-side)."""
-    values = [c for c in df.columns if c not in (*keys, "batch")]
-    return (df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
-            .select(*keys, "v.*"))
+def read_daily_revenue(spark: SparkSession, table: str) -> DataFrame:
+    """The daily revenue table: the sums of all batches added up per sales date."""
+    return (read_batches(spark, f"{table}/days", DAILY_SCHEMA).groupBy("date")
+            .agg(money_sum("revenue").alias("revenue"), F.sum("units").alias("units"), F.sum("lines").alias("lines")))
+
 
+STOCK_STATE = T.StructType([
+    T.StructField("product_id", T.StringType()), T.StructField("warehouse_id", T.StringType()),
+    T.StructField("date", T.DateType()), T.StructField("units_on_hand", T.LongType())])
 
-def read_daily_revenue(spark: SparkSession, table: str) -> DataFrame:
-    """The daily revenue table: each day's newest version."""
-    return newest_per_key(read_batches(spark, table, DAILY_SCHEMA), ["date"])
 
+def read_stock_state(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The newest state of the alert stream (``before`` a batch, if given): each key's latest snapshot."""
+    states = read_batches(spark, table, STOCK_STATE)
+    if before is not None:
+        states = states.filter(F.col("batch") < before)
+    newest = states.agg(F.max("batch")).first()[0]
+    return states.filter(F.col("batch") == F.lit(newest)).drop("batch")
 
-def reorder_alert_stream(spark: SparkSession, feed: str, products: DataFrame, table: str, checkpoint: str,
+
+def reorder_alert_stream(spark: SparkSession, feed: str, table: str, checkpoint: str,
                          files_per_batch: int | None = None):
-    """Start the stream that keeps the latest snapshot and alert state per key.
+    """Start the stream that keeps the latest snapshot of every (product, warehouse).
 
-    Each batch writes the keys it touched with their latest snapshot and
-    whether that snapshot is an alert; readers keep each key's newest row.
+    Each batch writes the whole state anew, one row per key, so reading it
+    costs the same however long the stream has run.  Earlier states stay for
+    readers that still use them.
     """
-    snaps = read_feed(spark, feed, INVENTORY_SNAPSHOTS, files_per_batch)
-    latest = (snaps.groupBy("product_id", "warehouse_id")
-              .agg(F.max_by(F.struct("date", "units_on_hand"), "date").alias("s"))
-              .select("product_id", "warehouse_id", "s.date", "s.units_on_hand"))
-    dims = products.select("product_id", "name", "supplier_id", "reorder_point_units")
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        alert = (F.col("units_on_hand").isNotNull() & F.col("reorder_point_units").isNotNull()
-                 & (F.col("units_on_hand") < F.col("reorder_point_units")))
-        (batch.join(dims, "product_id", "left")
-         .select("product_id", "warehouse_id", "name", "supplier_id", "units_on_hand", "reorder_point_units",
-                 F.coalesce(alert, F.lit(False)).alias("alert"))
+        seen = read_stock_state(batch.sparkSession, table, before=batch_id)
+        (batch.select(seen.columns).unionByName(seen).groupBy("product_id", "warehouse_id")
+         .agg(F.max_by(F.struct("date", "units_on_hand"), "date").alias("s"))
+         .select("product_id", "warehouse_id", "s.*")
          .write.mode("overwrite").parquet(_batch_path(table, batch_id)))
 
-    return (latest.writeStream.outputMode("update").foreachBatch(write)
+    return (read_feed(spark, feed, INVENTORY_SNAPSHOTS, files_per_batch).writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-ALERT_STATE_SCHEMA = T.StructType([
-    T.StructField("product_id", T.StringType()), T.StructField("warehouse_id", T.StringType()),
-    T.StructField("name", T.StringType()), T.StructField("supplier_id", T.StringType()),
-    T.StructField("units_on_hand", T.LongType()), T.StructField("reorder_point_units", T.LongType()),
-    T.StructField("alert", T.BooleanType())])
-
-
-def read_alerts(spark: SparkSession, table: str) -> DataFrame:
-    """The current reorder alerts: each key's newest state, kept where it is an alert."""
-    current = newest_per_key(read_batches(spark, table, ALERT_STATE_SCHEMA), ["product_id", "warehouse_id"])
-    return (current.filter("alert")
-            .select("product_id", "warehouse_id", "name", "supplier_id", "units_on_hand", "reorder_point_units",
-                    (F.col("reorder_point_units") - F.col("units_on_hand")).alias("shortage_units")))
+def read_alerts(spark: SparkSession, table: str, products: DataFrame) -> DataFrame:
+    """The current reorder alerts: keys whose latest stock is below the product's reorder point."""
+    return alerts_from_latest(read_stock_state(spark, table), products)
 
 
 # Jobs over a folder of source tables -------------------------------------------
 
 def _feed_path(folder: str, name: str) -> str:
-    """Every Parquet file of the table in ``folder`` (``name.parquet``, ``name-2.parquet``, ...)."""
-    return f"{folder.rstrip('/')}/{name}*.parquet"
+    """The table that batch jobs read, as a pattern: a stream takes a single file only by pattern."""
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
 
 
 def streaming_sales_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,8 +212,6 @@ def streaming_daily_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_reorder_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream all snapshots through the alert state; return the current alerts."""
     base = run_dir(spark, "reorder_alert_stream")
-    products = Tables(spark, folder).products
-    q = reorder_alert_stream(spark, _feed_path(folder, "inventory_snapshots"), products, f"{base}/alerts",
-                             f"{base}/_checkpoint")
+    q = reorder_alert_stream(spark, _feed_path(folder, "inventory_snapshots"), f"{base}/stock", f"{base}/_checkpoint")
     q.awaitTermination()
-    return read_alerts(spark, f"{base}/alerts")
+    return read_alerts(spark, f"{base}/stock", Tables(spark, folder).products)
