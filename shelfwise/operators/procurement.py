@@ -369,8 +369,8 @@ def near_miss_candidates(orders: DataFrame, suppliers: DataFrame, band: float =
     terms = small_side(suppliers.select("supplier_id", F.col("volume_discount_threshold_units").alias("threshold"),
                                         "volume_discount_pct"))
     lower = F.lit(band).cast("decimal(18,6)") * F.col("threshold")
-    return (order_rows(orders).join(terms, "supplier_id")
-            .filter(~F.col("volume_discount_applied") & (F.col("units_ordered") >= lower)
+    return (order_rows(orders.filter(~F.col("volume_discount_applied"))).join(terms, "supplier_id")
+            .filter((F.col("units_ordered") >= lower)
                     & (F.col("units_ordered") < F.col("threshold"))))
 
 

@@ -214,7 +214,7 @@ def event_stockout_loss(sales: DataFrame, snapshots: DataFrame, start=SPIKE_STAR
     """Spike revenue lost by products that stocked out in the event window."""
     # Reduced to distinct product ids (combined map-side) before the semi join,
     # so a product with many empty warehouse-days is one row, not many.
-    out = (snapshot_rows(snapshots)
+    out = (snapshots
            .filter((F.col("stockout") == 1) & F.col("date").between(_d(start), F.date_add(_d(start), duration)))
            .select("product_id").distinct())
     lifted = event_demand_lift(sales, start, duration, lookback).join(out, "product_id", "left_semi")
@@ -266,9 +266,8 @@ def disruption_loss(snapshots: DataFrame, products: DataFrame, category: str = D
                     start=DISRUPTION_START, duration: int = DISRUPTION_DURATION) -> DataFrame:
     """Category products out of stock during a disruption, priced at base demand."""
     prods = category_products(products, category).select("product_id", "base_demand_daily", "unit_price")
-    counts = (snapshot_rows(snapshots)
-              .filter((F.col("stockout") == 1)
-                      & F.col("date").between(_d(start), F.date_add(_d(start), duration)))
+    empty = (F.col("stockout") == 1) & F.col("date").between(_d(start), F.date_add(_d(start), duration))
+    counts = (snapshot_rows(snapshots.filter(empty))
               .groupBy("product_id").agg(F.count(F.lit(1)).alias("stockout_rows")))
     return (counts.join(prods, "product_id")
             .select("product_id", "stockout_rows",

@@ -2,7 +2,8 @@
 
 Snapshots are keyed by (date, product_id, warehouse_id) and rows equal on
 that key are copies, so repeats are dropped by key rather than by hashing the
-whole row.  Every report aggregates per product or warehouse before joining
+whole row.  Filters come before that: copies are identical, and a filter on
+the stored rows reaches the scan.  Every report aggregates per product or warehouse before joining
 the catalog.
 """
 
@@ -42,7 +43,7 @@ FROM (SELECT DISTINCT * FROM inventory_snapshots)
 
 def stockout_rows_per_product(snapshots: DataFrame) -> DataFrame:
     """Stockout snapshot rows per product id (all products, known or not)."""
-    return (snapshot_rows(snapshots).filter(is_stockout())
+    return (snapshot_rows(snapshots.filter(is_stockout()))
             .groupBy("product_id").agg(F.count(F.lit(1)).alias("stockout_rows")))
 
 
@@ -252,10 +253,8 @@ WHERE l.units_on_hand IS NOT NULL AND l.units_on_hand < p.reorder_point_units
 
 def reorder_triggers(snapshots: DataFrame) -> DataFrame:
     """Key-days at or below the reorder point with nothing on order."""
-    return (snapshot_rows(snapshots)
-            .filter(F.col("units_on_hand").isNotNull()
-                    & (F.col("units_on_hand") <= F.col("reorder_point"))
-                    & (F.col("units_on_order") == 0))
+    due = (F.col("units_on_hand") <= F.col("reorder_point")) & (F.col("units_on_order") == 0)
+    return (snapshot_rows(snapshots.filter(due))
             .select("date", "product_id", "warehouse_id", "units_on_hand", "reorder_point"))
 
 
