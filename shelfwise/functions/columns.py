@@ -69,20 +69,3 @@ def unique_rows(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     only the key columns gives the same result with a narrower shuffle.
     """
     return df.dropDuplicates(keys) if keys else df.dropDuplicates()
-
-
-_ROW_COUNTS: dict[tuple[int, int], int] = {}
-
-
-def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it is small.
-
-    The check counts rows, which is cheap for the dimension tables this is
-    meant for, and is remembered per plan (by its semantic hash) within the
-    session.  A side above the bound is returned unhinted, so Spark plans a
-    shuffle join (or AQE converts it at run time from real statistics).
-    """
-    key = (id(df.sparkSession), df.semanticHash())
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = df.count()
-    return F.broadcast(df) if _ROW_COUNTS[key] <= max_rows else df

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import MONEY_SUM, cents, exact, small_side
+from shelfwise.functions.columns import MONEY_SUM, cents, exact
 from shelfwise.operators.demand import SPAN_END, SPAN_START
 from shelfwise.operators.ledger import KEY, daily_demand, inventory_ledger, movement_grid, stocked_keys
 
@@ -32,8 +32,8 @@ def policy_keys(opening: DataFrame, products: DataFrame, suppliers: DataFrame,
     multiplier m, round half-even(base demand x 15 x m).  Keys of unknown
     products or suppliers get null terms and never order.
     """
-    terms = small_side(suppliers.select("supplier_id", "moq_units", "lead_time_days",
-                                        "volume_discount_threshold_units", "volume_discount_pct"))
+    terms = suppliers.select("supplier_id", "moq_units", "lead_time_days",
+                             "volume_discount_threshold_units", "volume_discount_pct")
     cat = products.select("product_id", "supplier_id", "base_demand_daily", "supply_days_target",
                           "reorder_point_units", F.col("unit_cost").alias("catalog_cost"))
     keys = stocked_keys(opening).join(cat, "product_id", "left").join(terms, "supplier_id", "left")

@@ -22,7 +22,7 @@ from shelfwise.functions.calendar import (
     trend_factor,
     weekday_factor,
 )
-from shelfwise.functions.columns import norm_text, small_side, unique_rows
+from shelfwise.functions.columns import norm_text, unique_rows
 
 SPAN_START = dt.date(2023, 1, 1)
 SPAN_END = dt.date(2024, 12, 31)
@@ -50,13 +50,12 @@ def with_event_factor(df: DataFrame, events: DataFrame, date_col: str = "date",
 
     Overlapping events multiply; a row no event covers gets 1.  The factor is
     computed once per distinct (category, day) pair, a set bounded by
-    categories x days, and joined back by a size-checked broadcast, so the
-    rows of ``df`` are never shuffled for it.
+    categories x days, small enough for Spark to broadcast it to the rows.
     """
     pairs = df.select(norm_text(category_col).alias("_cat"), F.col(date_col).alias("_day")).distinct()
     factors = pair_event_factors(pairs, events, decay)
     keyed = df.withColumn("_cat", norm_text(category_col)).withColumn("_day", F.col(date_col))
-    return keyed.join(small_side(factors, 2_000_000), ["_cat", "_day"], "left").drop("_cat", "_day")
+    return keyed.join(factors, ["_cat", "_day"], "left").drop("_cat", "_day")
 
 
 def pair_event_factors(pairs: DataFrame, events: DataFrame, decay: float = EVENT_DECAY) -> DataFrame:
@@ -64,9 +63,9 @@ def pair_event_factors(pairs: DataFrame, events: DataFrame, decay: float = EVENT
 
     An event covers a pair when the day lies in its span and its category
     list holds ALL or the (normalised) category.  Events are expanded to their
-    days and broadcast after a size check, so this is an equi-join on the day.
+    days, so this is an equi-join on the day.
     """
-    ev = small_side(event_days(events, decay))
+    ev = event_days(events, decay)
     applies = F.array_contains("cats", F.lit("all")) | F.array_contains("cats", F.col("_cat"))
     return (pairs.join(ev, (pairs["_day"] == ev["day"]) & applies, "left")
             .groupBy("_cat", "_day")
@@ -77,7 +76,12 @@ def category_day_factors(products: DataFrame, events: DataFrame, start=SPAN_STAR
                          origin: dt.date = TREND_ORIGIN, growth: float = GROWTH) -> DataFrame:
     """Month, weekday, trend and event factors per normalised category and day."""
     cats = products.select(norm_text("category").alias("_cat")).distinct()
-    grid = cats.select("_cat", F.explode(day_range(start, end)).alias("_day"))
+    return day_factors(cats.select("_cat", F.explode(day_range(start, end)).alias("_day")), events, origin, growth)
+
+
+def day_factors(grid: DataFrame, events: DataFrame, origin: dt.date = TREND_ORIGIN,
+                growth: float = GROWTH) -> DataFrame:
+    """The demand factors of each (``_cat``, ``_day``) pair of ``grid``, as category and date."""
     with_events = (pair_event_factors(grid, events)
                    .select(F.col("_cat").alias("category"), F.col("_day").alias("date"), "event_factor"))
     d, c = F.col("date"), F.col("category")
@@ -120,7 +124,7 @@ def expected_units(products: DataFrame, factors: DataFrame) -> DataFrame:
     raw = (F.col("base_demand_daily") * F.col("month_factor") * F.col("weekday_factor")
            * F.col("trend_factor") * F.col("event_factor"))
     units = F.greatest(F.lit(0), F.bround(raw, 0)).cast("long")
-    return (prods.join(small_side(factors, 2_000_000), "category")
+    return (prods.join(factors, "category")
             .select("date", "product_id", units.alias("expected_units"))
             .filter(F.col("expected_units") > 0))
 
@@ -156,15 +160,18 @@ def allocate_units(units: DataFrame, weights: DataFrame) -> DataFrame:
     product-day keeps its total.
 
     A product's weights are gathered into one small array (a product is
-    stocked in at most as many warehouses as exist), joined to its days by a
-    size-checked broadcast, and the split is computed row by row with array
-    functions: no shuffle of the daily rows and no window.
+    stocked in at most as many warehouses as exist) and joined to its days.
     """
     per_product = (weights.groupBy("product_id")
                    .agg(F.collect_list(F.struct(F.col("warehouse_id").alias("w"),
                                                 F.col("weight").cast("long").alias("weight"))).alias("ws"),
                         F.sum(F.col("weight").cast("long")).alias("total"))
                    .filter(F.col("total") > 0))
+    return split_units(units.join(per_product, "product_id"))
+
+
+def split_units(units: DataFrame) -> DataFrame:
+    """Split ``expected_units`` of each row over ``ws``, an array of warehouses (w) and weights adding up to ``total``."""
     # Remainders are negated so the natural struct order puts the largest
     # remainder first and breaks ties by warehouse id.
     shares = F.expr("""
@@ -176,8 +183,7 @@ def allocate_units(units: DataFrame, weights: DataFrame) -> DataFrame:
     planned = F.expr("""
         transform(shares, (x, i) -> named_struct(
             'warehouse_id', x.w, 'planned_units', x.base + IF(i < leftover, 1L, 0L)))""")
-    return (units.join(small_side(per_product), "product_id")
-            .select("date", "product_id", "expected_units", shares.alias("shares"))
+    return (units.select("date", "product_id", "expected_units", "total", shares.alias("shares"))
             .select("date", "product_id", "shares", leftover.alias("leftover"))
             .select("date", "product_id", F.inline(planned))
             .filter(F.col("planned_units") > 0))
@@ -213,7 +219,7 @@ def capacity_weights(opening: DataFrame, warehouses: DataFrame) -> DataFrame:
 
     Products none of whose warehouses is known get equal weights.
     """
-    caps = small_side(warehouses.select("warehouse_id", F.col("max_units").alias("cap")))
+    caps = warehouses.select("warehouse_id", F.col("max_units").alias("cap"))
     keyed = stocked_warehouses(opening).join(caps, "warehouse_id", "left")
     total = F.sum(F.coalesce("cap", F.lit(0))).over(Window.partitionBy("product_id"))
     return keyed.select("product_id", "warehouse_id",
@@ -280,6 +286,26 @@ DEMAND_PLAN_BY_CAPACITY_SQL = _weighted_plan_sql("""
     FROM k LEFT JOIN warehouses w USING (warehouse_id)""")
 
 
+def demand_plan_fixed_shares(products: DataFrame, events: DataFrame, shares: DataFrame,
+                             start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Expected units split over all warehouses with a share above 0, by these planned shares.
+
+    Shares are taken relative to their sum, to nine digits, so their scale
+    does not matter.  The one array of shares is a scalar subquery.
+    """
+    planned = shares.filter("share > 0")
+    whole = planned.agg(F.sum("share")).scalar()
+    weights = planned.select(F.col("warehouse_id").alias("w"), F.round(F.col("share") / whole * 1e9).cast("long").alias("weight"))
+    split = weights.agg(F.struct(F.collect_list(F.struct("w", "weight")).alias("ws"), F.sum("weight").alias("total"))).scalar()
+    units = expected_demand(products, events, start, end).withColumn("split", split)
+    return split_units(units.select("date", "product_id", "expected_units", "split.*").filter("total > 0"))
+
+
+DEMAND_PLAN_FIXED_SHARES_SQL = _weighted_plan_sql("""
+    SELECT p.product_id, s.warehouse_id, round(s.share / (SELECT sum(share) FROM warehouse_shares WHERE share > 0) * 1e9) AS raw
+    FROM products p, warehouse_shares s WHERE s.share > 0""")
+
+
 def plan_vs_actual(products: DataFrame, events: DataFrame, sales: DataFrame, start=SPAN_START,
                    end=SPAN_END) -> DataFrame:
     """Expected units against units sold per product and month, with the plan's bias.

@@ -21,7 +21,6 @@ from shelfwise.functions.columns import (
     money_sum,
     ratio,
     share_pct,
-    small_side,
     unique_rows,
 )
 
@@ -84,8 +83,8 @@ def supplier_scorecard(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
                       count_where(F.col("on_time")).alias("n_on_time"),
                       count_where(F.col("volume_discount_applied")).alias("n_discount"),
                       F.avg(as_double("shipping_cost")).alias("mean_shipping")))
-    terms = small_side(suppliers.select("supplier_id", F.col("lead_time_days").alias("contract_lead"),
-                                        F.col("reliability_score").alias("reliability")))
+    terms = suppliers.select("supplier_id", F.col("lead_time_days").alias("contract_lead"),
+                             F.col("reliability_score").alias("reliability"))
     return (delivered.join(terms, "supplier_id", "left")
             .select("supplier_id", "contract_lead", "reliability", "orders", "spend", "mean_actual_lead",
                     "mean_expected_lead", share_pct("n_on_time", "orders").alias("on_time_pct"),
@@ -114,8 +113,8 @@ def lead_time_variability(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
     lead.  Planning safety stock on the stated spread is optimistic wherever
     the delivered spread is wider.
     """
-    terms = small_side(suppliers.select("supplier_id", F.col("lead_time_days").alias("contract_lead"),
-                                        F.col("lead_time_std_dev").alias("stated_std_dev")))
+    terms = suppliers.select("supplier_id", F.col("lead_time_days").alias("contract_lead"),
+                             F.col("lead_time_std_dev").alias("stated_std_dev"))
     late = F.col("lead_time_actual") > F.col("contract_lead")
     return (order_rows(orders).join(terms, "supplier_id", "left")
             .groupBy("supplier_id", "contract_lead", "stated_std_dev")
@@ -274,8 +273,8 @@ def reprice_orders(orders: DataFrame, products: DataFrame, suppliers: DataFrame)
     Rates and weights are carried as exact decimals so the half-even rounding
     to cents acts on the exact amount (200 x 10.01 x 0.95 = 1901.90).
     """
-    terms = small_side(suppliers.select("supplier_id", "volume_discount_threshold_units",
-                                        "volume_discount_pct", "shipping_cost_per_kg"))
+    terms = suppliers.select("supplier_id", "volume_discount_threshold_units",
+                             "volume_discount_pct", "shipping_cost_per_kg")
     cat = products.select("product_id", F.col("unit_cost").alias("catalog_cost"), "weight_kg")
     joined = order_rows(orders).join(cat, "product_id").join(terms, "supplier_id")
     discount = F.col("units_ordered") >= F.col("volume_discount_threshold_units")
@@ -321,7 +320,7 @@ FROM u
 
 def arrival_schedule(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Actual lead, arrival date and lateness per order; on_time as recorded."""
-    terms = small_side(suppliers.select("supplier_id", F.col("lead_time_days").alias("contract_lead")))
+    terms = suppliers.select("supplier_id", F.col("lead_time_days").alias("contract_lead"))
     lead = F.coalesce(F.col("lead_time_actual"), F.greatest(F.lit(1), F.col("contract_lead")))
     return (order_rows(orders).join(terms, "supplier_id", "left")
             .withColumn("lead_actual", lead)
@@ -346,7 +345,7 @@ FROM (SELECT o.*, s.lead_time_days AS contract_lead,
 def order_sizing(opening: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Standard order quantity per stocked key: max(base demand x supply days, MOQ)."""
     keys = unique_rows(opening, ["product_id", "warehouse_id"]).select("product_id", "warehouse_id")
-    terms = small_side(suppliers.select("supplier_id", "moq_units", "volume_discount_threshold_units"))
+    terms = suppliers.select("supplier_id", "moq_units", "volume_discount_threshold_units")
     cat = products.select("product_id", "supplier_id", "base_demand_daily", "supply_days_target")
     units = F.greatest(F.col("base_demand_daily") * F.col("supply_days_target"), F.col("moq_units"))
     return (keys.join(cat, "product_id").join(terms, "supplier_id")
@@ -366,8 +365,8 @@ JOIN products p USING (product_id) JOIN suppliers s ON s.supplier_id = p.supplie
 
 def near_miss_candidates(orders: DataFrame, suppliers: DataFrame, band: float = 0.8) -> DataFrame:
     """Undiscounted orders with band x threshold <= units < threshold (exact decimals)."""
-    terms = small_side(suppliers.select("supplier_id", F.col("volume_discount_threshold_units").alias("threshold"),
-                                        "volume_discount_pct"))
+    terms = suppliers.select("supplier_id", F.col("volume_discount_threshold_units").alias("threshold"),
+                             "volume_discount_pct")
     lower = F.lit(band).cast("decimal(18,6)") * F.col("threshold")
     return (order_rows(orders.filter(~F.col("volume_discount_applied"))).join(terms, "supplier_id")
             .filter((F.col("units_ordered") >= lower)
@@ -430,8 +429,8 @@ def supplier_alternatives_wide(orders: DataFrame, quotes: DataFrame, suppliers:
     q = (unique_rows(quotes, ["product_id", "supplier_id"])
          .select("product_id", F.col("supplier_id").alias("alt_supplier_id"),
                  F.col("unit_cost").alias("quote_cost")))
-    leads = small_side(suppliers.select(F.col("supplier_id").alias("alt_supplier_id"),
-                                        F.col("lead_time_days").alias("alt_lead")))
+    leads = suppliers.select(F.col("supplier_id").alias("alt_supplier_id"),
+                             F.col("lead_time_days").alias("alt_lead"))
     o = order_rows(orders).select("order_id", "product_id", "supplier_id", "units_ordered", "total_cost",
                                   F.col("lead_time_actual").alias("actual_lead"))
     alt_cost = (F.col("quote_cost") * F.col("units_ordered")).cast(MONEY_SUM)

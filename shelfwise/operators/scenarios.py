@@ -19,7 +19,6 @@ from shelfwise.functions.columns import (
     money_sum,
     no_negative_zero,
     norm_text,
-    small_side,
     unique_rows,
 )
 from shelfwise.operators.procurement import (
@@ -110,8 +109,8 @@ def daily_revenue_by_date(sales: DataFrame) -> DataFrame:
 
 def revenue_by_event(sales: DataFrame, events: DataFrame) -> DataFrame:
     """Daily revenue beside every event active that day; quiet days get null event fields."""
-    active = small_side(event_periods(events).filter(F.col("period") == "event")
-                        .select("date", "event_type", F.col("description").alias("event_description")))
+    active = event_periods(events).filter(F.col("period") == "event")
+             .select("date", "event_type", F.col("description").alias("event_description"))
     return (daily_revenue_by_date(sales).join(active, "date", "left")
             .select("date", "daily_revenue", "event_type", "event_description"))
 
@@ -128,8 +127,8 @@ FROM d LEFT JOIN e ON d.date BETWEEN CAST(e.date AS DATE) AND CAST(e.date AS DAT
 def event_impact(sales: DataFrame, events: DataFrame, lookback: int = SPIKE_LOOKBACK) -> DataFrame:
     """Percent change of mean daily revenue during each event against the prior days."""
     # Events that differ in duration alone share their common days, which count once.
-    periods = small_side(event_periods(events, lookback).select("event_date", "event_type", "category",
-                                                                "period", "date").distinct())
+    periods = event_periods(events, lookback).select("event_date", "event_type", "category",
+                                                     "period", "date").distinct()
     joined = daily_revenue_by_date(sales).join(periods, "date")
     means = (joined.groupBy("event_date", "event_type", "category")
              .agg(F.avg(F.when(F.col("period") == "event", as_double("daily_revenue"))).alias("event_mean"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import MONEY_SUM, as_double, count_where, share_pct, small_side, unique_rows
+from shelfwise.functions.columns import MONEY_SUM, as_double, count_where, share_pct, unique_rows
 
 SNAPSHOT_KEY = ["date", "product_id", "warehouse_id"]
 
@@ -128,8 +128,8 @@ def warehouse_utilization(snapshots: DataFrame, warehouses: DataFrame) -> DataFr
     """
     daily = (snapshot_rows(snapshots).groupBy("warehouse_id", "date")
              .agg(F.coalesce(F.sum("units_on_hand"), F.lit(0)).alias("units")))
-    caps = small_side(warehouses.select("warehouse_id", "max_units", "utilization_target_pct",
-                                        "cost_per_unit_per_month"))
+    caps = warehouses.select("warehouse_id", "max_units", "utilization_target_pct",
+                             "cost_per_unit_per_month")
     month = F.trunc("date", "month")
     day_cost = F.col("units") * as_double("cost_per_unit_per_month") / F.dayofmonth(F.last_day("date"))
     over = F.col("units") * 100 > F.col("max_units") * F.col("utilization_target_pct")
@@ -290,7 +290,7 @@ def days_of_cover(snapshots: DataFrame, sales: DataFrame, products: DataFrame, s
               .groupBy("product_id", "warehouse_id", "as_of", "units_on_hand")
               .agg((F.coalesce(F.sum("units"), F.lit(0)) / F.lit(float(window_days))).alias("mean_daily_demand")))
     leads = (products.select("product_id", "supplier_id")
-             .join(small_side(suppliers.select("supplier_id", "lead_time_days")), "supplier_id")
+             .join(suppliers.select("supplier_id", "lead_time_days"), "supplier_id")
              .select("product_id", "lead_time_days"))
     cover = F.try_divide(as_double("units_on_hand"), F.col("mean_daily_demand"))
     return (recent.join(leads, "product_id", "left")
