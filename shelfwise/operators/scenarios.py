@@ -109,8 +109,8 @@ def daily_revenue_by_date(sales: DataFrame) -> DataFrame:
 
 def revenue_by_event(sales: DataFrame, events: DataFrame) -> DataFrame:
     """Daily revenue beside every event active that day; quiet days get null event fields."""
-    active = event_periods(events).filter(F.col("period") == "event")
-             .select("date", "event_type", F.col("description").alias("event_description"))
+    active = (event_periods(events).filter(F.col("period") == "event")
+              .select("date", "event_type", F.col("description").alias("event_description")))
     return (daily_revenue_by_date(sales).join(active, "date", "left")
             .select("date", "daily_revenue", "event_type", "event_description"))
 
