@@ -85,6 +85,23 @@ def movement_grid(keys: DataFrame, demand: DataFrame, events: DataFrame,
             .filter("stocked").drop("stocked"))
 
 
+def default_opening_stock(products: DataFrame, warehouses: DataFrame, cover_days: int = 10) -> DataFrame:
+    """Opening stock of ``cover_days`` of base demand for every product at every warehouse.
+
+    For users who have no opening_stock table.  The few warehouse ids come as
+    one array, a scalar subquery, and are exploded per product.
+    """
+    ids = warehouses.agg(F.collect_set("warehouse_id")).scalar()
+    return (products.withColumn("ids", ids)
+            .select("product_id", F.explode("ids").alias("warehouse_id"),
+                    (F.col("base_demand_daily") * cover_days).cast("long").alias("opening_units")))
+
+
+DEFAULT_OPENING_STOCK_SQL = """
+SELECT p.product_id, w.warehouse_id, CAST(p.base_demand_daily * 10 AS BIGINT) AS opening_units FROM products p, warehouses w
+"""
+
+
 def stock_movements(opening: DataFrame, sales: DataFrame, orders: DataFrame,
                     start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Opening stock, receipts and demand per stocked key and day, zero-filled."""

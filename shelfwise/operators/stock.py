@@ -211,6 +211,35 @@ FROM t LEFT JOIN products p USING (product_id)
 """
 
 
+def inventory_turnover(snapshots: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product and year: the value of the stock held on average and how often it was sold.
+
+    Units are averaged per warehouse over its recorded days, then added up,
+    so days without a snapshot do not lower them.
+    """
+    held = (snapshot_rows(snapshots.filter(F.col("units_on_hand").isNotNull()))
+            .groupBy("product_id", "warehouse_id", F.year("date").alias("year")).agg(F.avg("units_on_hand").alias("units"))
+            .groupBy("product_id", "year").agg(F.sum("units").alias("units")))
+    sold = unique_rows(sales).groupBy("product_id", F.year("date").alias("year")).agg(F.sum("cost").alias("cost"))
+    value = as_double("unit_cost") * F.col("units")
+    cost = F.coalesce("cost", F.lit(0)).cast(MONEY_SUM)
+    return (held.join(products.select("product_id", "unit_cost"), "product_id").join(sold, ["product_id", "year"], "left")
+            .select("product_id", "year", value.alias("mean_stock_value"), cost.alias("cost_of_sales"),
+                    F.try_divide(as_double(cost), value).alias("turnover")))
+
+
+INVENTORY_TURNOVER_SQL = """
+WITH h AS (SELECT product_id, year, sum(units) AS units
+           FROM (SELECT product_id, warehouse_id, year(date) AS year, avg(units_on_hand) AS units
+                 FROM (SELECT DISTINCT * FROM inventory_snapshots) WHERE units_on_hand IS NOT NULL GROUP BY 1, 2, 3) GROUP BY 1, 2),
+s AS (SELECT product_id, year(date) AS year, sum(cost) AS cost FROM (SELECT DISTINCT * FROM sales_records) GROUP BY 1, 2)
+SELECT product_id, CAST(year AS INTEGER) AS year, CAST(unit_cost AS DOUBLE) * units AS mean_stock_value,
+       CAST(coalesce(cost, 0) AS DECIMAL(38,2)) AS cost_of_sales,
+       CAST(coalesce(cost, 0) AS DOUBLE) / NULLIF(CAST(unit_cost AS DOUBLE) * units, 0) AS turnover
+FROM h JOIN products USING (product_id) LEFT JOIN s USING (product_id, year)
+"""
+
+
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """The latest snapshot per (product, warehouse).
 

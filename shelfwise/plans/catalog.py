@@ -103,6 +103,10 @@ JOBS = {
     "revenue_by_customer_type": jobs.revenue_by_customer_type,
     "days_of_cover": jobs.days_of_cover,
     "policy_fill_rate": jobs.policy_fill_rate,
+    "opportunity_rollup": jobs.opportunity_rollup,
+    "default_opening_stock": jobs.default_opening_stock,
+    "demand_plan_fixed_shares": jobs.demand_plan_fixed_shares,
+    "inventory_turnover": jobs.inventory_turnover,
 }
 
 RESULT_SQL = {
@@ -181,4 +185,8 @@ RESULT_SQL = {
     "plan_vs_actual": demand.PLAN_VS_ACTUAL_SQL,
     "revenue_by_customer_type": revenue.REVENUE_BY_CUSTOMER_TYPE_SQL,
     "days_of_cover": stock.DAYS_OF_COVER_SQL,
+    "opportunity_rollup": reports.OPPORTUNITY_SUMMARY_SQL,
+    "default_opening_stock": ledger.DEFAULT_OPENING_STOCK_SQL,
+    "demand_plan_fixed_shares": demand.DEMAND_PLAN_FIXED_SHARES_SQL,
+    "inventory_turnover": stock.INVENTORY_TURNOVER_SQL,
 }

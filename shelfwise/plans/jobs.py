@@ -29,7 +29,8 @@ from shelfwise.operators import (
 )
 from shelfwise.plans import reports
 from shelfwise.sources import io
-from shelfwise.sources.tables import Tables, run_dir
+from shelfwise.sources.schemas import WAREHOUSE_SHARES
+from shelfwise.sources.tables import Tables, read_table, run_dir, shared_dir
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -45,12 +46,11 @@ STORED_DATABASE = "supply"
 def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load the nine tables into stored Parquet catalog tables (and CSV copies); row counts per table.
 
-    Fact tables are bucketed on their de-duplication columns (one bucket per
-    shuffle partition of the session), so reports over
-    ``StoredTables(spark, "supply")`` skip the de-duplication shuffle.
+    Fact tables are bucketed on their de-duplication columns, so reports over
+    ``StoredTables(spark, "supply")`` skip the de-duplication shuffle.  A
+    later run replaces the tables of the one before.
     """
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return io.ingest_tables(spark, folder, run_dir(spark, "ingest"), database=STORED_DATABASE, buckets=buckets)
+    return io.ingest_tables(spark, folder, f"{shared_dir(spark).rstrip('/')}/ingested", database=STORED_DATABASE)
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,6 +115,13 @@ def failure_scenarios_report(spark: SparkSession, folder: str) -> DataFrame:
     return io.read_report(spark, path, _schema(SCENARIOS_SCHEMA))
 
 
+def opportunity_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: what the failure scenarios could save, against spend and revenue, and the remaining-loss goal."""
+    t = _t(spark, folder)
+    rows = reports.scenario_summaries(spark, t.sales, t.snapshots, t.orders, t.products, t.suppliers, t.quotes)
+    return reports.opportunity_summary(rows, t.sales, t.orders)
+
+
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The eight data checks and the overall verdict (at most one failure allowed)."""
     t = _t(spark, folder)
@@ -151,6 +158,14 @@ def _ledger(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.rebuild_snapshots(t.opening, t.sales, t.orders, t.products)
 
 
+def default_opening_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten days of base demand per product and warehouse; the ledger that starts from it is written as a table."""
+    t = _t(spark, folder)
+    opening = ledger.default_opening_stock(t.products, t.warehouses)
+    _written(spark, ledger.rebuild_snapshots(opening, t.sales, t.orders, t.products), "default_stock_ledger")
+    return opening
+
+
 def stock_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Opening stock, receipts and demand per stocked key and day of the span, zero-filled."""
     t = _t(spark, folder)
@@ -246,6 +261,12 @@ def demand_plan_by_capacity(spark: SparkSession, folder: str) -> DataFrame:
     return demand.demand_plan_by_capacity(t.products, t.events, t.opening, t.warehouses)
 
 
+def demand_plan_fixed_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected units split over all warehouses by their planned shares."""
+    t = _t(spark, folder)
+    return demand.demand_plan_fixed_shares(t.products, t.events, read_table(spark, folder, "warehouse_shares", WAREHOUSE_SHARES))
+
+
 def warehouse_utilization(spark: SparkSession, folder: str) -> DataFrame:
     """Stock against capacity per warehouse and month: mean, peak, days over target, holding cost."""
     t = _t(spark, folder)
@@ -403,6 +424,12 @@ def days_of_cover(spark: SparkSession, folder: str) -> DataFrame:
     return stock.days_of_cover(t.snapshots, t.sales, t.products, t.suppliers)
 
 
+def inventory_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and year, the capital tied up in stock and how often that stock was sold."""
+    t = _t(spark, folder)
+    return stock.inventory_turnover(t.snapshots, t.sales, t.products)
+
+
 def reorder_triggers(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot key-days at or below the reorder point with nothing on order."""
     return stock.reorder_triggers(_t(spark, folder).snapshots)

@@ -148,6 +148,19 @@ def opportunity_rollup(summaries: DataFrame, orders: DataFrame, goal_share: floa
     return out
 
 
+def opportunity_summary(summaries: DataFrame, sales: DataFrame, orders: DataFrame, goal_share: float = 0.3) -> DataFrame:
+    """One row: what the scenarios could save, against spend and revenue, and the loss that may remain."""
+    def of_type(kind: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("type") == kind, F.col("amount"))), F.lit(0.0)).alias(kind)
+
+    row = one_row(summaries.agg(F.sum("amount").alias("total_opportunity"), of_type("lost_revenue"), of_type("cost_savings")),
+                  procurement.procurement_totals(orders).select("spend"), revenue.sales_totals(sales).select("total_revenue"))
+    return row.select("total_opportunity", "lost_revenue", "cost_savings",
+                      share_pct("total_opportunity", "spend").alias("pct_of_procurement"),
+                      share_pct("total_opportunity", "total_revenue").alias("pct_of_revenue"),
+                      (F.col("total_opportunity") * goal_share).alias("goal"))
+
+
 def failure_scenarios(spark: SparkSession, sales: DataFrame, snapshots: DataFrame, orders: DataFrame,
                       products: DataFrame, suppliers: DataFrame, quotes: DataFrame) -> DataFrame:
     """Five priced failure scenarios with their shares and the total opportunity against spend."""
@@ -177,6 +190,18 @@ FROM s, t, p
 """
 
 
+OPPORTUNITY_SUMMARY_SQL = f"""
+WITH s AS ({FAILURE_SCENARIOS_REPORT_SQL}), t AS (
+  SELECT sum(amount) AS total_opportunity, sum(amount) FILTER (WHERE type = 'lost_revenue') AS lost_revenue,
+         sum(amount) FILTER (WHERE type = 'cost_savings') AS cost_savings FROM s)
+SELECT *, 100.0 * total_opportunity / (SELECT CAST(sum(total_cost) AS DOUBLE) FROM (SELECT DISTINCT * FROM purchase_orders))
+            AS pct_of_procurement,
+       100.0 * total_opportunity / (SELECT CAST(sum(revenue) AS DOUBLE) FROM (SELECT DISTINCT * FROM sales_records))
+            AS pct_of_revenue, 0.3 * total_opportunity AS goal
+FROM t
+"""
+
+
 def dataset_summary(tables: Tables) -> DataFrame:
     """Table sizes as stored, money totals, rates and checks passed, in one row."""
     def count_of(name: str, alias: str) -> DataFrame:

@@ -41,6 +41,15 @@ def store_table(spark: SparkSession, df: DataFrame, database: str, name: str, fo
     return spark.table(f"{database}.{name}")
 
 
+BUCKET_BYTES = 256 * 1024 * 1024
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of the files under ``path`` by their listing; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.agg(F.sum("length")).first()[0] or 0
+
+
 def ingest_tables(spark: SparkSession, source: str, target: str, names=tuple(TABLE_SCHEMAS),
                   database: str | None = None, buckets: int | None = None) -> DataFrame:
     """Load each table (Parquet wins over CSV, missing ones skipped) into stored tables.
@@ -49,10 +58,12 @@ def ingest_tables(spark: SparkSession, source: str, target: str, names=tuple(TAB
     stored table) and as headered CSV, both overwriting earlier runs, and
     every row is kept.  Without ``database`` a stored table is registered as
     a temporary view of its own name.  With ``database`` it becomes a catalog
-    table ``database.name`` (see ``StoredTables``); with ``buckets`` as well,
-    each fact table is bucketed on the columns that identify its copies, so
-    every later report de-duplicates it without a shuffle.  Returns one row
-    per loaded table with the rows stored and the source format.
+    table ``database.name`` (see ``StoredTables``), and each fact table is
+    bucketed on the columns that identify its copies, so every later report
+    de-duplicates it without a shuffle.  A table gets ``buckets`` buckets, or
+    one for each ``BUCKET_BYTES`` of its source, each written as one file.
+    Returns one row per loaded table with the rows stored and the source
+    format; a folder without any table is an error.
     """
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{target.rstrip('/')}/catalog'")
@@ -66,10 +77,13 @@ def ingest_tables(spark: SparkSession, source: str, target: str, names=tuple(TAB
         df = read_parquet(spark, path, schema) if fmt == "parquet" else read_csv(spark, path, schema)
         stored_path = f"{target.rstrip('/')}/parquet/{name}"
         if database:
-            writer = df.write.mode("overwrite").format("parquet").option("path", stored_path)
-            if buckets and name in DEDUP_COLUMNS:
-                writer = writer.bucketBy(buckets, *DEDUP_COLUMNS[name])
-            writer.saveAsTable(f"{database}.{name}")
+            keys = DEDUP_COLUMNS.get(name)
+            if keys:
+                count = buckets or -(-stored_bytes(spark, path) // BUCKET_BYTES) or 1
+                writer = df.repartition(count, *keys).write.bucketBy(count, *keys)
+            else:
+                writer = df.write
+            writer.mode("overwrite").format("parquet").option("path", stored_path).saveAsTable(f"{database}.{name}")
             stored = spark.table(f"{database}.{name}")
         else:
             write_table(df, target, name, formats=("parquet",))
@@ -77,6 +91,8 @@ def ingest_tables(spark: SparkSession, source: str, target: str, names=tuple(TAB
             stored.createOrReplaceTempView(name)
         write_table(stored, target, name, formats=("csv",))
         rows.append((name, stored.count(), fmt))
+    if not rows:
+        raise FileNotFoundError(f"no table found in {source}")
     return spark.createDataFrame(rows, "table_name string, row_count bigint, source_format string")
 
 
@@ -102,8 +118,11 @@ INGEST_PARQUET_SQL = "\nUNION ALL\n".join(
 
 
 def register_tables(tables: Tables, names=tuple(TABLE_SCHEMAS)) -> None:
-    """Register each table as a temporary view under its own name."""
-    for name in names:
+    """Register each table that is there as a temporary view under its own name."""
+    present = [name for name in names if tables.has(name)]
+    if not present:
+        raise FileNotFoundError(f"no table found in {tables.folder}")
+    for name in present:
         tables.raw(name).createOrReplaceTempView(name)
 
 

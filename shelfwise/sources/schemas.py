@@ -153,6 +153,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "opening_stock": OPENING_STOCK,
 }
 
+# Planned share of each warehouse in demand; kept beside the source tables where a plan needs it.
+WAREHOUSE_SHARES = T.StructType([T.StructField("warehouse_id", T.StringType()), T.StructField("share", T.DecimalType(9, 4))])
+
 # Columns whose equal values mark rows as copies of one another.  Dropping
 # duplicates on these keys is cheaper than hashing whole rows and gives the
 # same result for these tables.

@@ -121,13 +121,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return conform(spark.read.csv(path, header=True), schema)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of ``folder`` (Parquet, else CSV) under its declared schema."""
+def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """A table of ``folder`` (Parquet, else CSV) under ``schema`` or its declared one."""
     found = find_source(folder, name, spark)
     if found is None:
         raise FileNotFoundError(f"no parquet or csv for table {name!r} in {folder}")
     path, fmt = found
-    schema = TABLE_SCHEMAS[name]
+    schema = schema or TABLE_SCHEMAS[name]
     return read_parquet(spark, path, schema) if fmt == "parquet" else read_csv(spark, path, schema)
 
 
@@ -145,6 +145,10 @@ class Tables:
             self._raw[name] = read_table(self.spark, self.folder, name)
         return self._raw[name]
 
+    def has(self, name: str) -> bool:
+        """Whether the table is there."""
+        return name in self._raw or find_source(self.folder, name, self.spark) is not None
+
     def unique(self, name: str) -> DataFrame:
         """The table with identical repeated rows counted once."""
         return unique_rows(self.raw(name), COPY_KEYS.get(name))
@@ -199,6 +203,9 @@ class StoredTables(Tables):
         super().__init__(spark, database)
         self.database = database
 
+    def has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
             self._raw[name] = self.spark.table(f"{self.database}.{name}")

@@ -7,6 +7,8 @@ import os
 import shutil
 from collections import Counter
 
+import pytest
+
 from shelfwise.plans import jobs, reports
 from shelfwise.sources import io
 from shelfwise.sources.schemas import TABLE_SCHEMAS
@@ -137,3 +139,21 @@ def test_csv_columns_are_matched_by_name(spark, scratch):
         out.write("warehouse_id,note,product_id\nWH-EAST,x,USB-00000001\n")
     row = read_csv(spark, path, TABLE_SCHEMAS["opening_stock"]).first()
     assert (row.product_id, row.warehouse_id, row.opening_units) == ("USB-00000001", "WH-EAST", None)
+
+
+def test_sql_over_the_tables_that_exist(spark, sf0001, scratch):
+    shutil.copy(os.path.join(sf0001, "sales_records.parquet"), scratch)
+    got = io.run_sql(spark, Tables(spark, scratch), "SELECT count(*) AS n FROM sales_records")
+    assert got.first().n == Tables(spark, sf0001).sales.count()
+    with pytest.raises(FileNotFoundError):
+        io.run_sql(spark, Tables(spark, os.path.join(scratch, "nothing")), "SELECT 1")
+
+
+def test_a_bucket_is_one_file_and_a_rerun_replaces_it(spark, sf0001, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    Tables(spark, sf0001).sales.repartition(6).write.parquet(os.path.join(src, "sales_records.parquet"))
+    db = "supply_files_" + os.path.basename(scratch).replace("-", "_")
+    for _ in range(2):
+        io.ingest_tables(spark, src, out, database=db, buckets=4)
+        files = [f for f in os.listdir(os.path.join(out, "parquet", "sales_records")) if f.endswith(".parquet")]
+        assert len(files) == 4
