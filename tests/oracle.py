@@ -17,7 +17,7 @@ TABLES = ("products", "suppliers", "warehouses", "external_events", "sales_recor
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in (*TABLES, "warehouse_shares"):
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
