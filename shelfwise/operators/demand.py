@@ -302,7 +302,8 @@ def demand_plan_fixed_shares(products: DataFrame, events: DataFrame, shares: Dat
 
 
 DEMAND_PLAN_FIXED_SHARES_SQL = _weighted_plan_sql("""
-    SELECT p.product_id, s.warehouse_id, round(s.share / (SELECT sum(share) FROM warehouse_shares WHERE share > 0) * 1e9) AS raw
+    SELECT p.product_id, s.warehouse_id,
+           CAST(round(s.share / (SELECT sum(share) FROM warehouse_shares WHERE share > 0) * 1e9) AS BIGINT) AS raw
     FROM products p, warehouse_shares s WHERE s.share > 0""")
 
 
