@@ -110,14 +110,13 @@ def scenario_summaries(spark: SparkSession, sales: DataFrame, snapshots: DataFra
     items = scenarios.scenario_items(sales, snapshots, orders, products, suppliers, quotes)
     per = items.groupBy("scenario").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("affected"),
                                         F.avg("amount").alias("mean_value"))
-    lift = (scenarios.event_demand_lift(sales)
-            .agg(F.avg("lift").alias("mean_lift")).select(F.lit("demand_spike").alias("scenario"), "mean_lift"))
+    mean_lift = scenarios.event_demand_lift(sales).agg(F.avg("lift")).scalar()
     kinds = spark.createDataFrame(
         [(s, "lost_revenue" if s in ("demand_spike", "supply_disruption") else "cost_savings")
          for s in scenarios.SCENARIOS], "scenario string, type string")
-    rows = kinds.join(per, "scenario", "left").join(lift, "scenario", "left")
+    rows = kinds.join(per, "scenario", "left")
     affected = F.coalesce("affected", F.lit(0)).cast("long")
-    mean_value = F.when(affected > 0, F.when(F.col("scenario") == "demand_spike", F.col("mean_lift"))
+    mean_value = F.when(affected > 0, F.when(F.col("scenario") == "demand_spike", mean_lift)
                         .otherwise(F.col("mean_value")))
     return rows.select("scenario", "type", F.coalesce("amount", F.lit(0.0)).alias("amount"),
                        affected.alias("affected"), mean_value.alias("mean_value"))
