@@ -1,36 +1,27 @@
-"""Near-duplicate embeddings by refining a neighbour graph.
+"""Near-duplicate embeddings by exact cosine products within each label.
 
-Every vector starts with its nearest neighbours inside small random blocks of
-vectors that point the same way.  Each round compares the neighbours of a
-vector with one another, since neighbours of neighbours are often neighbours
-too, and keeps the best.  An audit then searches for the true links of a sample
-of vectors; while it finds missing ones, more blocks and rounds follow.
+The vectors of a label are dealt into blocks, and every block meets every block
+of its label once, so no link is missed however rare it is.  The work grows
+with the square of a label's size and is spread over all pairs of blocks.
 
-A list whose entries all lie above the threshold is saturated: there may be
-more.  Lists are therefore enlarged to the whole connected component, whose
-vectors are multiplied block by block, and only counts of links leave a task.
+A group of many near copies has a link for each pair of them.  So only counts
+of links leave a task, and for each vector one other that it is connected with.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import merge_components
 from shelfwise.llm.shared import stored
 
 SIMILARITY = 0.93
-NEIGHBOURS = 10
-BLOCK = 256
-TABLES = 6
-REVERSE = 32
-AUDITED = 200
-LEAST_RECALL = 0.999
-MOST_TURNS = 4
-EDGES = "node long, other long, cosine double"
+# Numbers in a block of vectors, and cosines held at a time.
+BLOCK_VALUES = 1 << 21
+TILE = 1 << 22
 
 
 def unit_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -42,118 +33,68 @@ def unit_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def best_pairs(nodes: np.ndarray, rows: np.ndarray, labels: np.ndarray, groups: np.ndarray, count: int) -> pa.Table:
-    """The ``count`` nearest others of each node among those in its group with its label and length."""
-    order = np.argsort(groups, kind="stable")
-    ends = np.flatnonzero(np.append(np.diff(groups[order]) != 0, True)) + 1
-    found, start = [], 0
-    for end in ends.tolist():
-        part, start = order[start:end], end
-        cosines = rows[part] @ rows[part].T
-        cosines[(labels[part][:, None] != labels[part]) | (nodes[part][:, None] == nodes[part])] = -2
-        k = min(count, len(part))
-        near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-        value = np.take_along_axis(cosines, near, axis=1)
-        keep = value > -2
-        found.append((np.broadcast_to(nodes[part][:, None], near.shape)[keep], nodes[part][near][keep], value[keep]))
-    node, other, cosine = (np.concatenate(x) for x in zip(*found))
-    return pa.table({"node": node, "other": other, "cosine": cosine})
-
-
-def _nearest(edges: DataFrame) -> DataFrame:
-    """The best NEIGHBOURS of each node; equally near ones in an order of its own, so none is in every list."""
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), F.xxhash64("node", "other")))
-    return edges.groupBy("node", "other").agg(F.max("cosine").alias("cosine")).withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).drop("rank")
-
-
-def _seeds(vectors: DataFrame, size: int, turn: int) -> DataFrame:
-    """Nearest neighbours inside blocks of vectors on the same sides of random planes, in several random ways."""
-    bits = max(0, (size // BLOCK).bit_length() - 3)
-
-    @F.pandas_udf("array<long>")
-    def sides(batch: pd.Series) -> pd.Series:
-        rows = unit_rows(pa.array(batch))
-        planes = np.random.default_rng(1000 + turn).standard_normal((rows.shape[1], TABLES * bits))
-        up = (rows @ planes > 0).reshape(len(rows), TABLES, bits)
-        return pd.Series(list((up * (1 << np.arange(bits, dtype=np.int64))).sum(axis=2)))
-
-    placed = stored(vectors.select("node", "label", "width", F.posexplode(sides("embedding")).alias("table", "side")), "vector-sides")
-    counts = stored(placed.groupBy("label", "width", "table", "side").count(), "side-sizes")
-    part = F.pmod(F.xxhash64("node", "table", F.lit(turn)), F.ceil(F.col("count") / BLOCK))
-    blocks = (placed.join(counts, ["label", "width", "table", "side"])
-              .select("node", F.xxhash64("label", "width", "table", "side", part).alias("block")))
-
-    def compare(group: pa.Table) -> pa.Table:
-        nodes = group.column("node").to_numpy()
-        return best_pairs(nodes, unit_rows(group.column("embedding")), np.zeros(len(nodes)), np.zeros(len(nodes)), NEIGHBOURS)
-
-    return blocks.join(vectors.select("node", "embedding"), "node").groupBy("block").applyInArrow(compare, EDGES)
+def connect(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``roots`` after joining the components of each ``a`` and ``b``; a root is the smallest member."""
+    while True:
+        first, second = roots[a], roots[b]
+        if (first == second).all():
+            return roots
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
 
 
-def _refined(edges: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
-    """Better neighbours from comparing all neighbours of each node, in either direction, with one another."""
-    back = edges.select(F.col("other").alias("center"), F.col("node").alias("member"))
-    degrees = stored(back.groupBy("center").count(), "reverse-degrees")
-    slot = F.pmod(F.xxhash64("member"), F.ceil(F.col("count") / REVERSE))
-    members = (edges.select(F.col("node").alias("center"), F.col("other").alias("member"), F.lit(0).cast("long").alias("slot"))
-               .unionByName(back.join(degrees, "center").select("center", "member", slot.alias("slot"))))
-    own = members.select("center", F.col("center").alias("member"), "slot")
-    members = members.unionByName(own).distinct().select(F.xxhash64("center", "slot").alias("meeting"), F.col("member").alias("node"))
+def block_links(unit: np.ndarray, copies: np.ndarray, asking: int, heard: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each vector, copies included, and the first vector it is connected with.
 
-    def compare(group: pa.Table) -> pa.Table:
-        return best_pairs(group.column("node").to_numpy(), unit_rows(group.column("embedding")), group.column("label").to_numpy(),
-                          group.column("meeting").to_numpy(), NEIGHBOURS)
-
-    # Many small meetings share a task's call; vectors of different lengths never meet, as neighbours have equal ones.
-    return (members.join(vectors.select("node", "label", "embedding", "width"), "node")
-            .withColumn("batch", F.pmod("meeting", F.lit(size // 64 + 1))).groupBy("batch", "width").applyInArrow(compare, EDGES))
-
-
-def _missing(vectors: DataFrame, labels: DataFrame, similarity: float, turn: int) -> tuple[DataFrame, float]:
-    """True links of a sample of vectors that lie in different components, and the share that do not."""
-    sample = vectors.orderBy(F.xxhash64("node", F.lit(turn))).limit(AUDITED).select("node", "label", "width", "embedding").toArrow()
-
-    def search(batches):
-        for batch in batches:
-            for width in set(sample.column("width").to_pylist()):
-                mine = sample.filter(pa.compute.equal(sample.column("width"), width))
-                rest = batch.filter(pa.compute.equal(batch.column("width"), width))
-                if rest.num_rows:
-                    close = unit_rows(mine.column("embedding")) @ unit_rows(rest.column("embedding")).T >= similarity
-                    close &= mine.column("label").to_numpy()[:, None] == rest.column("label").to_numpy(zero_copy_only=False)
-                    a, b = np.nonzero(close)
-                    yield pa.RecordBatch.from_pydict({"a": mine.column("node").to_numpy()[a], "b": rest.column("node").to_numpy(zero_copy_only=False)[b]})
-
-    links = stored(vectors.select("node", "label", "width", "embedding").mapInArrow(search, "a long, b long").where("a <> b"), "audit")
-    roots = links.join(labels.toDF("a", "root_a"), "a").join(labels.toDF("b", "root_b"), "b")
-    total, found = roots.agg(F.count("*"), F.count_if(F.col("root_a") == F.col("root_b"))).first()
-    return links, found / total if total else 1.0
-
-
-def _link_counts(vectors: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
-    """(node, links): how many vectors of its component, copies included, each vector is linked with."""
-    sizes = stored(labels.groupBy("root").count().where("count > 1"), "component-sizes")
-    rows = stored(labels.join(sizes, "root").withColumn("parts", F.ceil(F.col("count") / BLOCK)), "linked-vectors")
-    mine = F.pmod(F.xxhash64("node"), F.col("parts"))
+    The first ``asking`` vectors are compared with those from ``heard`` on; each pair counts once.
+    """
+    links, roots = np.zeros(len(unit), dtype=np.int64), np.arange(len(unit))
+    step = max(1, TILE // len(unit))
+    for start in range(0, asking, step):
+        begin = max(start, heard)
+        a, b = np.nonzero(unit[start:min(start + step, asking)] @ unit[begin:].T >= similarity)
+        a, b = a + start, b + begin
+        a, b = a[a < b], b[a < b]
+        if len(a):
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
+            roots = connect(roots, a, b)
+    return links, roots
+
+
+def _links(vectors: DataFrame, size: int, similarity: float, block_values: int) -> DataFrame:
+    """(node, links, other): for each pair of blocks, how many vectors a vector is linked with and one it is connected with."""
+    parts = F.ceil(F.col("count") * F.col("width") / block_values)
+    sizes = stored(vectors.groupBy("label", "width").count().select("label", "width", parts.alias("parts")), "label-sizes")
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    # Each block of a component meets every block of it; small components share a call.
-    asked = rows.select("node", "root", mine.alias("row"), every.alias("column"), F.lit(True).alias("asks"))
-    heard = rows.select("node", "root", every.alias("row"), mine.alias("column"), F.lit(False).alias("asks"))
-    groups = F.when(F.col("parts") > 1, F.xxhash64("root", "row", "column"))
+    rows = (vectors.join(sizes, ["label", "width"]).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+            .select("*", every.alias("met")))
+    # Labels of one block share a task's call.
+    pair = F.xxhash64("label", F.least("part", "met"), F.greatest("part", "met"))
+    meeting = F.when(F.col("parts") > 1, pair).otherwise(F.pmod(F.xxhash64("label"), F.lit(size // 1024 + 1)))
 
-    def count(group: pa.Table) -> pa.Table:
-        unit, asks = unit_rows(group.column("embedding")), group.column("asks").to_numpy()
-        root, node, copies = (group.column(c).to_numpy() for c in ("root", "node", "copies"))
-        close = (unit[asks] @ unit[~asks].T >= similarity) & (root[asks][:, None] == root[~asks]) & (node[asks][:, None] != node[~asks])
-        return pa.table({"node": node[asks], "links": (close * copies[~asks]).sum(axis=1).astype(np.int64)})
-
-    both = asked.unionByName(heard).join(rows.select("node", "parts"), "node")
-    spread = F.coalesce(groups, F.pmod(F.xxhash64("root"), F.lit(1 << 20)))
-    return (both.withColumn("meeting", spread).join(vectors.select("node", "copies", "embedding"), "node")
-            .groupBy("meeting").applyInArrow(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links")))
-
-
-def near_duplicate_vectors(table: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("label", "ascending"), ("least", "ascending"), ("greatest", "ascending"), ("part", "ascending"), ("node", "ascending")])
+        unit = unit_rows(group.column("embedding"))
+        node, copies, part, *pairs = (group.column(c).to_numpy() for c in ("node", "copies", "part", "label", "least", "greatest"))
+        ends = np.flatnonzero(np.append(np.any([np.diff(p) != 0 for p in pairs], axis=0), True)) + 1
+        links, other, start = np.empty(len(node), np.int64), np.empty(len(node), np.int64), 0
+        for end in ends.tolist():
+            here, start = slice(start, end), end
+            least, greatest = pairs[1][here], pairs[2][here]
+            asking = np.count_nonzero(part[here] == least)
+            links[here], roots = block_links(unit[here], copies[here], asking, asking if least[0] < greatest[0] else 0, similarity)
+            other[here] = node[here][roots]
+        linked = links > 0
+        return pa.table({"node": node[linked], "links": links[linked], "other": other[linked]})
+
+    return (rows.select("node", "copies", "embedding", "label", "width", "part", F.least("part", "met").alias("least"),
+                        F.greatest("part", "met").alias("greatest"), meeting.alias("meeting"))
+            .groupBy("meeting", "width").applyInArrow(compare, "node long, links long, other long"))
+
+
+def near_duplicate_vectors(table: DataFrame, similarity: float = SIMILARITY, block_values: int = BLOCK_VALUES) -> DataFrame:
     """Vectors of equal label linked by a cosine of ``similarity`` or more, and the groups that links connect.
 
     Returns one row per input row: vec_id, n_links (other vectors linked
@@ -168,19 +109,10 @@ def near_duplicate_vectors(table: DataFrame, similarity: float = SIMILARITY) ->
                                "embedding", F.coalesce(F.expr(usable), F.lit(False)).alias("usable")), "vectors")
     same = rows.where("usable").groupBy("label", "embedding").agg(F.min("row").alias("node"), F.count("*").alias("copies"))
     vectors = stored(same.withColumn("width", F.size("embedding")), "distinct-vectors")
-    size = vectors.count()
-    labels = stored(vectors.select("node", F.col("node").alias("root")), "labels")
-    edges = None
-    for turn in range(MOST_TURNS if size else 0):
-        seeds = _seeds(vectors, size, turn)
-        edges = stored(_nearest(seeds if edges is None else edges.unionByName(seeds)), "neighbours")
-        edges = stored(_nearest(edges.unionByName(_refined(edges, vectors, size))), "neighbours")
-        labels = merge_components(labels, edges.where(F.col("cosine") >= similarity).select(F.col("node").alias("a"), F.col("other").alias("b")))
-        links, recall = _missing(vectors, labels, similarity, turn)
-        labels = merge_components(labels, links)
-        if recall >= LEAST_RECALL:
-            break
-    counts = stored(_link_counts(vectors, labels, similarity), "link-counts")
+    links = stored(_links(vectors, vectors.count(), similarity, block_values), "links")
+    labels = merge_components(stored(vectors.select("node", F.col("node").alias("root")), "labels"),
+                              links.where("node <> other").select(F.col("node").alias("a"), F.col("other").alias("b")))
+    counts = stored(links.groupBy("node").agg(F.sum("links").alias("links")), "link-counts")
     nodes = stored(labels.join(counts, "node", "left").join(vectors.select("node", "copies", "label", "embedding"), "node"), "vector-groups")
     groups = rows.join(nodes.drop("copies"), ["label", "embedding"], "left").where("usable").select("row", "node")
     known = groups.join(nodes.select("node", "root", "copies", F.coalesce("links", F.lit(0)).alias("links")), "node").drop("node")

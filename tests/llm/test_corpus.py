@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,7 +144,8 @@ def test_near_duplicate_vectors(spark):
     rows = [(i, v.tolist(), i % 2) for i, v in enumerate(base)]
     rows += [(1000 + i, (base[0] + 0.05 * rng.standard_normal(16)).tolist(), 0) for i in range(40)] + [(2000 + i, base[1].tolist(), 1) for i in range(5)]
     odd = [(3000, None, 0), (3001, [0.0] * 16, 0), (3002, [float("nan")] * 16, 0), (3003, base[0].tolist(), None), (3004, [1.0, None], 0), (3005, [], 0)]
-    found = {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")).collect()}
+    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(table).collect()}
     unit = np.array([r[1] for r in rows])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     label = np.array([r[2] for r in rows])
@@ -151,6 +153,19 @@ def test_near_duplicate_vectors(spark):
     assert [found[r[0]].n_links for r in rows] == links.tolist()
     assert found[1039].component_id == 0 and found[2004].component_id == 1
     assert all(found[i].n_links == 0 and found[i].kept for i, _, _ in odd)
+    assert {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(table, block_values=500).collect()} == found
+
+
+def test_rare_links_among_many_vectors(spark):
+    rng = np.random.default_rng(8)
+    unit = rng.standard_normal((12_000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    aside = rng.standard_normal((300, 64))
+    aside -= (aside * unit[:300]).sum(axis=1, keepdims=True) * unit[:300]
+    near = 0.94 * unit[:300] + np.sqrt(1 - 0.94 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(12_300), "embedding": [*unit, *near], "label": np.zeros(12_300, np.int64)}))
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicate_vectors(table).collect()}
+    assert found == {i: (int(i < 300 or i >= 12_000), i - 12_000 if i >= 12_000 else i) for i in range(12_300)}
 
 
 def test_scores_on_held_out_labels(spark, data_root, docs):
