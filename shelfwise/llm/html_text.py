@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head title script style template noscript iframe object svg math audio video canvas datalist".split())
+# Any other start tag or text ends the head.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Blank lines around a block: 1 for paragraphs and the like, 0 for a plain new line.
 BLOCKS = dict.fromkeys("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split(), 1) | dict.fromkeys(
     "html body div article section nav header footer main aside address form fieldset li dt dd tr td th caption details summary "
@@ -101,6 +103,8 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         """Close what the tag implies closed, then open the element."""
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close(self.open.pop())
         if tag in ENDS:
             self._end(*ENDS[tag])
         if tag in BLOCKS and tag not in ("html", "body"):
@@ -138,6 +142,8 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         """Add visible text, white space collapsed outside preformatted elements."""
+        if self.open[-1].tag == "head" and SPACE.sub("", data):
+            self._close(self.open.pop())
         if self.open[-1].hidden or not data:
             return
         words = self.boxes[-1].words

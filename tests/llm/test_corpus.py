@@ -185,3 +185,10 @@ def test_visible_text():
     assert visible_text(page) == "Hi there&\n\ntwo\n\n- a\n- b\n  1. c\n\nName       N\nlong name  1\n\na\n  b"
     assert visible_text(None) == visible_text("<!-- only -->") == ""
     assert visible_text("<div>" * 5000 + "deep") == "deep"
+
+
+def test_pages_that_leave_out_the_end_of_the_head():
+    assert visible_text("<html><head><title>x</title><p>Text") == "Text"
+    assert visible_text("<head>\n<meta charset=utf-8><style>p {}</style>\n<script>no</script> Plain <b>text</b>") == "Plain text"
+    assert visible_text("<head><title>x</title><noscript><p>no</noscript></head><body>Text") == "Text"
+    assert visible_text("<head><html><head><title>x</title>Text") == "Text"
