@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head title script style template noscript iframe object svg math audio video canvas datalist".split())
+UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas datalist".split())
+# Parts of drawings and formulas that are not shown where they stand, and those that stand apart from their neighbours.
+DRAWN = ("svg", "math")
+UNDRAWN = frozenset("annotation annotation-xml clippath defs desc marker mask metadata mphantom pattern symbol".split())
+APART = frozenset("text mtd mfrac".split())
 # Any other start tag or text ends the head.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Blank lines around a block: 1 for paragraphs and the like, 0 for a plain new line.
@@ -31,7 +35,7 @@ ENDS = {"li": (frozenset(["li"]), LISTS), "dt": (frozenset(["dt", "dd"]), frozen
         "td": (frozenset(["td", "th"]), TABLE), "th": (frozenset(["td", "th"]), TABLE), "tr": (frozenset(["tr"]), TABLE),
         "thead": (frozenset(["thead", "tbody"]), TABLE), "tbody": (frozenset(["thead", "tbody"]), TABLE), "tfoot": (frozenset(["tbody"]), TABLE),
         "option": (frozenset(["option"]), frozenset(["select"])), "body": (frozenset(["head"]), frozenset())}
-PARAGRAPH_LIMITS = frozenset("td th li button table caption".split())
+PARAGRAPH_LIMITS = frozenset("td th li button table caption foreignobject".split())
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 WIDEST_COLUMN = 60
@@ -109,7 +113,7 @@ class Page(HTMLParser):
             self._end(*ENDS[tag])
         if tag in BLOCKS and tag not in ("html", "body"):
             self._end(frozenset(["p"]), PARAGRAPH_LIMITS)
-        hidden = self.open[-1].hidden or tag in UNSEEN
+        hidden = self.open[-1].hidden or tag in UNSEEN or (tag in UNDRAWN and self._nearest(DRAWN) is not None)
         if attrs and not hidden:
             values = dict(attrs)
             hidden = "hidden" in values or bool(HIDING.search(values.get("style") or ""))
@@ -120,6 +124,8 @@ class Page(HTMLParser):
                 self.boxes[-1].end_line(0)
             elif tag == "img":
                 self.handle_data(dict(attrs).get("alt") or "")
+            elif (tag in APART or self.open[-1].tag == "mfrac") and self._nearest(DRAWN):
+                self.handle_data(" ")
         if tag in VOID:
             return
         element = Element(tag, hidden)
@@ -201,6 +207,8 @@ class Page(HTMLParser):
             self.boxes[-1].gap = 1
         elif element.tag in BLOCKS:
             self.boxes[-1].end_line(self._gap(element.tag))
+        elif element.tag in APART and self._nearest(DRAWN):
+            self.handle_data(" ")
 
     def text(self) -> str:
         """The page's text after the end of the input."""

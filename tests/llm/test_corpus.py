@@ -187,6 +187,15 @@ def test_visible_text():
     assert visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_text_of_formulas_and_drawings():
+    formula = ("<p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>"
+               "<annotation encoding='tex'>no</annotation></semantics></math> holds")
+    assert visible_text(formula) == "So x= 1 2 holds"
+    drawing = "<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><path d='M0 0'/><text>Inlet</text><text>Pump</text></svg>"
+    assert visible_text(f"<p>See {drawing}there") == "See Inlet Pump there"
+    assert visible_text("<desc>shown</desc>") == "shown"
+
+
 def test_pages_that_leave_out_the_end_of_the_head():
     assert visible_text("<html><head><title>x</title><p>Text") == "Text"
     assert visible_text("<head>\n<meta charset=utf-8><style>p {}</style>\n<script>no</script> Plain <b>text</b>") == "Plain text"
