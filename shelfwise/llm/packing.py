@@ -1,10 +1,11 @@
 """Packing of tokenised documents into as few training sequences as possible.
 
-Pieces are dealt into groups and packed in each by best fit, longest first.  A
-lower bound from dual feasible functions certifies how many sequences any
-packing needs.  Groups that leave wide gaps give up the pieces of those
-sequences, which are dealt anew into fewer groups and packed again, until the
-total meets the bound or what is left fits in one group or stops shrinking.
+Pieces are dealt into groups of about as many tokens and packed in each by best
+fit, longest first.  A lower bound from dual feasible functions certifies how
+many sequences any packing needs, of a group and of all pieces.  Groups above
+their bound and sequences with wide gaps give up their pieces, which are dealt
+anew and packed again, until the total meets the bound, what is left fits in
+one group, or packing again saves no sequence.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import bisect
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,11 @@ from shelfwise.llm.shared import stored
 from shelfwise.llm.tokens import END_OF_DOCUMENT, encoder
 
 SEQUENCE_TOKENS = 4096
-GROUP_PIECES = 1000
+# A group holds the tokens of this many full sequences.
+GROUP_SEQUENCES = 256
 # A sequence is settled when at most one in WIDE of its places is free.
 WIDE = 128
-PLACED = "doc_id {id}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, filled long"
+PLACED = "doc_id {id}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, again boolean"
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -101,32 +104,39 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     counts = np.zeros(size + 1, dtype=np.int64)
     for row in by_length:
         counts[row["length"]] = row["count"]
-    needed, loose = least_bins(counts, size), int(counts.sum())
-    done, used, turn = None, 0, 0
-    while loose:
-        groups = -(-loose // GROUP_PIECES)
+    needed, tokens = least_bins(counts, size), int((counts * np.arange(size + 1)).sum())
+    if not tokens:
+        return pieces.selectExpr("*", "0L as sequence_id", "0L as offset")
+    # ``before`` is the last packing of the pieces that are packed again, into ``most`` sequences.
+    done, used, before, most, turn = [], 0, None, 0, 0
+    while True:
+        groups = -(-tokens // (size * GROUP_SEQUENCES))
 
         def pack(group: pa.Table) -> pa.Table:
             group = group.sort_by([("length", "descending"), ("ids_crc32", "ascending"), ("doc_id", "ascending"), ("piece", "ascending")])
-            bins, offsets, filled = best_fit(group.column("length").to_numpy(), size)
-            first = (turn << 56) + (group.column("group")[0].as_py() << 24)
+            lengths = group.column("length").to_numpy()
+            bins, offsets, filled = best_fit(lengths, size)
+            above = len(filled) > least_bins(np.bincount(lengths, minlength=size + 1), size)
+            first = (turn << 50) + (group.column("group")[0].as_py() << 24)
             out = group.select(["doc_id", "piece", "start", "length", "ids_crc32"])
-            for name, values in (("sequence_id", first + bins), ("offset", offsets), ("filled", filled[bins])):
-                out = out.append_column(name, pa.array(values, pa.int64()))
+            for name, values in (("sequence_id", first + bins), ("offset", offsets), ("again", above | (filled[bins] < size - size // WIDE))):
+                out = out.append_column(name, pa.array(values))
             return out
 
         dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(turn)), F.lit(groups)))
         packed = stored(dealt.groupBy("group").applyInArrow(pack, PLACED.format(id=kind)), "packed")
-        settled = F.col("filled") >= size - size // WIDE
-        full, total, still = packed.agg(F.count_if(settled & (F.col("offset") == 0)), F.count_if(F.col("offset") == 0), F.count_if(~settled)).first()
-        last = used + total <= needed or groups == 1 or still > loose / 2
-        kept = packed if last else packed.where(settled)
-        done = kept if done is None else done.unionByName(kept)
-        if last:
+        total, left, tokens = packed.agg(F.count_if(F.col("offset") == 0), F.count_if(F.col("again") & (F.col("offset") == 0)),
+                                         F.sum(F.when(F.col("again"), F.col("length")).otherwise(0))).first()
+        if before is not None and total >= most:
+            done.append(before)
             break
-        pieces = packed.where(~settled).drop("sequence_id", "offset", "filled")
-        used, loose, turn = used + full, still, turn + 1
-    return pieces.selectExpr("*", "0L as sequence_id", "0L as offset") if done is None else done.drop("filled")
+        if used + total <= needed or groups == 1 or not left:
+            done.append(packed)
+            break
+        done.append(packed.where("not again"))
+        before, most, used, turn = packed.where("again"), left, used + total - left, turn + 1
+        pieces = before.drop("sequence_id", "offset", "again")
+    return reduce(DataFrame.unionByName, done).drop("again")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -93,6 +93,16 @@ def test_packing(docs, nothing):
     assert packing.pack_documents(nothing, vocabulary_path()).count() == 0
 
 
+def test_short_pieces_fill_their_sequences(spark):
+    for count, length, size in ((20_000, "1L", 4096), (40_000, "id % 13 + 1", 64)):
+        pieces = spark.range(count).selectExpr("id as doc_id", "0 as piece", "0L as start", f"{length} as length", "id as ids_crc32")
+        packed = packing.pack_pieces(pieces, size).groupBy("sequence_id").agg(F.sum("length").alias("filled"), F.max(F.expr("offset + length")).alias("end"))
+        ends = packed.collect()
+        assert all(r.filled == r.end <= size for r in ends)
+        assert sum(r.filled for r in ends) == pieces.agg(F.sum("length")).first()[0]
+        assert len(ends) == -(-sum(r.filled for r in ends) // size)
+
+
 def test_bin_bound_is_never_above_a_packing():
     rng = np.random.default_rng(3)
     for _ in range(50):
