@@ -8,6 +8,7 @@ from shelfwise.llm import (embedding_dedup, exact_dedup, html_text, mixing, near
                            toxicity, training_order)
 from shelfwise.llm.shared import table
 from shelfwise.llm.tokens import vocabulary_path
+from shelfwise.sources.tables import run_dir
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,8 +47,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All token sequences in their order of training."""
-    return training_order.training_order(table(spark, folder, "documents"), vocabulary_path())
+    """All token sequences with their place in the order of training, written in shards to the shared folder."""
+    order = training_order.training_order(table(spark, folder, "documents"), vocabulary_path())
+    return training_order.write_shards(order, run_dir(spark, "training-shards"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,14 +82,18 @@ def training_order(docs: DataFrame, vocabulary: str, tokens: int = SEQUENCE_TOKE
 
     placed = (numbered.join(files, "file").withColumn("slot", slot(F.col("before") + F.col("row")))
               .withColumn("shard", F.floor(F.col("slot") / stride)))
-    return (placed.repartitionByRange("shard").sortWithinPartitions("slot")
+    return (placed.repartitionByRange("shard").sortWithinPartitions("shard", "slot")
             .select("shard", "slot", "doc_id", "piece", (F.octet_length("ids") / 2).cast("int").alias("length"),
                     F.rpad("ids", 2 * tokens, F.lit(b"\0")).alias("ids")))
 
 
-def write_shards(order: DataFrame, path: str) -> None:
-    """Write one file per shard; a task that is run again replaces its own output only."""
-    order.write.partitionBy("shard").parquet(path)
+def write_shards(order: DataFrame, path: str) -> DataFrame:
+    """Write one file per shard, in order of slots, and return the table read back.
+
+    A task that is run again replaces its own output only.
+    """
+    order.write.option("compression", "zstd").partitionBy("shard").parquet(path)
+    return order.sparkSession.read.schema(order.schema).parquet(path).select(order.columns)
 
 
 def resume(shards: DataFrame, slot: int, stride: int = SHARD_SEQUENCES) -> DataFrame:

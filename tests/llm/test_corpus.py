@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,6 +149,19 @@ def test_training_order(docs, nothing):
     assert training_order.training_order(nothing, vocabulary_path()).count() == 0
 
 
+def test_resuming_from_written_shards(docs, nothing, scratch):
+    order = training_order.training_order(docs, vocabulary_path(), tokens=64, stride=100)
+    shards = training_order.write_shards(order, f"{scratch}/shards")
+    rows = sorted(order.collect(), key=lambda r: r.slot)
+    assert len(rows) > 300 and sorted(shards.collect(), key=lambda r: r.slot) == rows
+    assert sorted(training_order.resume(shards, 150, stride=100).collect(), key=lambda r: r.slot) == rows[150:]
+    for shard in range(-(-len(rows) // 100)):
+        file, = (f for f in os.listdir(f"{scratch}/shards/shard={shard}") if f.endswith(".parquet"))
+        slots = pq.ParquetFile(f"{scratch}/shards/shard={shard}/{file}").read(["slot"]).column("slot").to_pylist()
+        assert slots == [r.slot for r in rows[100 * shard:100 * shard + 100]]
+    assert training_order.write_shards(training_order.training_order(nothing, vocabulary_path()), f"{scratch}/none").count() == 0
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((300, 16))
