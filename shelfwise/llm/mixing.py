@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.shared import body, stored
@@ -55,6 +55,14 @@ def mixing_exponent(totals: DataFrame, most_repeats: float, most_entropy: float
     return high
 
 
+def document_uses(repeats: Column, at: Column, least: int) -> Column:
+    """How often a document at ``at`` (0 to 1) in its source's permutation is used, ``least`` times or more.
+
+    It is used in turn t when t passes and its place come before the source's repeats.
+    """
+    return F.greatest(F.ceil(repeats - at - 1e-9), F.lit(least)).cast("int")
+
+
 def mix_sources(docs: DataFrame, most_repeats: float = MOST_REPEATS, most_entropy: float | None = None,
                 token_budget: int | None = None, block_tokens: int = BLOCK_TOKENS, seed: int = 0) -> DataFrame:
     """The order of training: one row for each use of a document.
@@ -87,8 +95,7 @@ def mix_sources(docs: DataFrame, most_repeats: float = MOST_REPEATS, most_entrop
     inside = F.sum("tokens").over(Window.partitionBy("source", "range").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1))
     placed = (sized.withColumn("inside", F.coalesce(inside, F.lit(0))).join(starts, ["source", "range"])
               .withColumn("at", (F.col("before") + F.col("inside")) / F.col("source_tokens")))
-    # A document is used in turn t when t passes and its place in the permutation come before the source's repeats.
-    uses = F.ceil(F.col("repeats") - F.col("at") - 1e-9).cast("int")
+    uses = document_uses(F.col("repeats"), F.col("at"), least=0 if token_budget else 1)
     used = (placed.where(uses > 0).withColumn("turn", F.explode(F.sequence(F.lit(0), uses - 1)))
             .withColumn("block", F.least(F.floor((F.col("turn") + F.col("at")) / F.col("repeats") * blocks), F.lit(blocks - 1)).cast("long")))
     shuffled = Window.partitionBy("block").orderBy(F.xxhash64("order", "turn"), "doc_id")

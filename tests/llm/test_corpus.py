@@ -126,6 +126,12 @@ def test_source_mix(spark, docs, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_the_last_document_of_a_huge_source_is_used(spark):
+    last = F.lit(1 - 5e-10)
+    uses = spark.range(1).select(*(mixing.document_uses(F.lit(r), last, least) for r, least in ((1.0, 1), (2.0, 1), (0.5, 0)))).first()
+    assert tuple(uses) == (1, 1, 0)
+
+
 def test_shards(spark, docs, nothing):
     rows = [(i, "x" * (i % 97), "en", "hot" if i % 3 else "cold") for i in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
