@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.llm import (embedding_dedup, exact_dedup, html_text, mixing, near_dedup, packing, quality, sharding,
-                           toxicity, training_order)
+from shelfwise.llm import (clustering, decontamination, embedding_dedup, exact_dedup, html_text, mixing, near_dedup, packing,
+                           quality, sharding, source_audit, toxicity, training_order)
 from shelfwise.llm.shared import table
 from shelfwise.llm.tokens import vocabulary_path
 from shelfwise.sources.tables import run_dir
@@ -60,3 +60,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of nearly parallel embeddings with the same label, and which of each stays."""
     return embedding_dedup.near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in items of the benchmark, and in which."""
+    return decontamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster among 16, its distance and the clusters' spread."""
+    return clustering.cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their use of words, and the terms that mark each."""
+    return source_audit.source_divergence(table(spark, folder, "documents"))
