@@ -29,7 +29,7 @@ MOST_PARTIAL_ROWS = 1_000_000
 # Texts are cut into terms in slices of about this many bytes.
 SLICE_BYTES = 16 << 20
 # Cells (sources x terms) of one block's table.
-BLOCK_CELLS = 4_000_000
+BLOCK_CELLS = 250_000
 
 COUNTS = "lang string, source string, term string, uses long, docs long"
 

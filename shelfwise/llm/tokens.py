@@ -30,7 +30,9 @@ class WordIds(dict):
     """Ids by word, as little-endian unsigned 32-bit bytes; a missing word is encoded on first use.
 
     Words of letters alone need no splitting and, in lower case, no
-    normalisation, so they go straight to the vocabulary's merges.
+    normalisation, so they go straight to the vocabulary's merges.  A final
+    full stop or comma is encoded apart only if the word before it is all
+    letters once normalised; a mark left by that would join the stop.
     """
 
     def __init__(self, path: str):
@@ -46,7 +48,7 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
+        if word[-1:] in (".", ",") and unicodedata.normalize("NFC", word[:-1]).lower().isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word.isalpha():
             ids = np.array([token.id for token in self.model.tokenize(word.lower())], dtype="<u4").tobytes()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,28 @@ def test_token_ids_equal_the_tokenizers():
         assert encode.encode(text) == encode.words.whole(text)
 
 
+def test_token_ids_of_random_words_in_many_scripts():
+    rng = random.Random(8)
+    encode = TextEncoder(vocabulary_path())
+    scripts = ["abcXYZ", "éÉİıŞşĞÇñ\u0301\u0307", "कखग\u093c\u093e\u094d", "אבג\u05b8", "ابج\u064b", "ΑΣςσά", "иЙё\u0306", "ไทย\u0e31", "日本語", "한국\u1100\u1161", "ﬁŉǰẞ", "09²½"]
+    every = "".join(scripts)
+    for _ in range(20_000):
+        letters = rng.choice([*scripts, every])
+        word = "".join(rng.choices(letters, k=rng.randint(1, 6))) + rng.choice(["", ".", ",", "!", ".,"])
+        assert encode.encode(word) == encode.words.whole(word), ascii(word)
+    for text in ("TÜRKİYE CUMHURİYETİ,", "ŞİRKETİ.", "क़,"):
+        assert encode.encode(text) == encode.words.whole(text)
+
+
+def test_pieces_of_packed_documents_hold_the_tokenizers_ids(docs):
+    whole = TextEncoder(vocabulary_path()).words.whole
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    for r in packing.pack_documents(docs, vocabulary_path()).collect():
+        ids = np.append(np.frombuffer(whole(texts[r.doc_id]), dtype="<u4"), np.uint32(1)).astype("<u4")
+        assert r.start == 4096 * r.piece and r.length == min(4096, len(ids) - r.start)
+        assert r.ids_crc32 == zlib.crc32(ids[r.start:r.start + r.length].tobytes())
+
+
 def test_packing(docs, nothing):
     pieces = sorted(packing.pack_documents(docs, vocabulary_path()).collect(), key=lambda r: (r.sequence_id, r.offset))
     ends: dict[int, int] = {}
