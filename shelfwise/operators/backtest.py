@@ -14,6 +14,8 @@ policy's orders as receipts, which reproduces the fold's stock exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,10 +54,14 @@ def policy_keys(opening: DataFrame, products: DataFrame, suppliers: DataFrame,
     return keys.withColumn("multiplier", F.explode(ms)).withColumn("reorder_point", rp)
 
 
-def _fold(days: F.Column, opening: F.Column, reorder_point: F.Column, order_units: F.Column,
-          lead: F.Column) -> F.Column:
-    """Replay the policy over ``days`` (sorted structs of date and demand)."""
-    can_order = reorder_point.isNotNull() & order_units.isNotNull() & lead.isNotNull()
+def _fold(days: F.Column, opening: F.Column, order_units: F.Column, lead: F.Column, reorder_point: Callable[[F.Column], F.Column],
+          arrives: Callable[[F.Column], F.Column]) -> F.Column:
+    """Replay the policy over ``days`` (sorted structs of date and demand).
+
+    ``reorder_point`` gives the level that holds on a day, ``arrives`` the day
+    on which an order due at a date really comes.
+    """
+    can_order = order_units.isNotNull() & lead.isNotNull()
     init = F.struct(opening.cast("long").alias("stock"), F.lit(0).cast("long").alias("open_units"),
                     F.lit(None).cast("date").alias("arrival"),
                     F.array().cast(f"array<{ORDER}>").alias("orders"),
@@ -63,12 +69,12 @@ def _fold(days: F.Column, opening: F.Column, reorder_point: F.Column, order_unit
                     F.lit(0).cast("long").alias("lost"))
 
     def step(acc, day):
-        arrives = acc["arrival"].isNotNull() & (acc["arrival"] <= day["date"])
-        available = acc["stock"] + F.when(arrives, acc["open_units"]).otherwise(0)
+        arrived = acc["arrival"].isNotNull() & (acc["arrival"] <= day["date"])
+        available = acc["stock"] + F.when(arrived, acc["open_units"]).otherwise(0)
         stock = F.greatest(available - day["demand"], F.lit(0).cast("long"))
-        still_open = acc["arrival"].isNotNull() & ~arrives
-        place = can_order & (stock <= reorder_point) & ~still_open
-        arrival = F.date_add(day["date"], lead)
+        still_open = acc["arrival"].isNotNull() & ~arrived
+        place = can_order & F.coalesce(stock <= reorder_point(day), F.lit(False)) & ~still_open
+        arrival = arrives(F.date_add(day["date"], lead))
         return F.struct(
             stock.alias("stock"),
             F.when(place, order_units).when(still_open, acc["open_units"]).otherwise(0).cast("long")
@@ -83,28 +89,40 @@ def _fold(days: F.Column, opening: F.Column, reorder_point: F.Column, order_unit
     return F.aggregate(days, init, step)
 
 
-def replay(keys: DataFrame, sales: DataFrame, start=SPAN_START, end=SPAN_END,
-           demand: DataFrame | None = None) -> DataFrame:
-    """One row per key (and multiplier) with the policy's orders and stockout days."""
-    if demand is None:
-        demand = daily_demand(sales, start, end)
-    extra = [c for c in keys.columns if c not in (*KEY, "opening_units")]
-    ev = keys.sparkSession.createDataFrame(
+def demand_grid(keys: DataFrame, demand: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Demand per key and day of the span, 0 on days without sales; further columns of ``keys`` are kept."""
+    none = keys.sparkSession.createDataFrame(
         [], "product_id string, warehouse_id string, date date, receipts long, on_order_change long")
-    base = keys.select(*KEY, "opening_units").distinct()
-    grid = movement_grid(base, demand, ev, start, end)
-    days = (grid.groupBy(*KEY)
-            .agg(F.array_sort(F.collect_list(F.struct("date", "demand"))).alias("days")))
-    joined = keys.join(days, KEY)
-    result = _fold(F.col("days"), F.col("opening_units"), F.col("reorder_point"), F.col("order_units"),
-                   F.col("lead"))
+    return movement_grid(keys, demand, none, start, end)
+
+
+def replay_days(keys: DataFrame, days: DataFrame, reorder_point: Callable[[F.Column], F.Column] | None = None,
+                arrives: Callable[[F.Column], F.Column] | None = None) -> DataFrame:
+    """One row per row of ``keys`` with its orders, stockout days and units demanded and lost.
+
+    ``days`` holds each key's array of days.  By default the key's
+    ``reorder_point`` holds on every day and orders come when due.
+    """
+    extra = [c for c in keys.columns if c not in (*KEY, "opening_units")]
+    result = _fold(F.col("days"), F.col("opening_units"), F.col("order_units"), F.col("lead"),
+                   reorder_point or (lambda day: F.col("reorder_point")), arrives or (lambda due: due))
     demanded = F.aggregate(F.col("days"), F.lit(0).cast("long"), lambda acc, d: acc + d["demand"])
-    return joined.select(*KEY, *extra, result.alias("r"), F.size("days").alias("key_days"),
-                         demanded.alias("units_demanded")).select(
+    return keys.join(days, KEY).select(*KEY, *extra, result.alias("r"), F.size("days").alias("key_days"),
+                                       demanded.alias("units_demanded")).select(
         *KEY, *extra, F.col("r.orders").alias("orders"), F.col("r.stockouts").alias("stockout_rows"), "key_days",
         "units_demanded", F.col("r.lost").alias("units_lost"))
 
 
+def replay(keys: DataFrame, sales: DataFrame, start=SPAN_START, end=SPAN_END,
+           demand: DataFrame | None = None, arrives: Callable[[F.Column], F.Column] | None = None) -> DataFrame:
+    """One row per key (and multiplier) with the policy's orders and stockout days."""
+    if demand is None:
+        demand = daily_demand(sales, start, end)
+    grid = demand_grid(keys.select(*KEY, "opening_units").distinct(), demand, start, end)
+    days = grid.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("date", "demand"))).alias("days"))
+    return replay_days(keys, days, arrives=arrives)
+
+
 def is_discounted() -> F.Column:
     """Whether a standard order reaches the supplier's volume-discount threshold."""
     return F.col("order_units") >= F.col("volume_discount_threshold_units")
@@ -117,12 +135,13 @@ def order_cost() -> F.Column:
     return cents(total)
 
 
-def priced_orders(replayed: DataFrame) -> DataFrame:
-    """The policy's orders, priced with the supplier's volume discount."""
-    orders = replayed.select(*KEY, "supplier_id", "multiplier", "order_units", "catalog_cost",
+def priced_orders(replayed: DataFrame, labels: list[str] | None = None) -> DataFrame:
+    """The policy's orders, priced with the supplier's volume discount, after the columns ``labels`` of each replay."""
+    labels = labels or []
+    orders = replayed.select(*labels, *KEY, "supplier_id", "order_units", "catalog_cost",
                              "volume_discount_threshold_units", "volume_discount_pct",
                              F.inline("orders"))
-    return orders.select(*KEY, "supplier_id", "multiplier", "order_date", "arrival_date",
+    return orders.select(*labels, *KEY, "supplier_id", "order_date", "arrival_date",
                          F.col("order_units").alias("units_ordered"),
                          is_discounted().alias("volume_discount_applied"), order_cost().alias("total_cost"))
 
@@ -132,7 +151,7 @@ def reorder_policy_backtest(opening: DataFrame, sales: DataFrame, products: Data
                             demand: DataFrame | None = None) -> DataFrame:
     """The orders a reorder-point policy would have placed against recorded demand."""
     replayed = replay(policy_keys(opening, products, suppliers), sales, start, end, demand)
-    return priced_orders(replayed).drop("multiplier")
+    return priced_orders(replayed)
 
 
 def backtest_snapshots(opening: DataFrame, sales: DataFrame, products: DataFrame,

@@ -290,20 +290,18 @@ def demand_plan_fixed_shares(products: DataFrame, events: DataFrame, shares: Dat
                              start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Expected units split over all warehouses with a share above 0, by these planned shares.
 
-    Shares are taken relative to their sum, to nine digits, so their scale
-    does not matter.  The one array of shares is a scalar subquery.
+    Shares are exact decimals, so they serve as whole-number weights and equal
+    quotas tie.  The one array of weights is a scalar subquery.
     """
-    planned = shares.filter("share > 0")
-    whole = planned.agg(F.sum("share")).scalar()
-    weights = planned.select(F.col("warehouse_id").alias("w"), F.round(F.col("share") / whole * 1e9).cast("long").alias("weight"))
+    scale = 10 ** shares.schema["share"].dataType.scale
+    weights = shares.filter("share > 0").select(F.col("warehouse_id").alias("w"), (F.col("share") * scale).cast("long").alias("weight"))
     split = weights.agg(F.struct(F.collect_list(F.struct("w", "weight")).alias("ws"), F.sum("weight").alias("total"))).scalar()
     units = expected_demand(products, events, start, end).withColumn("split", split)
     return split_units(units.select("date", "product_id", "expected_units", "split.*").filter("total > 0"))
 
 
 DEMAND_PLAN_FIXED_SHARES_SQL = _weighted_plan_sql("""
-    SELECT p.product_id, s.warehouse_id,
-           CAST(round(s.share / (SELECT sum(share) FROM warehouse_shares WHERE share > 0) * 1e9) AS BIGINT) AS raw
+    SELECT p.product_id, s.warehouse_id, CAST(s.share * 10000 AS BIGINT) AS raw
     FROM products p, warehouse_shares s WHERE s.share > 0""")
 
 

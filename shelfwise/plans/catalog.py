@@ -1,192 +1,41 @@
 """The job catalog: every runnable job by name, and SQL stating the result of each
 job whose output is fully determined, for checking against another engine.
 
-The SQL is written for DuckDB over the source tables registered as views
-under their own names; identical repeated rows are removed with
+A job is a public function of ``jobs``, or one of ``feeds`` whose name ends in
+``_job``.  Its SQL is the constant named after it, beside the code that computes
+the result.  The SQL is written for DuckDB over the source tables registered as
+views under their own names; identical repeated rows are removed with
 ``SELECT DISTINCT`` there, as the jobs do.
 """
 
 from __future__ import annotations
 
-from shelfwise.operators import backtest, catalog, demand, ledger, procurement, revenue, scenarios, stock
+import inspect
+
+from shelfwise.operators import backtest, catalog, demand, ledger, procurement, replan, revenue, scenarios, stock, stock_audit
 from shelfwise.plans import jobs, reports
 from shelfwise.sources import io
 from shelfwise.streaming import feeds
 
-JOBS = {
-    "ingest_raw_tables": jobs.ingest_raw_tables,
-    "baseline_metrics_report": jobs.baseline_metrics_report,
-    "exploration_key_findings": jobs.exploration_key_findings,
-    "failure_scenarios_report": jobs.failure_scenarios_report,
-    "data_quality_report": jobs.data_quality_report,
-    "inventory_ledger": jobs.inventory_ledger,
-    "reorder_policy_backtest": jobs.reorder_policy_backtest,
-    "demand_plan": jobs.demand_plan,
-    "demand_plan_by_sales_mix": jobs.demand_plan_by_sales_mix,
-    "table_counts": jobs.table_counts,
-    "ad_hoc_sql": jobs.ad_hoc_sql,
-    "catalog_entries": jobs.catalog_entries,
-    "product_policy": jobs.product_policy,
-    "sales_financials": jobs.sales_financials,
-    "category_day_factors": jobs.category_day_factors,
-    "expected_demand": jobs.expected_demand,
-    "order_sizing": jobs.order_sizing,
-    "reprice_orders": jobs.reprice_orders,
-    "arrival_schedule": jobs.arrival_schedule,
-    "period_activity": jobs.period_activity,
-    "revenue_by_event": jobs.revenue_by_event,
-    "event_impact": jobs.event_impact,
-    "event_demand_lift": jobs.event_demand_lift,
-    "event_stockout_loss": jobs.event_stockout_loss,
-    "disruption_demand": jobs.disruption_demand,
-    "disruption_loss": jobs.disruption_loss,
-    "discount_near_misses": jobs.discount_near_misses,
-    "supplier_alternatives": jobs.supplier_alternatives,
-    "supplier_switch_savings": jobs.supplier_switch_savings,
-    "stockout_rate": jobs.stockout_rate,
-    "sales_totals": jobs.sales_totals,
-    "procurement_totals": jobs.procurement_totals,
-    "lost_revenue": jobs.lost_revenue,
-    "lost_revenue_observed": jobs.lost_revenue_observed,
-    "daily_revenue": jobs.daily_revenue,
-    "yoy_growth": jobs.yoy_growth,
-    "monthly_profile": jobs.monthly_profile,
-    "seasonality_extremes": jobs.seasonality_extremes,
-    "monthly_revenue_summary": jobs.monthly_revenue_summary,
-    "sales_by_warehouse": jobs.sales_by_warehouse,
-    "category_revenue": jobs.category_revenue,
-    "stockouts_by_warehouse": jobs.stockouts_by_warehouse,
-    "monthly_purchasing": jobs.monthly_purchasing,
-    "supplier_scorecard": jobs.supplier_scorecard,
-    "reliability_gaps": jobs.reliability_gaps,
-    "cost_breakdown": jobs.cost_breakdown,
-    "catalog_profile": jobs.catalog_profile,
-    "consolidation_candidates": jobs.consolidation_candidates,
-    "near_miss_histogram": jobs.near_miss_histogram,
-    "dataset_summary": jobs.dataset_summary,
-    "revenue_moving_average": jobs.revenue_moving_average,
-    "reorder_alerts": jobs.reorder_alerts,
-    "consolidation_waste": jobs.consolidation_waste,
-    "number_orders": jobs.number_orders,
-    "top_products": jobs.top_products,
-    "product_performance": jobs.product_performance,
-    "stockouts_by_product": jobs.stockouts_by_product,
-    "top_stockout_products": jobs.top_stockout_products,
-    "top_opportunities": jobs.top_opportunities,
-    "stock_movements": jobs.stock_movements,
-    "units_on_order": jobs.units_on_order,
-    "lost_sales": jobs.lost_sales,
-    "reorder_triggers": jobs.reorder_triggers,
-    "check_non_negative_stock": jobs.check_non_negative_stock,
-    "check_date_range": jobs.check_date_range,
-    "check_seasonality": jobs.check_seasonality,
-    "check_stockout_band": jobs.check_stockout_band,
-    "check_supplier_reliability": jobs.check_supplier_reliability,
-    "check_growth_trend": jobs.check_growth_trend,
-    "check_unique_orders": jobs.check_unique_orders,
-    "check_sales_coverage": jobs.check_sales_coverage,
-    "streaming_sales_ingest": feeds.streaming_sales_ingest_job,
-    "streaming_daily_revenue": feeds.streaming_daily_revenue_job,
-    "streaming_reorder_alerts": feeds.streaming_reorder_alerts_job,
-    "approx_demand_quantiles": jobs.approx_demand_quantiles,
-    "approx_products_sold": jobs.approx_products_sold,
-    "reorder_policy_sweep": jobs.reorder_policy_sweep,
-    "demand_forecast": jobs.demand_forecast,
-    "supplier_savings_by_supplier": jobs.supplier_savings_by_supplier,
-    "revenue_rollup": jobs.revenue_rollup,
-    "ledger_lost_revenue": jobs.ledger_lost_revenue,
-    "stockouts_by_month": jobs.stockouts_by_month,
-    "lead_time_variability": jobs.lead_time_variability,
-    "demand_plan_by_capacity": jobs.demand_plan_by_capacity,
-    "warehouse_utilization": jobs.warehouse_utilization,
-    "plan_vs_actual": jobs.plan_vs_actual,
-    "revenue_by_customer_type": jobs.revenue_by_customer_type,
-    "days_of_cover": jobs.days_of_cover,
-    "policy_fill_rate": jobs.policy_fill_rate,
-    "opportunity_rollup": jobs.opportunity_rollup,
-    "default_opening_stock": jobs.default_opening_stock,
-    "demand_plan_fixed_shares": jobs.demand_plan_fixed_shares,
-    "inventory_turnover": jobs.inventory_turnover,
-}
+
+def _own_functions(module) -> dict:
+    return {name: f for name, f in inspect.getmembers(module, inspect.isfunction)
+            if f.__module__ == module.__name__ and not name.startswith("_")}
+
+
+JOBS = {**_own_functions(jobs),
+        **{name.removesuffix("_job"): f for name, f in _own_functions(feeds).items() if name.endswith("_job")}}
+
+_STATEMENTS = {name: text for module in (backtest, catalog, demand, ledger, procurement, replan, revenue, scenarios, stock, stock_audit, reports, io)
+               for name, text in vars(module).items() if name.endswith("_SQL")}
 
 RESULT_SQL = {
+    **{name: _STATEMENTS[f"{name.upper()}_SQL"] for name in JOBS if f"{name.upper()}_SQL" in _STATEMENTS},
+    # Results stated under another name.
     "ingest_raw_tables": io.INGEST_PARQUET_SQL,
-    "table_counts": io.TABLE_COUNTS_SQL,
     "ad_hoc_sql": jobs.AD_HOC_EXAMPLE_RESULT_SQL,
-    "baseline_metrics_report": reports.BASELINE_METRICS_REPORT_SQL,
-    "exploration_key_findings": reports.EXPLORATION_KEY_FINDINGS_SQL,
-    "failure_scenarios_report": reports.FAILURE_SCENARIOS_REPORT_SQL,
-    "dataset_summary": reports.DATASET_SUMMARY_SQL,
-    "top_opportunities": scenarios.TOP_OPPORTUNITIES_SQL,
-    "supplier_savings_by_supplier": scenarios.SUPPLIER_SAVINGS_BY_SUPPLIER_SQL,
-    "inventory_ledger": ledger.INVENTORY_LEDGER_SQL,
-    "reorder_policy_backtest": backtest.REORDER_POLICY_BACKTEST_SQL,
-    "demand_plan": demand.DEMAND_PLAN_SQL,
-    "demand_plan_by_sales_mix": demand.DEMAND_PLAN_BY_SALES_MIX_SQL,
-    "catalog_entries": catalog.CATALOG_ENTRIES_SQL,
-    "product_policy": catalog.PRODUCT_POLICY_SQL,
-    "sales_financials": revenue.SALES_FINANCIALS_SQL,
-    "category_day_factors": demand.CATEGORY_DAY_FACTORS_SQL,
-    "expected_demand": demand.EXPECTED_DEMAND_SQL,
-    "order_sizing": procurement.ORDER_SIZING_SQL,
-    "reprice_orders": procurement.REPRICE_ORDERS_SQL,
-    "arrival_schedule": procurement.ARRIVAL_SCHEDULE_SQL,
-    "period_activity": scenarios.PERIOD_ACTIVITY_SQL,
-    "revenue_by_event": scenarios.REVENUE_BY_EVENT_SQL,
-    "event_impact": scenarios.EVENT_IMPACT_SQL,
-    "event_demand_lift": scenarios.EVENT_DEMAND_LIFT_SQL,
-    "event_stockout_loss": scenarios.EVENT_STOCKOUT_LOSS_SQL,
-    "disruption_demand": scenarios.DISRUPTION_DEMAND_SQL,
-    "disruption_loss": scenarios.DISRUPTION_LOSS_SQL,
-    "discount_near_misses": procurement.DISCOUNT_NEAR_MISSES_SQL,
-    "supplier_alternatives": procurement.SUPPLIER_ALTERNATIVES_SQL,
-    "supplier_switch_savings": procurement.SUPPLIER_SWITCH_SAVINGS_SQL,
-    "stockout_rate": stock.STOCKOUT_RATE_SQL,
-    "sales_totals": revenue.SALES_TOTALS_SQL,
-    "procurement_totals": procurement.PROCUREMENT_TOTALS_SQL,
-    "lost_revenue": stock.LOST_REVENUE_SQL,
-    "lost_revenue_observed": stock.LOST_REVENUE_OBSERVED_SQL,
-    "daily_revenue": revenue.DAILY_REVENUE_SQL,
-    "yoy_growth": revenue.YOY_GROWTH_SQL,
-    "monthly_profile": revenue.MONTHLY_PROFILE_SQL,
-    "seasonality_extremes": revenue.SEASONALITY_EXTREMES_SQL,
-    "monthly_revenue_summary": revenue.MONTHLY_REVENUE_SUMMARY_SQL,
-    "sales_by_warehouse": revenue.SALES_BY_WAREHOUSE_SQL,
-    "category_revenue": revenue.CATEGORY_REVENUE_SQL,
-    "stockouts_by_warehouse": stock.STOCKOUTS_BY_WAREHOUSE_SQL,
-    "monthly_purchasing": procurement.MONTHLY_PURCHASING_SQL,
-    "supplier_scorecard": procurement.SUPPLIER_SCORECARD_SQL,
-    "reliability_gaps": procurement.RELIABILITY_GAPS_SQL,
-    "cost_breakdown": procurement.COST_BREAKDOWN_SQL,
-    "catalog_profile": catalog.CATALOG_PROFILE_SQL,
-    "consolidation_candidates": procurement.CONSOLIDATION_CANDIDATES_SQL,
-    "near_miss_histogram": procurement.NEAR_MISS_HISTOGRAM_SQL,
-    "revenue_moving_average": revenue.REVENUE_MOVING_AVERAGE_SQL,
-    "reorder_alerts": stock.REORDER_ALERTS_SQL,
-    "consolidation_waste": procurement.CONSOLIDATION_WASTE_SQL,
-    "number_orders": procurement.NUMBER_ORDERS_SQL,
-    "top_products": revenue.TOP_PRODUCTS_SQL,
-    "product_performance": revenue.PRODUCT_PERFORMANCE_SQL,
-    "stockouts_by_product": stock.STOCKOUTS_BY_PRODUCT_SQL,
-    "top_stockout_products": stock.TOP_STOCKOUT_PRODUCTS_SQL,
-    "stock_movements": ledger.STOCK_MOVEMENTS_SQL,
-    "units_on_order": ledger.UNITS_ON_ORDER_SQL,
-    "lost_sales": ledger.LOST_SALES_SQL,
-    "reorder_triggers": stock.REORDER_TRIGGERS_SQL,
+    "opportunity_rollup": reports.OPPORTUNITY_SUMMARY_SQL,
     "streaming_sales_ingest": feeds.VALID_SALES_SQL,
     "streaming_daily_revenue": revenue.DAILY_REVENUE_SQL,
     "streaming_reorder_alerts": stock.REORDER_ALERTS_SQL,
-    "revenue_rollup": revenue.REVENUE_ROLLUP_SQL,
-    "ledger_lost_revenue": ledger.LEDGER_LOST_REVENUE_SQL,
-    "stockouts_by_month": stock.STOCKOUTS_BY_MONTH_SQL,
-    "lead_time_variability": procurement.LEAD_TIME_VARIABILITY_SQL,
-    "demand_plan_by_capacity": demand.DEMAND_PLAN_BY_CAPACITY_SQL,
-    "warehouse_utilization": stock.WAREHOUSE_UTILIZATION_SQL,
-    "plan_vs_actual": demand.PLAN_VS_ACTUAL_SQL,
-    "revenue_by_customer_type": revenue.REVENUE_BY_CUSTOMER_TYPE_SQL,
-    "days_of_cover": stock.DAYS_OF_COVER_SQL,
-    "opportunity_rollup": reports.OPPORTUNITY_SUMMARY_SQL,
-    "default_opening_stock": ledger.DEFAULT_OPENING_STOCK_SQL,
-    "demand_plan_fixed_shares": demand.DEMAND_PLAN_FIXED_SHARES_SQL,
-    "inventory_turnover": stock.INVENTORY_TURNOVER_SQL,
 }

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from shelfwise.operators import (
@@ -21,11 +22,14 @@ from shelfwise.operators import (
     demand,
     forecast,
     ledger,
+    policies,
     procurement,
     quality,
+    replan,
     revenue,
     scenarios,
     stock,
+    stock_audit,
 )
 from shelfwise.plans import reports
 from shelfwise.sources import io
@@ -214,6 +218,39 @@ def reorder_policy_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return backtest.reorder_policy_sweep(t.opening, t.sales, t.products, t.suppliers)
 
 
+COMPARISON_SCHEMA = ("policy string, orders bigint, spend decimal(38,2), discount_pct double, stockout_rate_pct double, "
+                     "units_lost bigint, lost_revenue decimal(38,2)")
+
+
+def policy_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The present reorder policy beside a demand-driven one; orders written as a table, the comparison as a JSON report."""
+    t = _t(spark, folder)
+    replayed = _written(spark, policies.replay_policies(t.opening, t.sales, t.products, t.suppliers), "policy_replays")
+    _written(spark, policies.policy_orders(replayed), "policy_orders")
+    path = io.save_report(policies.policy_comparison(replayed, t.products), run_dir(spark, "policy_comparison"))
+    return io.read_report(spark, path, _schema(COMPARISON_SCHEMA))
+
+
+def supplier_disruption_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Per supplier, units and revenue lost if its deliveries stopped for three weeks under the reorder policy."""
+    t = _t(spark, folder)
+    return policies.supplier_disruption_test(t.opening, t.sales, t.products, t.suppliers)
+
+
+def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded stock against the rebuilt ledger per key; the differing days are written as a table."""
+    t = _t(spark, folder)
+    found = _written(spark, stock_audit.stock_reconciliation(_ledger(spark, folder), t.snapshots), "stock_reconciliation")
+    _written(spark, found.select("product_id", "warehouse_id", F.inline("differences")), "stock_differences")
+    return found.drop("differences")
+
+
+def stock_pooling_benefit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, the lost sales that stock in its other warehouses could have covered."""
+    t = _t(spark, folder)
+    return stock_audit.stock_pooling_benefit(t.opening, t.sales, t.orders, t.products)
+
+
 # Catalog and demand ------------------------------------------------------------
 
 def catalog_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -625,3 +662,12 @@ def check_sales_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Data check: at least 95 % of catalog products have sales."""
     t = _t(spark, folder)
     return quality.check_sales_coverage(t.sales, t.products)
+
+
+def purchase_replan(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded purchases planned again; the plan and one combined order per day and supplier are written as tables."""
+    t = _t(spark, folder)
+    chosen = _written(spark, replan.purchase_replan(t.orders, t.products, t.suppliers, t.quotes, t.snapshots), "purchase_choices")
+    plan = _written(spark, replan.share_shipments(chosen), "purchase_plan")
+    _written(spark, replan.combined_orders(plan), "combined_orders")
+    return plan
