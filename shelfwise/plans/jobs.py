@@ -27,6 +27,7 @@ from shelfwise.operators import (
     quality,
     replan,
     revenue,
+    risk,
     scenarios,
     stock,
     stock_audit,
@@ -245,6 +246,12 @@ def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return found.drop("differences")
 
 
+def stockout_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each stocked key is to run empty within 14 days, learned from history, for the last quarter."""
+    t = _t(spark, folder)
+    return risk.stockout_risk(t.snapshots, t.sales, t.products, t.suppliers, t.events)
+
+
 def stock_pooling_benefit(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, the lost sales that stock in its other warehouses could have covered."""
     t = _t(spark, folder)
