@@ -31,6 +31,7 @@ from shelfwise.operators import (
     scenarios,
     stock,
     stock_audit,
+    summaries,
 )
 from shelfwise.plans import reports
 from shelfwise.sources import io
@@ -415,6 +416,12 @@ def approx_products_sold(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_products_sold(_t(spark, folder).sales)
 
 
+def rolling_sales_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Products sold and usual line sizes per warehouse over the 28 days ending each day, from stored daily summaries."""
+    stored = _written(spark, summaries.daily_sales_summaries(_t(spark, folder).sales), "daily_sales_summaries")
+    return summaries.rolling_sales_profile(stored)
+
+
 # Stock -------------------------------------------------------------------------
 
 def stockout_rate(spark: SparkSession, folder: str) -> DataFrame:

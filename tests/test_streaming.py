@@ -156,3 +156,26 @@ def test_nanosecond_feed(spark, sf0001, scratch):
     _run(feeds.ingest_sales_stream(spark, feed, *paths))
     problems = compare(feeds.read_ingested(spark, paths[0]), duck(sf0001), feeds.VALID_SALES_SQL)
     assert not problems, problems
+
+
+def test_live_ledger_is_the_same_however_the_feeds_are_cut(spark, sf0001, scratch):
+    from shelfwise.operators import ledger
+    from shelfwise.streaming import live_ledger
+
+    t = Tables(spark, sf0001)
+    parts = {}
+    for name, column in (("sales_records", "recorded_at"), ("purchase_orders", "order_date")):
+        table = pq.read_table(os.path.join(sf0001, f"{name}.parquet"))
+        table = table.take(pc.sort_indices(table, sort_keys=[(column, "ascending")]))
+        folder, step = os.path.join(scratch, name), -(-table.num_rows // 3)
+        os.makedirs(folder)
+        parts[name] = [(os.path.join(folder, f"part-{i}.parquet"), table.slice(i * step, step)) for i in range(3)]
+    feeds_at = [os.path.join(scratch, name) for name in parts]
+    # First two thirds of the sales and no orders, then the rest after a restart, then nothing new.
+    for wave in ([*parts["sales_records"][:2]], [parts["sales_records"][2], *parts["purchase_orders"]], []):
+        for path, rows in wave:
+            pq.write_table(rows, path)
+        _run(live_ledger.inventory_ledger_stream(spark, *feeds_at, t.opening, t.products, os.path.join(scratch, "ledger"), os.path.join(scratch, "ckpt"), 1))
+    got = live_ledger.read_ledger(spark, os.path.join(scratch, "ledger"), t.products)
+    want = ledger.rebuild_snapshots(t.opening, t.sales, t.orders, t.products).select(got.columns)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
