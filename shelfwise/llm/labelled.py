@@ -1,12 +1,11 @@
-"""A bounded sample of labelled texts for fitting small classifiers."""
+"""A sample of labelled documents for fitting small classifiers, bounded by its number of rows."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_BYTES = 32_768
+from shelfwise.llm.shared import body, stored
 
 
 def fold(parts: int) -> Column:
@@ -14,18 +13,22 @@ def fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows_per_class: int) -> pd.DataFrame:
-    """At most ``rows_per_class`` texts of either label (0 and 1), drawn evenly by a hash of their ids.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_class: int) -> DataFrame:
+    """At most ``rows_per_class`` whole texts of either label (0 and 1), drawn by a hash of their ids.
 
-    Only texts of up to 32 KiB are drawn, which bounds the sample's size.  The
-    result has the columns text (as bytes) and label.
+    Returns the columns body and label, stored.  Texts of any length take part;
+    they stay on the cluster.  Rows that repeat an id count on their own.
     """
     order = F.xxhash64("doc_id")
-    known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
-    # Twice the bound, since some of them are too long or no longer among the documents.
-    drawn = [known.where(F.col("label") == kind).orderBy(order, "doc_id").limit(2 * rows_per_class) for kind in (0, 1)]
-    chosen = F.broadcast(drawn[0].unionByName(drawn[1]).distinct())
-    texts = (docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.octet_length("text") <= MOST_BYTES)
-             .join(chosen, "doc_id"))
-    parts = [texts.where(F.col("label") == kind).orderBy(order, "doc_id").limit(rows_per_class) for kind in (0, 1)]
-    return parts[0].unionByName(parts[1]).select("text", "label").toPandas()
+    known = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+             .select("doc_id", F.col(label).cast("int").alias("label")).distinct())
+    # First about twice the bound by a threshold on the hash, so that no task has to sort all labels.
+    drawn = None
+    for row in known.groupBy("label").count().collect():
+        near = known.where((F.col("label") == row["label"]) & (F.pmod(order, F.lit(1 << 30)) <= (1 << 31) * rows_per_class // row["count"]))
+        near = near.orderBy(order, "doc_id").limit(rows_per_class)
+        drawn = near if drawn is None else drawn.unionByName(near)
+    if drawn is None:
+        return docs.sparkSession.createDataFrame([], "body binary, label int")
+    texts = docs.select("doc_id", body().alias("body")).join(F.broadcast(drawn), "doc_id")
+    return stored(texts.select("body", "label"), "labelled-texts")

@@ -10,14 +10,15 @@ a block at a time; the nearest vote with their similarity as weight.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shelfwise.llm.labelled import fold, labelled_texts
+from shelfwise.llm.labelled import fold, labelled_sample
 from shelfwise.llm.shared import body
 from shelfwise.llm.shingles import word_hashes
 
@@ -56,13 +57,10 @@ def term_counts(raw: bytes) -> np.ndarray:
 class NeighbourVote:
     """Latent vectors of labelled texts, and scores by their votes."""
 
-    def __init__(self, texts: Iterable[bytes], labels: np.ndarray):
+    def __init__(self, terms: np.ndarray, labels: np.ndarray):
         self.labels = np.asarray(labels, dtype=np.float64)
         if not len(self.labels):
             return
-        terms = np.empty((len(self.labels), _TERMS + _REPEATS), dtype=np.float32)
-        for row, text in zip(terms, texts):
-            row[:] = term_counts(text)
         self.used = np.flatnonzero(terms.any(axis=0))
         terms = terms[:, self.used]
         self.mean = terms.mean(axis=0)
@@ -87,10 +85,21 @@ class NeighbourVote:
         return (weights * self.labels[nearest]).sum(axis=1) / weights.sum(axis=1)
 
 
+@F.pandas_udf(T.StructType([T.StructField("places", T.ArrayType(T.IntegerType())), T.StructField("counts", T.ArrayType(T.FloatType()))]))
+def listed_terms(texts: pd.Series) -> pd.DataFrame:
+    """The term counts of each text that are not zero, with their places."""
+    rows = [term_counts(raw) for raw in texts]
+    places = [np.flatnonzero(row).astype(np.int32) for row in rows]
+    return pd.DataFrame({"places": places, "counts": [row[at].astype(np.float32) for row, at in zip(rows, places)]})
+
+
 def quality_scorer(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
     """A column function from texts as bytes to quality scores, fitted on at most 2,000 labelled texts of either kind."""
-    sample = labelled_texts(docs, labels, "quality", SAMPLE_PER_CLASS)
-    model = NeighbourVote([bytes(t) for t in sample["text"]], sample["label"].to_numpy())
+    sample = labelled_sample(docs, labels, "quality", SAMPLE_PER_CLASS).select(listed_terms("body").alias("terms"), "label").select("terms.*", "label").toPandas()
+    terms = np.zeros((len(sample), _TERMS + _REPEATS), dtype=np.float32)
+    for row, places, counts in zip(terms, sample["places"], sample["counts"]):
+        row[places] = counts
+    model = NeighbourVote(terms, sample["label"].to_numpy())
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm import embedding_dedup, exact_dedup, jobs, mixing, near_dedup, packing, quality, sharding, toxicity, training_order
+from shelfwise.llm import embedding_dedup, exact_dedup, jobs, labelled, mixing, near_dedup, packing, quality, sharding, toxicity, training_order
 from shelfwise.llm.html_text import visible_text
 from shelfwise.llm.tokens import TextEncoder, vocabulary_path
 
@@ -232,6 +232,26 @@ def test_scores_on_held_out_labels(spark, data_root, docs):
     assert {r.score for r in toxicity.toxicity_scores(docs, none).collect()} == {0.5}
 
 
+def test_labelled_texts_of_any_length_are_learnt_from(spark):
+    # Made-up texts: what marks label 1 stands only at the end of texts of 60 kB, and across the edge of a slice.
+    rng = random.Random(7)
+    rows = [(i, " ".join(rng.choices(["calm", "river", "stone"], k=12_000)) + (" zqxj vkzq!! ##" * 40 if i % 2 else "")) for i in range(24)]
+    docs = spark.createDataFrame([*rows, (99, None), (99, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(24)] + [(5, 1, 1), (None, 1, 1), (500, 1, None)], "doc_id long, quality int, toxic int")
+    assert labelled.labelled_sample(docs, labels, "toxic", 5).groupBy("label").count().orderBy("label").collect() == [(0, 5), (1, 5)]
+    for scores in (toxicity.toxicity_scores(docs, labels), quality.quality_scores(docs, labels)):
+        found = scores.collect()
+        assert len(found) == 26 and all((r.score > 0.5) == r.doc_id % 2 for r in found if r.doc_id < 24)
+    assert toxicity.toxicity_scores(docs.limit(0), labels).count() == quality.quality_scores(docs.limit(0), labels).count() == 0
+
+
+def test_slices_add_no_characters(monkeypatch):
+    raw = " ".join(words(4, 300)).encode()
+    whole = toxicity.present(raw)
+    monkeypatch.setattr(toxicity, "SLICE_BYTES", 50)
+    assert (toxicity.present(raw) == whole).all()
+
+
 def test_visible_text():
     page = ("<title>x</title><p>Hi <b>there</b>&amp;<p>two<ul><li>a<li>b<ol><li>c</ol></ul><table><tr><th>Name<th>N<tr><td>long name<td>1</table>"
             "<div hidden>no</div><script>no</script><pre>a\n  b</pre>")
