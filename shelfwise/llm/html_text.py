@@ -9,6 +9,7 @@ aligned columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -36,9 +37,16 @@ ENDS = {"li": (frozenset(["li"]), LISTS), "dt": (frozenset(["dt", "dd"]), frozen
         "thead": (frozenset(["thead", "tbody"]), TABLE), "tbody": (frozenset(["thead", "tbody"]), TABLE), "tfoot": (frozenset(["tbody"]), TABLE),
         "option": (frozenset(["option"]), frozenset(["select"])), "body": (frozenset(["head"]), frozenset())}
 PARAGRAPH_LIMITS = frozenset("td th li button table caption foreignobject".split())
-HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+REMOVED = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.I)
+# Style rules of the page that remove elements by tag, class or id, alone or in a list.
+STYLE_RULE = re.compile(r"([^{}@;]+)\{([^{}]*)\}")
+SIMPLE_SELECTOR = re.compile(r"([a-z][a-z0-9]*)?([.#][\w-]+)?", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
-WIDEST_COLUMN = 60
+# Longer lines of a cell do not widen its column; the cells after them move to the next line.
+USUAL_WIDTH = 60
+# The most columns and rows that a cell may span in HTML.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 
 
 @dataclass
@@ -70,38 +78,92 @@ class Box:
         return "\n".join(self.lines)
 
 
+@dataclass
+class Cell:
+    """A table cell's text and the columns and rows it spans."""
+
+    text: str
+    columns: int = 1
+    rows: int = 1
+
+
 @dataclass
 class Element:
-    """An open element; ``box`` is set where its text is laid out apart, ``rows`` for tables."""
+    """An open element; ``box`` is set where its text is laid out apart, ``rows`` for tables.
+
+    A hidden element hides all it holds; inside an unseen one, elements may be made visible again.
+    """
 
     tag: str
     hidden: bool
+    unseen: bool = False
     box: Box | None = None
-    rows: list[list[str]] | None = None
+    rows: list[list[Cell]] | None = None
     items: int = 0
+    span: tuple[int, int] = (1, 1)
 
 
-def aligned(rows: list[list[str]]) -> str:
-    """Table rows as text, each column as wide as its widest cell up to a limit."""
-    cells = [[cell.split("\n") for cell in row] for row in rows if any(row)]
+def placed(rows: list[list[Cell]]) -> list[dict[int, Cell]]:
+    """The cells of each row by their first column, past those that reach down from rows above."""
+    taken: dict[int, int] = {}
+    out = []
+    for row in rows:
+        found, column, new = {}, 0, {}
+        for cell in row:
+            while taken.get(column, 0):
+                column += 1
+            found[column] = cell
+            if cell.rows > 1:
+                new |= dict.fromkeys(range(column, column + cell.columns), cell.rows)
+            column += cell.columns
+        taken = {k: n - 1 for k, n in (taken | new).items() if n > 1}
+        out.append(found)
+    return out
+
+
+def aligned(rows: list[list[Cell]]) -> str:
+    """Table rows as text in which every cell starts at its column.
+
+    A column is as wide as its widest line of up to USUAL_WIDTH characters.  What
+    follows a longer line stands on the next line, under its own column.
+    """
+    table = [{k: (cell.text.split("\n"), cell.columns) for k, cell in row.items()} for row in placed(rows) if any(cell.text for cell in row.values())]
     widths: dict[int, int] = {}
-    for row in cells:
-        for k, lines in enumerate(row):
-            widths[k] = max([widths.get(k, 0), *(len(x) for x in lines if len(x) <= WIDEST_COLUMN)])
+    for row in table:
+        for k, (lines, columns) in row.items():
+            width = max((len(x) for x in lines if len(x) <= USUAL_WIDTH), default=0) if columns == 1 else 0
+            widths[k] = max(widths.get(k, 0), width)
+    starts, at = {}, 0
+    for k in sorted(widths):
+        starts[k] = at
+        at += widths[k] + 2
     out = []
-    for row in cells:
-        for i in range(max(map(len, row))):
-            parts = [(lines[i] if i < len(lines) else "").ljust(widths[k]) for k, lines in enumerate(row)]
-            out.append("  ".join(parts).rstrip())
+    for row in table:
+        for i in range(max(len(lines) for lines, _ in row.values())):
+            line = ""
+            for k, (lines, _) in row.items():
+                if i < len(lines) and lines[i]:
+                    if line and len(line) + 2 > starts[k]:
+                        out.append(line)
+                        line = ""
+                    line = line.ljust(starts[k]) + lines[i].rstrip()
+            out.append(line)
     return "\n".join(out)
 
 
+def number(text: str | None, most: int) -> int:
+    """A span given as an attribute, from 1 to ``most``."""
+    return min(int(text), most) if re.fullmatch(r"\s*0*[1-9]\d{0,8}\s*", text or "", re.A) else 1
+
+
 class Page(HTMLParser):
     """Lays out a page while it is parsed; open elements are kept in a list, so depth is no limit."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", False, Box())]
+        self.open = [Element("", False, box=Box())]
+        self.names: Counter[str] = Counter()
+        self.removed: set[tuple[str, str]] = set()
         self.boxes = [self.open[0].box]
         self.pre = 0
 
@@ -113,25 +175,30 @@ class Page(HTMLParser):
             self._end(*ENDS[tag])
         if tag in BLOCKS and tag not in ("html", "body"):
             self._end(frozenset(["p"]), PARAGRAPH_LIMITS)
-        hidden = self.open[-1].hidden or tag in UNSEEN or (tag in UNDRAWN and self._nearest(DRAWN) is not None)
-        if attrs and not hidden:
-            values = dict(attrs)
-            hidden = "hidden" in values or bool(HIDING.search(values.get("style") or ""))
+        values, above = dict(attrs), self.open[-1]
+        style = values.get("style") or ""
+        hidden = (above.hidden or tag in UNSEEN or (tag in UNDRAWN and self._nearest(DRAWN) is not None) or "hidden" in values
+                  or (tag == "dialog" and "open" not in values) or bool(REMOVED.search(style)) or self._removed_by_rule(tag, values))
+        seen = VISIBILITY.search(style)
+        unseen = seen[1].lower() != "visible" if seen else above.unseen
         if not hidden:
             if tag in BLOCKS:
                 self.boxes[-1].end_line(self._gap(tag))
             elif tag == "br":
                 self.boxes[-1].end_line(0)
-            elif tag == "img":
-                self.handle_data(dict(attrs).get("alt") or "")
+            elif tag == "img" and not unseen:
+                self.handle_data(values.get("alt") or "")
             elif (tag in APART or self.open[-1].tag == "mfrac") and self._nearest(DRAWN):
                 self.handle_data(" ")
         if tag in VOID:
             return
-        element = Element(tag, hidden)
+        element = Element(tag, hidden, unseen)
         if not hidden and tag in ("li", "td", "th"):
             element.box = Box()
             self.boxes.append(element.box)
+            element.span = number(values.get("colspan"), MOST_COLUMNS), number(values.get("rowspan"), MOST_ROWS)
+        elif tag == "ol" and re.fullmatch(r"\s*-?\d{1,9}\s*", values.get("start") or "", re.A):
+            element.items = int(values["start"]) - 1
         elif tag == "table":
             element.rows = []
         elif tag == "tr":
@@ -140,6 +207,7 @@ class Page(HTMLParser):
                 table.rows.append([])
         self.pre += tag in ("pre", "textarea")
         self.open.append(element)
+        self.names[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         """Close the nearest open element of that name and all inside it; without one, ignore the tag."""
@@ -150,7 +218,9 @@ class Page(HTMLParser):
         """Add visible text, white space collapsed outside preformatted elements."""
         if self.open[-1].tag == "head" and SPACE.sub("", data):
             self._close(self.open.pop())
-        if self.open[-1].hidden or not data:
+        if self.open[-1].tag == "style":
+            self._read_rules(data)
+        if self.open[-1].hidden or self.open[-1].unseen or not data:
             return
         words = self.boxes[-1].words
         if not self.pre:
@@ -162,13 +232,30 @@ class Page(HTMLParser):
 
     def _gap(self, tag: str) -> int:
         """Blank lines around a block; a list inside a list item follows it closely."""
-        return 0 if tag in LISTS and any(e.tag == "li" for e in self.open) else BLOCKS[tag]
+        return 0 if tag in LISTS and self.names["li"] else BLOCKS[tag]
 
     def _nearest(self, tags: tuple[str, ...]) -> Element | None:
-        return next((e for e in reversed(self.open) if e.tag in tags), None)
+        return next((e for e in reversed(self.open) if e.tag in tags), None) if any(self.names[t] for t in tags) else None
+
+    def _read_rules(self, css: str) -> None:
+        """Remember which elements the page's own style rules remove; rules for some screens only do not count."""
+        css = re.sub(r"@[^{;]*\{(?:[^{}]*\{[^{}]*\})*[^{}]*\}", "", re.sub(r"/\*.*?\*/", "", css, flags=re.S))
+        for selectors, rule in STYLE_RULE.findall(css):
+            if REMOVED.search(rule):
+                found = (SIMPLE_SELECTOR.fullmatch(selector.strip()) for selector in selectors.split(","))
+                self.removed |= {((m[1] or "").lower(), m[2] or "") for m in found if m and m[0]}
+
+    def _removed_by_rule(self, tag: str, values: dict[str, str | None]) -> bool:
+        """Whether such a rule names the element."""
+        if not self.removed:
+            return False
+        marks = ["", *("." + c for c in (values.get("class") or "").split()), "#" + (values.get("id") or "")]
+        return any((name, mark) in self.removed for name in ("", tag) for mark in marks)
 
     def _end(self, tags: frozenset[str], limits: frozenset[str]) -> None:
         """Close the nearest element named in ``tags`` unless one of ``limits`` comes first."""
+        if not any(self.names[tag] for tag in tags):
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag in tags:
                 while len(self.open) > at:
@@ -179,6 +266,7 @@ class Page(HTMLParser):
 
     def _close(self, element: Element) -> None:
         self.pre -= element.tag in ("pre", "textarea")
+        self.names[element.tag] -= 1
         if element.hidden:
             return
         if element.box:
@@ -196,7 +284,7 @@ class Page(HTMLParser):
                 if table:
                     if not table.rows:
                         table.rows.append([])
-                    table.rows[-1].append(text)
+                    table.rows[-1].append(Cell(text, *element.span))
                 elif text:
                     self.boxes[-1].add(text)
         elif element.rows is not None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm import embedding_dedup, exact_dedup, jobs, labelled, mixing, near_dedup, packing, quality, sharding, toxicity, training_order
+from shelfwise.llm import embedding_dedup, exact_dedup, html_text, jobs, labelled, mixing, near_dedup, packing, quality, sharding, toxicity, training_order
 from shelfwise.llm.html_text import visible_text
 from shelfwise.llm.tokens import TextEncoder, vocabulary_path
 
@@ -260,6 +261,39 @@ def test_visible_text():
     assert visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_tables_keep_every_cell_under_its_column():
+    assert visible_text("<table><tr><th colspan=2>Wide<th>N<tr><td>aaa<td>bb<td>1</table>") == "Wide     N\naaa  bb  1"
+    assert visible_text("<table><tr><td rowspan=2>all<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g<td>h</table>") == "all  b  c\n     d  e\nf    g  h"
+    long = "word " * 15 + "end"
+    assert visible_text(f"<table><tr><td>Text<td>N<tr><td>{long}<td>1<tr><td>b<td>2</table>") == f"Text  N\n{long}\n      1\nb     2"
+    assert visible_text("<table><tr><td colspan=0 rowspan=x>a<td colspan=99999999999>b<td>c</table>") == "a  b  c"
+
+
+def test_lists_start_where_they_say():
+    assert visible_text("<ol start=5><li>e<li>f</ol><ol start=x><li>a</ol>") == "5. e\n6. f\n\n1. a"
+
+
+def test_what_a_reader_does_not_see():
+    assert visible_text("<dialog>no</dialog><dialog open>yes</dialog>") == "yes"
+    assert visible_text("<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</div>") == "yes"
+    assert visible_text("<div style='display:none'>no <b style='visibility:visible'>no</b></div>") == ""
+    css = "<style>/* .seen {display:none} */ .ad, p.off, #x { color: red; display : none } @media print { .seen { display: none } } b i {display:none}</style>"
+    assert visible_text(css + "<p class='big ad'>no<p class=off>no<div class=off>yes</div><div id=x>no</div><p class=seen>and <b><i>this") == "yes\n\nand this"
+
+
+def test_time_does_not_depend_on_depth():
+    begin = time.process_time()
+    assert visible_text("<div>" * 100_000 + "deep") == "deep"
+    assert time.process_time() - begin < 20
+
+
+def test_page_texts(spark):
+    rows = [(1, "u", "<p>a", "t"), (1, "u", "<p>a", "t"), (None, None, None, None), (2, "u", "", "t")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    assert [tuple(r) for r in html_text.page_texts(pages).collect()] == [(1, "u", "a"), (1, "u", "a"), (None, None, ""), (2, "u", "")]
+    assert html_text.page_texts(pages.limit(0)).count() == 0
+
+
 def test_text_of_formulas_and_drawings():
     formula = ("<p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>"
                "<annotation encoding='tex'>no</annotation></semantics></math> holds")
