@@ -23,6 +23,8 @@ from shelfwise.llm.tokens import END_OF_DOCUMENT, encoder
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 16_384
 ROUNDS = 4
+# Ids are written in two bytes.
+MOST_ID = (1 << 16) - 1
 
 
 def permuted(places: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -52,7 +54,10 @@ def token_sequences(docs: DataFrame, vocabulary: str, tokens: int) -> DataFrame:
         for batch in batches:
             owners, pieces, parts = [], [], []
             for owner, text in enumerate(batch.column("text")):
-                ids = np.append(np.frombuffer(encode(text.as_py()), dtype="<u4"), END_OF_DOCUMENT).astype("<u2").tobytes()
+                ids = np.append(np.frombuffer(encode(text.as_py()), dtype="<u4"), END_OF_DOCUMENT)
+                if ids.max() > MOST_ID:
+                    raise ValueError(f"two bytes hold ids up to {MOST_ID}; the vocabulary has larger ones")
+                ids = ids.astype("<u2").tobytes()
                 for piece, start in enumerate(range(0, len(ids), 2 * tokens)):
                     owners.append(owner)
                     pieces.append(piece)
@@ -82,7 +87,8 @@ def training_order(docs: DataFrame, vocabulary: str, tokens: int = SEQUENCE_TOKE
 
     placed = (numbered.join(files, "file").withColumn("slot", slot(F.col("before") + F.col("row")))
               .withColumn("shard", F.floor(F.col("slot") / stride)))
-    return (placed.repartitionByRange("shard").sortWithinPartitions("shard", "slot")
+    # One task per shard, so that a task's rows do not grow with the table.
+    return (placed.repartitionByRange(max(1, -(-size // stride)), "shard").sortWithinPartitions("shard", "slot")
             .select("shard", "slot", "doc_id", "piece", (F.octet_length("ids") / 2).cast("int").alias("length"),
                     F.rpad("ids", 2 * tokens, F.lit(b"\0")).alias("ids")))
 
