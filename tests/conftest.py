@@ -19,6 +19,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.maxMetadataStringLength", "10000")
                .config("spark.checkpoint.dir", checkpoints)
                .config("spark.sql.warehouse.dir", os.path.join(checkpoints, "warehouse"))
                .getOrCreate())
