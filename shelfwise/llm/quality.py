@@ -1,9 +1,10 @@
 """Quality scores by the votes of the most similar labelled texts.
 
-A text is described by how its characters follow one another (letters by case,
-digits, white space, kinds of punctuation) and by how often it repeats words,
-not by which words it has.  A singular value decomposition of these counts over
-a labelled sample gives short latent vectors.  The sample's vectors go to every
+A text is described by its words, by how its characters follow one another
+(letters by case, digits, white space, kinds of punctuation) and by how often
+it repeats words.  A singular value decomposition of these counts over a
+labelled sample gives short latent vectors, in which texts whose words occur in
+similar company lie close together.  The sample's vectors go to every
 task, which compares them with each of its documents by exact cosine products,
 a block at a time; the nearest vote with their similarity as weight.
 """
@@ -37,11 +38,14 @@ for _code, _members in enumerate([" \t", "\r\n", "abcdefghijklmnopqrstuvwxyz", "
 _CLASSES[128:] = 6
 _TERMS = 16 ** 3
 _REPEATS = 8
+# Words are counted in this many places, chosen by their hashes.
+_WORDS = 2048
+_COLUMNS = _TERMS + _REPEATS + _WORDS
 
 
 def term_counts(raw: bytes) -> np.ndarray:
-    """Relative counts of a text's runs of three character classes, and of its repeated words."""
-    counts = np.zeros(_TERMS + _REPEATS, dtype=np.float64)
+    """Relative counts of a text's runs of three character classes, of its repeated words and of its words."""
+    counts = np.zeros(_COLUMNS, dtype=np.float64)
     for start in range(0, len(raw), 1 << 20):
         kinds = _CLASSES[np.frombuffer(raw[start:start + (1 << 20) + 2], dtype=np.uint8)]
         counts[:_TERMS] += np.bincount(kinds[:-2] * 256 + kinds[1:-1] * 16 + kinds[2:], minlength=_TERMS) if len(kinds) > 2 else 0
@@ -51,9 +55,20 @@ def term_counts(raw: bytes) -> np.ndarray:
         # Shares of words that equal the word one, two or more places before.
         for k, gap in enumerate((1, 2, 3, 4)):
             counts[_TERMS + k] = np.count_nonzero(words[gap:] == words[:-gap]) / len(words)
+    if len(words):
+        counts[_TERMS + _REPEATS:] = np.bincount((words % _WORDS).astype(np.int64), minlength=_WORDS) / len(words)
     return np.sqrt(counts)
 
 
+def leading_axes(centred: np.ndarray, count: int, turns: int = 8) -> np.ndarray:
+    """The first right singular vectors of ``centred`` as columns, by subspace iteration."""
+    axes = np.random.default_rng(3).standard_normal((centred.shape[1], min(2 * count, centred.shape[1])))
+    for _ in range(turns):
+        axes, _ = np.linalg.qr(centred.T @ (centred @ axes))
+    _, _, turned = np.linalg.svd(centred @ axes, full_matrices=False)
+    return axes @ turned[:count].T
+
+
 class NeighbourVote:
     """Latent vectors of labelled texts, and scores by their votes."""
 
@@ -64,9 +79,7 @@ class NeighbourVote:
         self.used = np.flatnonzero(terms.any(axis=0))
         terms = terms[:, self.used]
         self.mean = terms.mean(axis=0)
-        # The right singular vectors of the centred counts, by way of their small square matrix.
-        _, axes = np.linalg.eigh((terms - self.mean).T @ (terms - self.mean))
-        self.axes = axes[:, -DIMENSIONS:]
+        self.axes = leading_axes(terms - self.mean, DIMENSIONS)
         self.vectors = self.latent(terms)
 
     def latent(self, terms: np.ndarray) -> np.ndarray:
@@ -96,7 +109,7 @@ def listed_terms(texts: pd.Series) -> pd.DataFrame:
 def quality_scorer(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
     """A column function from texts as bytes to quality scores, fitted on at most 2,000 labelled texts of either kind."""
     sample = labelled_sample(docs, labels, "quality", SAMPLE_PER_CLASS).select(listed_terms("body").alias("terms"), "label").select("terms.*", "label").toPandas()
-    terms = np.zeros((len(sample), _TERMS + _REPEATS), dtype=np.float32)
+    terms = np.zeros((len(sample), _COLUMNS), dtype=np.float32)
     for row, places, counts in zip(terms, sample["places"], sample["counts"]):
         row[places] = counts
     model = NeighbourVote(terms, sample["label"].to_numpy())

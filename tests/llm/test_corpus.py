@@ -222,6 +222,39 @@ def test_rare_links_among_many_vectors(spark):
     assert found == {i: (int(i < 300 or i >= 12_000), i - 12_000 if i >= 12_000 else i) for i in range(12_300)}
 
 
+def test_neighbour_graph_finds_what_comparing_all_finds(spark):
+    rng = np.random.default_rng(4)
+    groups = np.repeat(rng.standard_normal((60, 24)), 12, axis=0) + 0.22 * rng.standard_normal((720, 24))
+    rows = np.concatenate((groups, rng.standard_normal((900, 24)))) + 0.5
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(1620), "embedding": [*rows], "label": np.arange(1620) // 12 % 3 // 2}))
+    whole, cut, blocks = ([(r.vec_id, r.n_links, r.component_id) for r in embedding_dedup.near_duplicate_vectors(table, **sizes).orderBy("vec_id").collect()]
+                          for sizes in ({}, {"leaf": 100}, {"leaf": 100, "block_values": 1200}))
+    assert sum(links for _, links, _ in whole) > 1000
+    assert sum(links for _, links, _ in cut) >= 0.999 * sum(links for _, links, _ in whole)
+    assert cut == blocks and all(a[1] >= b[1] for a, b in zip(whole, cut))
+
+
+def test_neighbours_of_neighbours_are_linked(spark):
+    # Vectors in a row, of which only adjacent ones share a leaf; others are similar all the same.
+    angles = [0.0, 0.1, 0.2, 0.3, 1.2]
+    placed = spark.createDataFrame([(i, 1 + i, [float(np.cos(a)), float(np.sin(a))], [i, i + 1]) for i, a in enumerate(angles)],
+                                   "node long, copies long, embedding array<double>, leaves array<long>")
+    graph = spark.createDataFrame([(0, 1), (1, 2), (2, 3), (3, 4)], "a long, b long")
+    found = embedding_dedup.refine(placed, graph, 0.93).select("a", "b", "copies_a", "copies_b")
+    assert sorted(map(tuple, found.collect())) == [(0, 2, 1, 3), (0, 3, 1, 4), (1, 3, 2, 4)]
+
+
+def test_quality_tells_words_apart(spark):
+    # Made-up texts, alike in spelling and punctuation; only their words differ.
+    rng = random.Random(1)
+    kinds = (["really", "things", "stuff", "amazing", "great", "basically"], ["river", "valley", "stone", "bridge", "market", "harvest"])
+    rows = [(i, " ".join(rng.choices(kinds[i % 2], k=60)) + ".") for i in range(120)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(120)], "doc_id long, quality int")
+    held = quality.quality_scores(texts, labels).where("held_out").collect()
+    assert len(held) > 10 and all(r.predicted == r.doc_id % 2 for r in held)
+
+
 def test_scores_on_held_out_labels(spark, data_root, docs):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
