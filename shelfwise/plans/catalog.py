@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import inspect
 
-from shelfwise.operators import backtest, catalog, demand, ledger, procurement, replan, revenue, scenarios, stock, stock_audit
+from shelfwise.operators import backtest, catalog, demand, ledger, procurement, replan, revenue, scenarios, shortages, stock, stock_audit
 from shelfwise.plans import jobs, reports
 from shelfwise.sources import io
 from shelfwise.streaming import feeds, live_ledger
@@ -26,7 +26,7 @@ def _own_functions(module) -> dict:
 JOBS = {**_own_functions(jobs),
         **{name.removesuffix("_job"): f for module in (feeds, live_ledger) for name, f in _own_functions(module).items() if name.endswith("_job")}}
 
-_STATEMENTS = {name: text for module in (backtest, catalog, demand, ledger, procurement, replan, revenue, scenarios, stock, stock_audit, reports, io)
+_STATEMENTS = {name: text for module in (backtest, catalog, demand, ledger, procurement, replan, revenue, scenarios, shortages, stock, stock_audit, reports, io)
                for name, text in vars(module).items() if name.endswith("_SQL")}
 
 RESULT_SQL = {

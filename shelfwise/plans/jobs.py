@@ -29,6 +29,7 @@ from shelfwise.operators import (
     revenue,
     risk,
     scenarios,
+    shortages,
     stock,
     stock_audit,
     summaries,
@@ -259,6 +260,18 @@ def stock_pooling_benefit(spark: SparkSession, folder: str) -> DataFrame:
     return stock_audit.stock_pooling_benefit(t.opening, t.sales, t.orders, t.products)
 
 
+def stockout_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stockout episode, what it cost, and whether a late delivery, a late order or a missing order caused it."""
+    t = _t(spark, folder)
+    return shortages.stockout_causes(t.snapshots, t.orders, t.products)
+
+
+def stock_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers between a product's warehouses that fill shortages before anything is bought."""
+    t = _t(spark, folder)
+    return shortages.stock_transfer_plan(t.snapshots, t.products)
+
+
 # Catalog and demand ------------------------------------------------------------
 
 def catalog_entries(spark: SparkSession, folder: str) -> DataFrame:
