@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import day_range
-from shelfwise.functions.columns import unique_rows
+from shelfwise.functions.columns import spread, unique_rows
 from shelfwise.operators.demand import SPAN_END, SPAN_START
 
 KEY = ["product_id", "warehouse_id"]
@@ -60,22 +60,25 @@ def movement_grid(keys: DataFrame, demand: DataFrame, events: DataFrame,
                   start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Dense key x day grid of opening units, receipts, demand and on-order change.
 
-    The grid comes from exploding each key's day range (no join against a
-    calendar).  Daily sums are unioned in and summed by key-day after one
-    shuffle by key, which also serves the ledger's windows downstream.
+    One shuffle by key brings each key and its daily sums together and also
+    serves the ledger's windows downstream.  Only after it does a key grow into
+    its days (no join against a calendar), so the grid itself is never shuffled
+    and every task makes its share of it.
     """
     zero = F.lit(0).cast("long")
     extra = [c for c in keys.columns if c not in (*KEY, "opening_units")]
-    grid = keys.select(*KEY, "opening_units", *extra, F.explode(day_range(start, end)).alias("date"),
-                       zero.alias("receipts"), zero.alias("demand"), zero.alias("on_order_change"),
-                       F.lit(True).alias("stocked"))
+    stock = keys.select(*KEY, "opening_units", *extra, F.lit(None).cast("date").alias("date"),
+                        zero.alias("receipts"), zero.alias("demand"), zero.alias("on_order_change"),
+                        F.lit(True).alias("stocked"))
     null_cols = [F.lit(None).cast(keys.schema[c].dataType).alias(c) for c in ("opening_units", *extra)]
     dem = demand.select(*KEY, *null_cols, "date", zero.alias("receipts"), "demand",
                         zero.alias("on_order_change"), F.lit(False).alias("stocked"))
     ev = events.select(*KEY, *null_cols, "date", "receipts", zero.alias("demand"), "on_order_change",
                        F.lit(False).alias("stocked"))
-    return (grid.unionByName(dem).unionByName(ev)
-            .repartition(*KEY)
+    days = F.when(F.col("stocked"), day_range(start, end)).otherwise(F.array("date"))
+    # Keys may come dealt by KEY in few partitions; in the other order of columns they are dealt anew.
+    return (spread(stock.unionByName(dem).unionByName(ev), *reversed(KEY))
+            .withColumn("date", F.explode(days))
             .groupBy(*KEY, "date")
             .agg(F.max("opening_units").alias("opening_units"),
                  *[F.max(c).alias(c) for c in extra],

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import day, money, orders, products, sales, snapshots, suppliers
 from shelfwise.operators import demand, ledger, quality, stock
@@ -56,3 +57,18 @@ def test_default_opening_stock(spark):
     warehouses = spark.createDataFrame([("W1",), ("W2",)], "warehouse_id string")
     rows = ledger.default_opening_stock(products(spark, dict(product_id="A"), dict(product_id="B", base_demand_daily=3)), warehouses)
     assert sorted(map(tuple, rows.collect())) == [("A", "W1", 20), ("A", "W2", 20), ("B", "W1", 30), ("B", "W2", 30)]
+
+
+def tasks_with_rows(df):
+    return df.groupBy(F.spark_partition_id()).count().count()
+
+
+@pytest.mark.parametrize("orders", [0, 1])
+def test_days_of_few_keys_are_made_by_many_tasks(spark, orders):
+    """A key is a short row with many days, so the number of tasks must not follow from the keys' size."""
+    opening = spark.createDataFrame([(f"P{i}", "W", 5) for i in range(40)], "product_id string, warehouse_id string, opening_units long")
+    placed = spark.createDataFrame([("O", "P1", "W", day(1), day(3), 7)][:orders], "order_id string, product_id string, warehouse_id string, "
+                                   "order_date date, arrival_date date, units_ordered long")
+    rows = ledger.units_on_order(opening, placed, day(1), day(9))
+    assert rows.count() == 360
+    assert tasks_with_rows(rows) > 4
