@@ -72,3 +72,9 @@ def test_days_of_few_keys_are_made_by_many_tasks(spark, orders):
     rows = ledger.units_on_order(opening, placed, day(1), day(9))
     assert rows.count() == 360
     assert tasks_with_rows(rows) > 4
+
+
+def test_expected_units_of_few_products_are_made_by_many_tasks(spark):
+    catalog = products(spark, *[dict(product_id=f"P{i}") for i in range(40)])
+    events = spark.createDataFrame([], "date date, type string, category string, multiplier double, duration_days int, description string")
+    assert tasks_with_rows(demand.expected_demand(catalog, events, day(1), day(9))) > 4
