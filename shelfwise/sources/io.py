@@ -41,13 +41,8 @@ def store_table(spark: SparkSession, df: DataFrame, database: str, name: str, fo
     return spark.table(f"{database}.{name}")
 
 
-BUCKET_BYTES = 256 * 1024 * 1024
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Size of the files under ``path`` by their listing; no content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.agg(F.sum("length")).first()[0] or 0
+# Rows of a stored table's bucket.  One task sorts a whole bucket in memory, whatever little space its rows take once compressed.
+BUCKET_ROWS = 2_000_000
 
 
 def ingest_tables(spark: SparkSession, source: str, target: str, names=tuple(TABLE_SCHEMAS),
@@ -61,7 +56,7 @@ def ingest_tables(spark: SparkSession, source: str, target: str, names=tuple(TAB
     table ``database.name`` (see ``StoredTables``), and each fact table is
     bucketed on the columns that identify its copies, so every later report
     de-duplicates it without a shuffle.  A table gets ``buckets`` buckets, or
-    one for each ``BUCKET_BYTES`` of its source, each written as one file.
+    one for each ``BUCKET_ROWS`` of its rows, each written as one file.
     Returns one row per loaded table with the rows stored and the source
     format; a folder without any table is an error.
     """
@@ -79,7 +74,7 @@ def ingest_tables(spark: SparkSession, source: str, target: str, names=tuple(TAB
         if database:
             keys = DEDUP_COLUMNS.get(name)
             if keys:
-                count = buckets or -(-stored_bytes(spark, path) // BUCKET_BYTES) or 1
+                count = buckets or -(-df.count() // BUCKET_ROWS) or 1
                 writer = df.repartition(count, *keys).write.bucketBy(count, *keys)
             else:
                 writer = df.write

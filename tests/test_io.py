@@ -88,6 +88,15 @@ def test_bucketed_store_removes_the_dedup_shuffle(spark, sf0001, scratch):
     assert sorted(snaps_fast.collect()) == sorted(snaps_slow.collect())
 
 
+def test_buckets_follow_the_number_of_rows(spark, sf0001, scratch, monkeypatch):
+    """Snapshots compress to a few bytes a row, but a task that sorts a bucket holds them whole."""
+    db = "supply_rows_" + os.path.basename(scratch).replace("-", "_")
+    monkeypatch.setattr(io, "BUCKET_ROWS", 10_000, raising=False)
+    rows = io.ingest_tables(spark, sf0001, scratch, names=("inventory_snapshots",), database=db).first().row_count
+    details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {db}.inventory_snapshots").collect()}
+    assert int(details["Num Buckets"]) == -(-rows // 10_000) > 1
+
+
 def test_nanosecond_timestamps_from_pandas(spark, sf0001, scratch):
     import pyarrow as pa
     import pyarrow.parquet as pq
