@@ -60,7 +60,7 @@ WHERE date IS NOT NULL AND product_id IS NOT NULL AND warehouse_id IS NOT NULL A
 """
 
 
-def _batch_path(table: str, batch_id: int) -> str:
+def _batch_path(table: str, batch_id: int | str) -> str:
     return f"{table.rstrip('/')}/batch={batch_id}"
 
 
@@ -82,15 +82,18 @@ def write_new_lines(lines: DataFrame, table: str, batch_id: int) -> DataFrame:
 
     Files are laid out by arrival day, and only the days that occur in ``lines``
     are asked for, so Parquet statistics skip the rest of the table.  Days are
-    counted in UTC, so they do not move with the session's time zone.
+    counted in UTC, so they do not move with the session's time zone.  Identical
+    lines meet in the layout's own shuffle and are dropped there.
     """
     spark = lines.sparkSession
     dated = lines.withColumn("arrival_day", F.floor(F.unix_seconds("recorded_at") / 86400))
-    days = [row.arrival_day for row in dated.select("arrival_day").distinct().collect()]  # bounded by the calendar
-    same_days = F.col("arrival_day").isin([d for d in days if d is not None]) | F.col("arrival_day").isNull()
-    earlier = read_batches(spark, table, LINE_STORE).filter((F.col("batch") < batch_id) & same_days).drop("batch")
-    (dated.subtract(earlier).repartitionByRange("arrival_day", "recorded_at").sortWithinPartitions("arrival_day")
-     .write.mode("overwrite").parquet(_batch_path(table, batch_id)))
+    earlier = read_batches(spark, table, LINE_STORE).filter(F.col("batch") < batch_id).drop("batch")
+    if not earlier.isEmpty():
+        days = [row.arrival_day for row in dated.select("arrival_day").distinct().collect()]  # bounded by the calendar
+        same_days = F.col("arrival_day").isin([d for d in days if d is not None]) | F.col("arrival_day").isNull()
+        dated = dated.subtract(earlier.filter(same_days))
+    (dated.repartitionByRange("arrival_day", "recorded_at", "product_id", "warehouse_id").dropDuplicates()
+     .sortWithinPartitions("arrival_day").write.mode("overwrite").parquet(_batch_path(table, batch_id)))
     return read_batches(spark, table, LINE_STORE).filter(F.col("batch") == batch_id).select(lines.columns)
 
 
@@ -103,12 +106,8 @@ def ingest_sales_stream(spark: SparkSession, feed: str, sales_table: str, quaran
     Restarting with the same checkpoint resumes after the last committed batch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # two outputs from one read of the feed
-        try:
-            write_new_lines(batch.filter(valid_line()), sales_table, batch_id)
-            write_new_lines(batch.filter(~valid_line()), quarantine_table, batch_id)
-        finally:
-            batch.unpersist()
+        write_new_lines(batch.filter(valid_line()), sales_table, batch_id)
+        write_new_lines(batch.filter(~valid_line()), quarantine_table, batch_id)
 
     return (read_feed(spark, feed, SALES_RECORDS, files_per_batch).writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
