@@ -179,3 +179,15 @@ def test_live_ledger_is_the_same_however_the_feeds_are_cut(spark, sf0001, scratc
     got = live_ledger.read_ledger(spark, os.path.join(scratch, "ledger"), t.products)
     want = ledger.rebuild_snapshots(t.opening, t.sales, t.orders, t.products).select(got.columns)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_live_ledger_holds_no_sales_lines_in_memory(spark, sf0001, scratch):
+    """Its state grows with keys and orders, however many lines are sold."""
+    from shelfwise.streaming import live_ledger
+
+    t = Tables(spark, sf0001)
+    query = live_ledger.inventory_ledger_stream(spark, *[feeds._feed_path(sf0001, n) for n in ("sales_records", "purchase_orders")], t.opening, t.products,
+                                                os.path.join(scratch, "ledger"), os.path.join(scratch, "ckpt"))
+    _run(query)
+    held = max(sum(op["numRowsTotal"] for op in p["stateOperators"]) for p in query.recentProgress)
+    assert 0 < held <= t.opening.count() + t.orders.count() < t.sales.count()
