@@ -74,3 +74,16 @@ def test_profiles_from_summaries_keep_their_errors(spark):
     for row in periods:
         check(row, first, last)
     stored.unpersist()
+
+
+def test_a_load_compares_only_lines_of_its_own_days(spark, scratch):
+    """Made-up deliveries: the second repeats a stored line of its day and brings one for the same month."""
+    folder, store = os.path.join(scratch, "in"), os.path.join(scratch, "store")
+    sold = dt.date(2024, 1, 5)
+    for name, lines in (("1", [("A", 5), ("B", 9)]), ("2", [("B", 9), ("C", 9)])):
+        rows = [dict(date=sold, product_id=p, units_sold=1, unit_price=b.money(10), recorded_at=dt.datetime(2024, 1, day, 12)) for p, day in lines]
+        b.sales(spark, *rows).write.parquet(os.path.join(folder, name))
+    record = deliveries.load_new_deliveries(spark, folder, store).orderBy("revenue_after").collect()
+    assert [(r.lines_added, r.revenue_before, r.revenue_after) for r in record] == [(2, 0, 20), (2, 20, 30)]
+    newest = spark.read.parquet(os.path.join(store, "sales", "load=2"))
+    assert {(r.product_id, r.brought) for r in newest.collect()} == {("A", False), ("B", True), ("C", True)}
