@@ -61,3 +61,8 @@ def trend_factor(date: Column, origin: dt.date = TREND_ORIGIN, growth: float = G
 def day_range(start, end) -> Column:
     """The inclusive list of days from start to end."""
     return F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"), F.expr("INTERVAL 1 DAY"))
+
+
+def days_between(start: dt.date, end: dt.date) -> int:
+    """How many days ``day_range`` lists."""
+    return (end - start).days + 1

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.calendar import day_range
+from shelfwise.functions.calendar import day_range, days_between
 from shelfwise.functions.columns import spread, unique_rows
 from shelfwise.operators.demand import SPAN_END, SPAN_START
 
@@ -63,7 +63,7 @@ def movement_grid(keys: DataFrame, demand: DataFrame, events: DataFrame,
     One shuffle by key brings each key and its daily sums together and also
     serves the ledger's windows downstream.  Only after it does a key grow into
     its days (no join against a calendar), so the grid itself is never shuffled
-    and every task makes its share of it.
+    and every task makes its share of it, which is the same however many keys there are.
     """
     zero = F.lit(0).cast("long")
     extra = [c for c in keys.columns if c not in (*KEY, "opening_units")]
@@ -77,7 +77,7 @@ def movement_grid(keys: DataFrame, demand: DataFrame, events: DataFrame,
                        F.lit(False).alias("stocked"))
     days = F.when(F.col("stocked"), day_range(start, end)).otherwise(F.array("date"))
     # Keys may come dealt by KEY in few partitions; in the other order of columns they are dealt anew.
-    return (spread(stock.unionByName(dem).unionByName(ev), *reversed(KEY))
+    return (spread(stock.unionByName(dem).unionByName(ev), *reversed(KEY), rows=keys.count() * days_between(start, end))
             .withColumn("date", F.explode(days))
             .groupBy(*KEY, "date")
             .agg(F.max("opening_units").alias("opening_units"),
