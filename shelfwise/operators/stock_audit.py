@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import MONEY_SUM, unique_rows
+from shelfwise.functions.calendar import days_between
+from shelfwise.functions.columns import MONEY_SUM, spread, unique_rows
 from shelfwise.operators.demand import SPAN_END, SPAN_START
 from shelfwise.operators.ledger import INVENTORY_LEDGER_SQL, KEY, STOCK_MOVEMENTS_SQL, ledger_from_grid, ledger_grid
 
@@ -16,13 +17,15 @@ def stock_reconciliation(ledger: DataFrame, snapshots: DataFrame, start=SPAN_STA
     A day counts as compared when both values are known.  ``differences`` lists
     the differing days with both values; it holds at most one entry per day.
     """
-    recorded = (unique_rows(snapshots.filter(F.col("date").between(F.lit(start), F.lit(end))), [*KEY, "date"])
+    rows = snapshots.count()
+    in_span = snapshots.filter(F.col("date").between(F.lit(start), F.lit(end)))
+    recorded = (unique_rows(spread(in_span, *KEY, "date", rows=rows), [*KEY, "date"])
                 .select(*KEY, "date", F.col("units_on_hand").alias("recorded")))
     both = ledger.select(*KEY, "date", F.col("units_on_hand").alias("rebuilt")).join(recorded, [*KEY, "date"], "full")
     gap = F.col("recorded") - F.col("rebuilt")
     compared = gap.isNotNull()
     days = F.datediff(F.lit(end), F.lit(start)) + 1
-    return (both.groupBy(*KEY)
+    return (spread(both, *KEY, rows=rows).groupBy(*KEY)
             .agg(F.count_if(compared).alias("days_compared"), F.count_if(gap != 0).alias("days_different"),
                  F.min(F.when(gap != 0, F.col("date"))).alias("first_difference"), F.max(F.abs(gap)).alias("largest_gap"),
                  F.max(F.when(compared, F.struct("date", gap.alias("gap")))).alias("last"),
@@ -54,7 +57,9 @@ def stock_pooling_benefit(opening: DataFrame, sales: DataFrame, orders: DataFram
             .select(*KEY, "date", "opening_units", "receipts", "demand", "on_order_change"))
     amounts = ["opening_units", "receipts", "demand", "on_order_change"]
     pooled = grid.groupBy("product_id", "date").agg(*[F.sum(c).alias(c) for c in amounts]).withColumn("warehouse_id", F.lit(None).cast("string"))
-    lost = ledger_from_grid(grid.unionByName(pooled)).groupBy("product_id").agg(
+    # At most one pooled row per row of the grid.
+    levels = spread(grid.unionByName(pooled), "product_id", rows=2 * opening.count() * days_between(start, end))
+    lost = ledger_from_grid(levels).groupBy("product_id").agg(
         F.sum(F.when(F.col("warehouse_id").isNotNull(), F.col("lost")).otherwise(0)).alias("units_lost"),
         F.sum(F.when(F.col("warehouse_id").isNull(), F.col("lost")).otherwise(0)).alias("units_lost_pooled"))
     avoidable = F.col("units_lost") - F.col("units_lost_pooled")
