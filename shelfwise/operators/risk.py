@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import norm_text, unique_rows
+from shelfwise.functions.columns import norm_text, spread, unique_rows
 from shelfwise.operators.demand import category_day_factors
 from shelfwise.operators.ledger import KEY, daily_demand
 
@@ -42,13 +42,16 @@ def stock_outlook(snapshots: DataFrame, sales: DataFrame, products: DataFrame, s
     open order.
     """
     since = start - dt.timedelta(days=LONGEST_ORDER_DAYS)
-    states = (unique_rows(snapshots.filter(F.col("date").between(F.lit(since), F.lit(end))), [*KEY, "date"])
+    known = snapshots.filter(F.col("date").between(F.lit(since), F.lit(end)))
+    rows = known.count()
+    states = (unique_rows(spread(known, *KEY, "date", rows=rows), [*KEY, "date"])
               .select(*KEY, "date", "units_on_hand", "units_on_order", "stockout", F.lit(0).cast("long").alias("sold")))
     sold = daily_demand(sales, since, end).select(*KEY, "date", *[F.lit(None).cast(states.schema[c].dataType).alias(c)
                                                                   for c in ("units_on_hand", "units_on_order", "stockout")], F.col("demand").alias("sold"))
     by_day = Window.partitionBy(*KEY).orderBy(F.unix_date("date"))
     recent, past = by_day.rangeBetween(1 - RECENT_DAYS, 0), by_day.rangeBetween(-LONGEST_ORDER_DAYS, 0)
-    days = (states.unionByName(sold)
+    # A key has at most a row of either kind per day, so a product is never too much for one task.
+    days = (spread(states.unionByName(sold), "product_id", rows=2 * rows)
             .withColumn("recent_units", F.sum("sold").over(recent))
             .withColumn("in_stock", F.try_divide(F.count_if(F.col("stockout") == 0).over(recent).cast("double"), F.count("stockout").over(recent)))
             .withColumn("free", F.max(F.when(F.col("units_on_order") == 0, F.col("date"))).over(past))
@@ -68,7 +71,8 @@ def stock_outlook(snapshots: DataFrame, sales: DataFrame, products: DataFrame, s
     lead = F.coalesce("lead_time_days", F.lit(USUAL_LEAD_DAYS))
     age = F.coalesce(F.datediff("date", "free"), F.lit(LONGEST_ORDER_DAYS))
     ordered = F.col("units_on_order") > 0
-    return (days.join(catalog, "product_id").join(calendar, ["category", "date"])
+    # The calendar holds a row per category and day.
+    return (days.join(catalog, "product_id").join(F.broadcast(calendar), ["category", "date"])
             .select("date", *KEY, cover.alias("cover"), ordered.cast("int").alias("ordered"),
                     F.when(ordered, F.greatest(lead - age, F.lit(0))).otherwise(0).alias("days_left"), "empties"))
 
