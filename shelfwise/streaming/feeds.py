@@ -83,7 +83,8 @@ def write_new_lines(lines: DataFrame, table: str, batch_id: int) -> DataFrame:
     Files are laid out by arrival day, and only the days that occur in ``lines``
     are asked for, so Parquet statistics skip the rest of the table.  Days are
     counted in UTC, so they do not move with the session's time zone.  Identical
-    lines meet in the layout's own shuffle and are dropped there.
+    lines meet in the layout's own shuffle and are dropped there.  A day's lines
+    of a product lie together, since their ids and prices then take little space.
     """
     spark = lines.sparkSession
     dated = lines.withColumn("arrival_day", F.floor(F.unix_seconds("recorded_at") / 86400))
@@ -93,7 +94,7 @@ def write_new_lines(lines: DataFrame, table: str, batch_id: int) -> DataFrame:
         same_days = F.col("arrival_day").isin([d for d in days if d is not None]) | F.col("arrival_day").isNull()
         dated = dated.subtract(earlier.filter(same_days))
     (dated.repartitionByRange("arrival_day", "recorded_at", "product_id", "warehouse_id").dropDuplicates()
-     .sortWithinPartitions("arrival_day").write.mode("overwrite").parquet(_batch_path(table, batch_id)))
+     .sortWithinPartitions("arrival_day", "product_id", "warehouse_id", "date").write.mode("overwrite").parquet(_batch_path(table, batch_id)))
     return read_batches(spark, table, LINE_STORE).filter(F.col("batch") == batch_id).select(lines.columns)
 
 
