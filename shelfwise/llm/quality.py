@@ -11,10 +11,12 @@ a block at a time; the nearest vote with their similarity as weight.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,32 +62,60 @@ def term_counts(raw: bytes) -> np.ndarray:
     return np.sqrt(counts)
 
 
-def leading_axes(centred: np.ndarray, count: int, turns: int = 8) -> np.ndarray:
-    """The first right singular vectors of ``centred`` as columns, by subspace iteration."""
-    axes = np.random.default_rng(3).standard_normal((centred.shape[1], min(2 * count, centred.shape[1])))
+class SparseCounts:
+    """Rows of term counts by their places other than zero, made dense only a block at a time."""
+
+    def __init__(self, counts: pa.Table):
+        places, values = (counts.column(name).combine_chunks() for name in ("places", "counts"))
+        self.ends = np.concatenate([[0], np.cumsum(places.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+        self.used, self.places = np.unique(places.flatten().to_numpy(), return_inverse=True)
+        self.values = values.flatten().to_numpy()
+        total = np.zeros(len(self.used), dtype=np.float32)
+        for start, end in itertools.pairwise(self.ends):
+            total[self.places[start:end]] += self.values[start:end]
+        self.mean = total / np.float32(max(len(places), 1))
+
+    def blocks(self) -> Iterator[np.ndarray]:
+        """Up to ``BLOCK`` rows at a time, less the mean of all."""
+        for first in range(0, len(self.ends) - 1, BLOCK):
+            ends = self.ends[first:first + BLOCK + 1]
+            block = np.zeros((len(ends) - 1, len(self.used)), dtype=np.float32)
+            block[np.repeat(np.arange(len(block)), np.diff(ends)), self.places[ends[0]:ends[-1]]] = self.values[ends[0]:ends[-1]]
+            yield block - self.mean
+
+
+def leading_axes(terms: SparseCounts, count: int, turns: int = 8) -> np.ndarray:
+    """The first right singular vectors of the centred rows of ``terms`` as columns, by subspace iteration."""
+    axes = np.random.default_rng(3).standard_normal((len(terms.used), min(2 * count, len(terms.used))))
     for _ in range(turns):
-        axes, _ = np.linalg.qr(centred.T @ (centred @ axes))
-    _, _, turned = np.linalg.svd(centred @ axes, full_matrices=False)
+        turned = np.zeros_like(axes)
+        for block in terms.blocks():
+            turned += block.T @ (block @ axes)
+        axes, _ = np.linalg.qr(turned)
+    _, _, turned = np.linalg.svd(np.concatenate([block @ axes for block in terms.blocks()]), full_matrices=False)
     return axes @ turned[:count].T
 
 
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1; zero rows stay."""
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+
 class NeighbourVote:
     """Latent vectors of labelled texts, and scores by their votes."""
 
-    def __init__(self, terms: np.ndarray, labels: np.ndarray):
-        self.labels = np.asarray(labels, dtype=np.float64)
+    def __init__(self, sample: pa.Table):
+        self.labels = sample.column("label").to_numpy().astype(np.float64)
         if not len(self.labels):
             return
-        self.used = np.flatnonzero(terms.any(axis=0))
-        terms = terms[:, self.used]
-        self.mean = terms.mean(axis=0)
-        self.axes = leading_axes(terms - self.mean, DIMENSIONS)
-        self.vectors = self.latent(terms)
+        terms = SparseCounts(sample)
+        self.used, self.mean = terms.used, terms.mean
+        self.axes = leading_axes(terms, DIMENSIONS)
+        self.vectors = unit_rows(np.concatenate([block @ self.axes for block in terms.blocks()]))
 
     def latent(self, terms: np.ndarray) -> np.ndarray:
         """Unit latent vectors of rows of term counts."""
-        vectors = (terms - self.mean) @ self.axes
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        return unit_rows((terms - self.mean) @ self.axes)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """The share of label 1 among each text's nearest neighbours, weighted by similarity."""
@@ -108,11 +138,8 @@ def listed_terms(texts: pd.Series) -> pd.DataFrame:
 
 def quality_scorer(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
     """A column function from texts as bytes to quality scores, fitted on at most 2,000 labelled texts of either kind."""
-    sample = labelled_sample(docs, labels, "quality", SAMPLE_PER_CLASS).select(listed_terms("body").alias("terms"), "label").select("terms.*", "label").toPandas()
-    terms = np.zeros((len(sample), _COLUMNS), dtype=np.float32)
-    for row, places, counts in zip(terms, sample["places"], sample["counts"]):
-        row[places] = counts
-    model = NeighbourVote(terms, sample["label"].to_numpy())
+    sample = labelled_sample(docs, labels, "quality", SAMPLE_PER_CLASS).select(listed_terms("body").alias("terms"), "label")
+    model = NeighbourVote(sample.select("terms.*", "label").toArrow())
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -255,6 +256,19 @@ def test_quality_tells_words_apart(spark):
     assert len(held) > 10 and all(r.predicted == r.doc_id % 2 for r in held)
 
 
+def test_the_quality_fit_holds_no_dense_table(spark, monkeypatch):
+    # Made-up texts of random words.
+    monkeypatch.setattr(quality, "BLOCK", 16)
+    texts = spark.createDataFrame([(i, " ".join(words(i, 40))) for i in range(1000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1000)], "doc_id long, quality int")
+    tracemalloc.start()
+    try:
+        quality.quality_scorer(texts, labels)
+        assert tracemalloc.get_traced_memory()[1] < 1000 * quality._COLUMNS * 4
+    finally:
+        tracemalloc.stop()
+
+
 def test_scores_on_held_out_labels(spark, data_root, docs):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
