@@ -11,7 +11,6 @@ a block at a time; the nearest vote with their similarity as weight.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -70,10 +69,13 @@ class SparseCounts:
         self.ends = np.concatenate([[0], np.cumsum(places.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
         self.used, self.places = np.unique(places.flatten().to_numpy(), return_inverse=True)
         self.values = values.flatten().to_numpy()
-        total = np.zeros(len(self.used), dtype=np.float32)
-        for start, end in itertools.pairwise(self.ends):
-            total[self.places[start:end]] += self.values[start:end]
-        self.mean = total / np.float32(max(len(places), 1))
+        rows = np.repeat(np.arange(len(places)), np.diff(self.ends))
+        self.mean = np.zeros(len(self.used), dtype=np.float32)
+        for first in range(0, len(self.used), BLOCK):
+            here = (self.places >= first) & (self.places < first + BLOCK)
+            columns = np.zeros((min(BLOCK, len(self.used) - first), len(places)), dtype=np.float32)
+            columns[self.places[here] - first, rows[here]] = self.values[here]
+            self.mean[first:first + BLOCK] = columns.mean(axis=1)
 
     def blocks(self) -> Iterator[np.ndarray]:
         """Up to ``BLOCK`` rows at a time, less the mean of all."""
