@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import builders as b
+from pyspark.sql import functions as F
+
 from shelfwise.functions import columns
-from shelfwise.operators import ledger, revenue, risk, stock_audit
+from shelfwise.operators import backtest, ledger, revenue, risk, stock_audit
 from shelfwise.sources import tables
 
 
@@ -40,3 +42,13 @@ def test_stock_audits_are_the_same_in_many_partitions(spark, sf0001, monkeypatch
     monkeypatch.setattr(columns, "PARTITION_ROWS", 200)
     got, parts = results()
     assert got == want and parts > 8
+
+
+def test_policy_replays_keep_the_partitions_of_their_days(spark, monkeypatch):
+    monkeypatch.setattr(columns, "PARTITION_ROWS", 100)
+    keys = [f"P{i}" for i in range(20)]
+    opening = b.opening(spark, *[dict(product_id=p, warehouse_id="W", opening_units=5) for p in keys])
+    products = b.products(spark, *[dict(product_id=p) for p in keys])
+    terms = backtest.policy_keys(opening, F.broadcast(products), F.broadcast(b.suppliers(spark, {})))
+    replayed = backtest.replay(terms, b.sales(spark), dt.date(2024, 1, 1), dt.date(2024, 2, 19))
+    assert replayed.rdd.getNumPartitions() == 10 and replayed.count() == 20
