@@ -19,6 +19,10 @@ def test_the_stock_grid_has_partitions_for_its_rows(spark, monkeypatch):
     assert moves.rdd.getNumPartitions() == 10 and moves.count() == 1000
 
 
+def test_a_task_of_a_large_table_gets_half_a_million_rows(spark):
+    assert columns.spread(spark.range(10), "id", rows=12_000_000).rdd.getNumPartitions() == 24
+
+
 def test_copies_in_a_large_table_meet_before_they_are_dropped(spark, sf0001, monkeypatch):
     plain = tables.Tables(spark, sf0001)
     want = revenue.sales_totals(plain.sales).collect()
