@@ -57,13 +57,15 @@ def order_events(orders: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFrame
 
 
 def movement_grid(keys: DataFrame, demand: DataFrame, events: DataFrame,
-                  start=SPAN_START, end=SPAN_END) -> DataFrame:
+                  start=SPAN_START, end=SPAN_END, by=("warehouse_id", "product_id"), copies: int = 1) -> DataFrame:
     """Dense key x day grid of opening units, receipts, demand and on-order change.
 
     One shuffle by key brings each key and its daily sums together and also
     serves the ledger's windows downstream.  Only after it does a key grow into
     its days (no join against a calendar), so the grid itself is never shuffled
     and every task makes its share of it, which is the same however many keys there are.
+    ``by`` may name a part of the key, to have all keys that share it in one partition,
+    and ``copies`` is how many rows the caller makes there of each row of the grid.
     """
     zero = F.lit(0).cast("long")
     extra = [c for c in keys.columns if c not in (*KEY, "opening_units")]
@@ -77,7 +79,7 @@ def movement_grid(keys: DataFrame, demand: DataFrame, events: DataFrame,
                        F.lit(False).alias("stocked"))
     days = F.when(F.col("stocked"), day_range(start, end)).otherwise(F.array("date"))
     # Keys may come dealt by KEY in few partitions; in the other order of columns they are dealt anew.
-    return (spread(stock.unionByName(dem).unionByName(ev), *reversed(KEY), rows=keys.count() * days_between(start, end))
+    return (spread(stock.unionByName(dem).unionByName(ev), *by, rows=copies * keys.count() * days_between(start, end))
             .withColumn("date", F.explode(days))
             .groupBy(*KEY, "date")
             .agg(F.max("opening_units").alias("opening_units"),

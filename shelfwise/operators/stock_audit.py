@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.calendar import days_between
 from shelfwise.functions.columns import MONEY_SUM, spread, unique_rows
 from shelfwise.operators.demand import SPAN_END, SPAN_START
-from shelfwise.operators.ledger import INVENTORY_LEDGER_SQL, KEY, STOCK_MOVEMENTS_SQL, ledger_from_grid, ledger_grid
+from shelfwise.operators.ledger import (INVENTORY_LEDGER_SQL, KEY, STOCK_MOVEMENTS_SQL, daily_demand, ledger_from_grid,
+                                        movement_grid, order_events, stocked_keys)
 
 
 def stock_reconciliation(ledger: DataFrame, snapshots: DataFrame, start=SPAN_START, end=SPAN_END) -> DataFrame:
@@ -53,12 +53,13 @@ def stock_pooling_benefit(opening: DataFrame, sales: DataFrame, orders: DataFram
     The ledger runs over each warehouse and, in the same pass, over all
     warehouses of a product as if they were one (without a warehouse id).
     """
-    grid = (ledger_grid(opening, sales, unique_rows(orders, ["order_id"]), products, start, end)
-            .select(*KEY, "date", "opening_units", "receipts", "demand", "on_order_change"))
-    amounts = ["opening_units", "receipts", "demand", "on_order_change"]
-    pooled = grid.groupBy("product_id", "date").agg(*[F.sum(c).alias(c) for c in amounts]).withColumn("warehouse_id", F.lit(None).cast("string"))
-    # At most one pooled row per row of the grid.
-    levels = spread(grid.unionByName(pooled), "product_id", rows=2 * opening.count() * days_between(start, end))
+    # All days of a product are in one partition, so its warehouses are added up without another shuffle.
+    grid = movement_grid(stocked_keys(opening), daily_demand(sales, start, end),
+                         order_events(unique_rows(orders, ["order_id"]), start, end), start, end, by=["product_id"], copies=2)
+    levels = (grid.withColumn("pooled", F.explode(F.array(F.lit(False), F.lit(True))))
+              .withColumn("warehouse_id", F.when(~F.col("pooled"), F.col("warehouse_id")))
+              .groupBy(*KEY, "date", "pooled")
+              .agg(*[F.sum(c).alias(c) for c in ("opening_units", "receipts", "demand", "on_order_change")]))
     lost = ledger_from_grid(levels).groupBy("product_id").agg(
         F.sum(F.when(F.col("warehouse_id").isNotNull(), F.col("lost")).otherwise(0)).alias("units_lost"),
         F.sum(F.when(F.col("warehouse_id").isNull(), F.col("lost")).otherwise(0)).alias("units_lost_pooled"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import builders as b
 from pyspark.sql import functions as F
@@ -56,3 +57,14 @@ def test_policy_replays_keep_the_partitions_of_their_days(spark, monkeypatch):
     terms = backtest.policy_keys(opening, F.broadcast(products), F.broadcast(b.suppliers(spark, {})))
     replayed = backtest.replay(terms, b.sales(spark), dt.date(2024, 1, 1), dt.date(2024, 2, 19))
     assert replayed.rdd.getNumPartitions() == 10 and replayed.count() == 20
+
+
+def test_pooling_adds_up_warehouses_where_their_days_are(spark, monkeypatch):
+    """A shuffle of days by product would go to the session's few partitions, however many days there are."""
+    monkeypatch.setattr(columns, "PARTITION_ROWS", 100)
+    opening = b.opening(spark, *[dict(product_id=f"P{i}", warehouse_id=w, opening_units=5) for i in range(20) for w in "AB"])
+    pooled = stock_audit.stock_pooling_benefit(opening, b.sales(spark), b.orders(spark), F.broadcast(b.products(spark)),
+                                               dt.date(2024, 1, 1), dt.date(2024, 2, 19))
+    assert pooled.rdd.getNumPartitions() == 40 and pooled.count() == 20
+    plan = pooled._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(product_id#\d+, date#\d+, \d+\)", plan)
