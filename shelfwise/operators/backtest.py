@@ -107,8 +107,9 @@ def replay_days(keys: DataFrame, days: DataFrame, reorder_point: Callable[[F.Col
     result = _fold(F.col("days"), F.col("opening_units"), F.col("order_units"), F.col("lead"),
                    reorder_point or (lambda day: F.col("reorder_point")), arrives or (lambda due: due))
     demanded = F.aggregate(F.col("days"), F.lit(0).cast("long"), lambda acc, d: acc + d["demand"])
-    # The days come first: the join then keeps their partitions, which follow their number, and moves only the keys.
-    return days.join(keys, KEY).select(*KEY, *extra, result.alias("r"), F.size("days").alias("key_days"),
+    # The days come first and the keys are hashed: the join then keeps the days' partitions, which follow their number,
+    # without sorting them, and moves only the keys.
+    return days.join(keys.hint("shuffle_hash"), KEY).select(*KEY, *extra, result.alias("r"), F.size("days").alias("key_days"),
                                        demanded.alias("units_demanded")).select(
         *KEY, *extra, F.col("r.orders").alias("orders"), F.col("r.stockouts").alias("stockout_rows"), "key_days",
         "units_demanded", F.col("r.lost").alias("units_lost"))
